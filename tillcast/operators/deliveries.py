@@ -14,6 +14,8 @@ from tillcast.sources.schemas import STORE_ATTRIBUTES, Field
 
 LINE_KEY = ["file_id", "line_no"]
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
 # A large file's lines are parsed in runs of this many, each of which may go to another task.
 _LINES_PER_RUN = 4096
 
@@ -82,7 +84,7 @@ def repeated_stores(store_rows: DataFrame) -> DataFrame:
 def _with_header(deliveries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each file's ``text`` with plain line ends, its header ``names`` and the ``missing`` ones."""
     text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
-    header = F.regexp_replace(F.substring_index("text", "\n", 1), r"\A﻿", "")
+    header = F.regexp_replace(F.substring_index("text", "\n", 1), _BYTE_ORDER_MARK, "")
     names = F.transform(cells.split_cells(header), lambda cell: F.trim(cells.unquote(cell)))
     required = F.lit(sorted(field.header for field in fields))
     return (
