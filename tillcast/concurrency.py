@@ -1,14 +1,19 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping all cores busy: independent jobs side by side, and heavy work in even tasks."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 6
 
+# Between these bounds on the rows per task, every core gets one task.
+_FEWEST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 2_000_000
+
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps, in order. Small stages of one step fill cores that another leaves idle.
@@ -18,3 +23,13 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in running]
+
+
+def spread_by_store(rows: DataFrame, row_count: int) -> DataFrame:
+    """Partition rows, of which no store has very many, for work that costs far more than their bytes suggest.
+
+    Unlike partitions that Spark sizes at run time, these do not depend on how the input was laid out.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
+    return rows.repartition(max(1, busy_cores, math.ceil(row_count / _MOST_ROWS_PER_TASK)), "store_id")

@@ -6,6 +6,7 @@ of rows, for days that have happened, and over a *series*, an array of a store's
 the oldest first, for the day that comes next.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -92,28 +93,43 @@ def series_baselines(series: Column, fallback: float | None = None) -> dict[str,
     return baseline_forecasts(week_ago, _series_mean(series, FOUR_WEEKS), fallback)
 
 
-def _series_values(series: Column, frame: Frame) -> Column:
-    return F.array_compact(F.slice(series, -frame.rows, frame.rows))
-
-
 def _series_mean(series: Column, frame: Frame) -> Column:
-    values = _series_values(series, frame)
-    amount = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return F.when(F.size(values) >= frame.min_values, amount / F.size(values))
+    def add(so_far: Column, value: Column) -> dict[str, Column]:
+        return {"count": so_far["count"] + 1, "sum": so_far["sum"] + value}
+
+    return _fold(series, frame, ["count", "sum"], add, lambda final: final["sum"] / final["count"])
 
 
 def _series_deviation(series: Column, frame: Frame) -> Column:
     """Welford's update, which gives exactly zero for equal values."""
 
-    def moments(count: Column, mean: Column, squares: Column) -> Column:
-        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-    def add(so_far: Column, value: Column) -> Column:
+    def add(so_far: Column, value: Column) -> dict[str, Column]:
         count, gap = so_far["count"] + 1, value - so_far["mean"]
-        return moments(count, so_far["mean"] + gap / count, so_far["squares"] + gap * (gap - gap / count))
+        step = gap / count
+        return {"count": count, "mean": so_far["mean"] + step, "squares": so_far["squares"] + gap * (gap - step)}
 
     def finish(final: Column) -> Column:
-        return F.when(final["count"] >= frame.min_values, F.sqrt(final["squares"] / (final["count"] - 1)))
-
-    zero = F.lit(0.0)
-    return F.aggregate(_series_values(series, frame), moments(zero, zero, zero), add, finish)
+        return F.sqrt(final["squares"] / (final["count"] - 1))
+
+    return _fold(series, frame, ["count", "mean", "squares"], add, finish)
+
+
+def _fold(
+    series: Column,
+    frame: Frame,
+    fields: list[str],
+    add: Callable[[Column, Column], dict[str, Column]],
+    finish: Callable[[Column], Column],
+) -> Column:
+    """A statistic of the frame's values from running ``fields``, or null if their ``count`` is too low."""
+
+    def step(so_far: Column, value: Column) -> Column:
+        updated = F.struct(*[field.alias(name) for name, field in add(so_far, value).items()])
+        return F.when(value.isNull(), so_far).otherwise(updated)
+
+    return F.aggregate(
+        F.slice(series, -frame.rows, frame.rows),
+        F.struct(*[F.lit(0.0).alias(name) for name in fields]),
+        step,
+        lambda final: F.when(final["count"] >= frame.min_values, finish(final)),
+    )

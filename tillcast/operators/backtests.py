@@ -5,23 +5,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.concurrency import run_together
+from tillcast.concurrency import run_together, spread_by_store
 from tillcast.errors import InputError
 from tillcast.functions.dates import date_literal, period_start
 from tillcast.functions.metrics import measures
+from tillcast.functions.numeric import total
 from tillcast.functions.trading import zero_when_closed
 from tillcast.operators import accuracy, baselines, holdout
-from tillcast.operators.features import FEATURES, coded_days, median_distance, with_features
+from tillcast.operators.features import FEATURES, coded_days, median_distance, store_weights, with_features
 from tillcast.operators.holdout import HOLDOUT_DAYS
 from tillcast.operators.learners import Learner
 from tillcast.operators.models import SalesModel, fit_model
-from tillcast.operators.panel import join_stores, latest_date, select_slice
+from tillcast.operators.panel import join_stores, select_slice
+from tillcast.operators.selection import last_rows
 from tillcast.sources.schemas import DAY_KEY
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, small_table
+
+_WALK_FORWARD_DDL = (
+    "fold INT, policy STRING, window_start DATE, "
+    "training_rows BIGINT, validation_rows BIGINT, wape DOUBLE, bias DOUBLE"
+)
 
 
 @dataclass(frozen=True)
@@ -63,12 +71,20 @@ class Trial:
 
 
 def define(reports: DataFrame, stores: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> ModellingData:
-    """The modelling data as a plan that has not run yet, for work that reads it only once."""
-    distance_fill, last_day = run_together(
-        reports.sparkSession, partial(median_distance, reports, stores), partial(latest_date, reports)
+    """The modelling data as a plan that has not run yet, for work that reads it only once.
+
+    The shuffle for the windows fixes the rows' partitions and order by their keys alone. A seeded
+    learner therefore draws the same rows on every run, and also when a lost task is repeated.
+    """
+    weights = store_weights(reports, stores)
+    distance_fill, (last_day, day_count) = run_together(
+        reports.sparkSession,
+        partial(median_distance, weights),
+        weights.agg(F.max("last_date"), total("reported_days")).first,
     )
     cutoff = period_start(last_day, holdout_days)
-    rows = holdout.with_split(with_features(coded_days(reports), stores, distance_fill), cutoff)
+    days = spread_by_store(coded_days(reports), day_count)
+    rows = holdout.with_split(with_features(days, stores, distance_fill), cutoff)
     columns = ["sale_date", "sales_amount", "customers", "distance_imputed", "split", *FEATURES]
     return ModellingData(rows.select(columns), distance_fill, cutoff, last_day)
 
@@ -93,7 +109,7 @@ def score_days(model: SalesModel, features: DataFrame, start: date | None = None
 def run_trial(data: ModellingData, learner: Learner, tail_rows: int | None = None) -> Trial:
     """Fit a learner and predict the validation rows. For a quick look, fit only the last ``tail_rows``."""
     started = time.perf_counter()
-    train = data.train if tail_rows is None else materialize(holdout.last_rows(data.train, tail_rows))
+    train = data.train if tail_rows is None else materialize(last_rows(data.train, data.train, tail_rows))
     model = fit_model(learner, train, data.distance_fill)
     pairs = materialize(score(model, data.validation, "promo", "is_open", "customers"))
     return Trial(model, pairs, time.perf_counter() - started)
@@ -144,30 +160,32 @@ def leaderboard(rows: DataFrame, trials: Sequence[Trial] = ()) -> DataFrame:
 
 def walk_forward(data: ModellingData, learner: Learner, folds: int, fold_days: int) -> DataFrame:
     """Error and bias in successive periods, for a model ``retrained`` before each and a ``frozen`` one."""
-    spark, eligible, day = data.rows.sparkSession, holdout.eligible_rows(data.rows), F.col("sale_date")
-    starts = [date_literal(period_start(data.last_day, fold_days * (folds - n))) for n in range(folds)]
+    spark, eligible = data.rows.sparkSession, holdout.eligible_rows(data.rows)
+    starts = [period_start(data.last_day, fold_days * remaining) for remaining in range(folds, 0, -1)]
 
-    def fit_before(start: Column) -> SalesModel | None:
-        train = eligible.where(day < start)
+    def days_since(start: date | None) -> Column:
+        return F.datediff("sale_date", date_literal(start))
+
+    def fit_before(start: date | None) -> SalesModel | None:
+        train = eligible.where(days_since(start) < 0)
         return None if train.isEmpty() else fit_model(learner, train, data.distance_fill)
 
-    def evaluate(fold: int, policy: str, model: SalesModel | None) -> DataFrame:
-        start = starts[fold]
-        window = eligible.where((day >= start) & (day < F.date_add(start, fold_days)))
+    def evaluate(fold: int, policy: str, model: SalesModel | None) -> dict[str, Any]:
+        window = eligible.where(days_since(starts[fold]).between(0, fold_days - 1))
         unscored = window.selectExpr("sales_amount AS actual", "double(NULL) AS predicted")
-        return (score(model, window) if model else unscored).agg(
-            F.lit(fold + 1).alias("fold"),
-            F.lit(policy).alias("policy"),
-            start.alias("window_start"),
-            F.lit(model.training_rows if model else 0).cast("long").alias("training_rows"),
-            F.count("*").alias("validation_rows"),
-            *measures("wape", "bias"),
-        )
+        pairs = score(model, window) if model else unscored
+        return {
+            "fold": fold + 1,
+            "policy": policy,
+            "window_start": starts[fold],
+            "training_rows": model.training_rows if model else 0,
+            **pairs.agg(F.count("*").alias("validation_rows"), *measures("wape", "bias")).first().asDict(),
+        }
 
     models = run_together(spark, *[partial(fit_before, start) for start in starts])
-    results = [
-        evaluate(fold, policy, model)
+    evaluations = [
+        partial(evaluate, fold, policy, model)
         for fold in range(folds)
         for policy, model in (("retrained", models[fold]), ("frozen", models[0]))
     ]
-    return reduce(DataFrame.unionByName, results)
+    return small_table(spark, run_together(spark, *evaluations), _WALK_FORWARD_DDL)

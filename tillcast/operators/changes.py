@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.history import HISTORY_ROWS, store_timeline
@@ -46,17 +46,23 @@ def label_changes(delivered: DataFrame, existing: DataFrame, keys: Sequence[str]
 
 
 def reached_features(merged_days: DataFrame) -> DataFrame:
-    """Fresh history features of the days that are changed, or have a changed day within their reach.
+    """Fresh history features of the days that were delivered, or have a delivered day within reach.
 
-    Stores without a change are left out before any window is computed.
+    ``is_affected`` marks those within reach of an inserted or updated day. The others matter too, for
+    a delivery that restores the reported values undoes an earlier one. Stores without any delivery
+    are left out before the windows are computed.
     """
-    changed = F.col("outcome") != UNCHANGED
-    changed_stores = merged_days.where(changed).select("store_id").distinct()
-    so_far = store_timeline().rowsBetween(Window.unboundedPreceding, 0)
+    delivered = F.isnotnull("file_id")
+
+    def within_reach(of: Column) -> Column:
+        so_far = store_timeline().rowsBetween(Window.unboundedPreceding, 0)
+        return F.col("row_no") - F.max(F.when(of, F.col("row_no"))).over(so_far) <= HISTORY_ROWS
+
+    days = merged_days.join(merged_days.where(delivered).select("store_id").distinct(), "store_id", "left_semi")
     return (
-        with_history_features(merged_days.join(changed_stores, "store_id", "left_semi"))
+        with_history_features(days)
         .withColumn("row_no", F.row_number().over(store_timeline()))
-        .withColumn("last_change", F.max(F.when(changed, F.col("row_no"))).over(so_far))
-        .where(f"row_no - last_change <= {HISTORY_ROWS}")
-        .drop("row_no", "last_change")
+        .withColumns({"reached": within_reach(delivered), "is_affected": within_reach(F.col("outcome") != UNCHANGED)})
+        .where("reached")
+        .drop("row_no", "reached")
     )

@@ -23,7 +23,7 @@ _LINES_PER_RUN = 4096
 def check_headers(deliveries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per file: the required columns that its header lacks, sorted, and whether it is ``accepted``."""
     return _with_header(deliveries, fields).selectExpr(
-        "file_id", "array_join(missing, ',') AS missing_columns", "size(missing) = 0 AS accepted"
+        "file_id", "file_name", "array_join(missing, ',') AS missing_columns", "size(missing) = 0 AS accepted"
     )
 
 
@@ -88,7 +88,7 @@ def _with_header(deliveries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     names = F.transform(cells.split_cells(header), lambda cell: F.trim(cells.unquote(cell)))
     required = F.lit(sorted(field.header for field in fields))
     return (
-        deliveries.select("file_id", text.alias("text"))
+        deliveries.select("file_id", "file_name", text.alias("text"))
         .withColumn("names", F.coalesce(names, F.array()))
         .withColumn("missing", F.array_except(required, "names"))
     )

@@ -72,14 +72,15 @@ def with_holiday_code(rows: DataFrame) -> DataFrame:
     return rows.withColumn("state_holiday_code", encodings.holiday_code()).drop("state_holiday")
 
 
-def median_distance(reports: DataFrame, stores: DataFrame) -> float | None:
-    """The median competitor distance over all store-days, which stands in for unknown distances.
+def store_weights(reports: DataFrame, stores: DataFrame) -> DataFrame:
+    """A stored table of the reporting stores' ``reported_days``, ``last_date`` and competitor distance."""
+    coverage = join_stores(store_coverage(reports), stores)
+    return materialize(coverage.select("reported_days", "last_date", "competition_distance"))
 
-    It is taken over the stores, each weighted by its number of days.
-    """
-    weighted = store_coverage(reports).join(stores, "store_id").select("competition_distance", "reported_days")
-    medians = table_medians(materialize(weighted), ["competition_distance"], weight="reported_days")
-    return medians["competition_distance"]
+
+def median_distance(weights: DataFrame) -> float | None:
+    """The median distance over all store-days, from :func:`store_weights`. It fills unknown distances."""
+    return table_medians(weights, ["competition_distance"], weight="reported_days")["competition_distance"]
 
 
 def with_advance_features(

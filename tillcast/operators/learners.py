@@ -21,7 +21,6 @@ class Learner(ABC):
 
     name: ClassVar[str]
     standardizes: ClassVar[bool] = False
-    samples_rows: ClassVar[bool] = True
 
     @abstractmethod
     def estimator(self, target: Target) -> Estimator:
@@ -38,13 +37,13 @@ class Ridge(Learner):
 
     name = "ridge"
     standardizes = True
-    samples_rows = False
 
     alpha: float = 10.0
 
     def estimator(self, target: Target) -> Estimator:
         # Spark averages the squared errors, and divides its penalty by the label's deviation.
-        return LinearRegression(solver="normal", regParam=self.alpha * target.deviation / target.rows)
+        penalty = self.alpha * target.deviation / target.rows
+        return LinearRegression(solver="normal", standardization=True, regParam=penalty)
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,7 @@ LEARNERS = {kind.name: kind for kind in (Ridge, RandomForest, HistBoosting, Boos
 
 # Spark makes one pass over the rows for every level of every boosted tree, so the full settings take
 # thousands of passes. These take a few dozen, and are what the jobs use unless they are given others.
-COMPACT_BOOSTED_TREES = BoostedTrees(trees=10, max_depth=6, learning_rate=0.6, min_leaf_rows=10, max_bins=64)
+COMPACT_BOOSTED_TREES = BoostedTrees(trees=8, max_depth=7, learning_rate=0.5, min_leaf_rows=20, max_bins=128)
 COMPACT_HIST_BOOSTING = HistBoosting(trees=10, learning_rate=0.6, max_bins=64)
 COMPACT_RANDOM_FOREST = RandomForest(trees=8, max_depth=9, max_bins=64)
 

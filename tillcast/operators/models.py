@@ -1,9 +1,9 @@
 """Fitting one model of log sales for all stores, and saving it with all that scoring needs."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 from typing import Any, Self
 
 from pyspark.ml import PipelineModel, Transformer
@@ -16,18 +16,13 @@ from tillcast.errors import InputError
 from tillcast.functions.numeric import non_negative
 from tillcast.operators.features import FEATURES
 from tillcast.operators.learners import Learner, Target
-from tillcast.operators.scaling import Scaling, feature_profile, median_fill, standardize
+from tillcast.operators.scaling import Scaling, median_fill
 from tillcast.sources import files
-from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.workspace import small_table
 
 MODEL_FILE = "model.json"
 TOP_FEATURES = 15
 
-# Bounds on the rows per task while trees are grown; between them, every core gets one task.
-_FEWEST_ROWS_PER_TASK = 15_000
-_MOST_ROWS_PER_TASK = 2_000_000
-
 
 @dataclass(frozen=True)
 class SalesModel:
@@ -46,11 +41,10 @@ class SalesModel:
         """The named feature columns as an array of model inputs."""
         return _inputs(self.scaling, features)
 
-    def predict(self, rows: DataFrame, output: str = "predicted", inputs: Column | None = None) -> DataFrame:
-        """Add the predicted sales, never negative, from the feature columns or from given ``inputs``."""
-        vectors = rows.withColumn("features", array_to_vector(self.inputs() if inputs is None else inputs))
-        sales = non_negative(F.expm1("prediction")).alias(output)
-        return self.regressor.transform(vectors).select(*rows.columns, sales)
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Add the ``predicted`` sales to rows that hold the feature columns."""
+        scored = self.regressor.transform(features.withColumn("features", array_to_vector(self.inputs())))
+        return scored.withColumn("predicted", predicted_sales()).drop("features", "prediction")
 
     def importances(self, spark: SparkSession, top: int = TOP_FEATURES) -> DataFrame:
         """The features ranked by their share of the error reduction. A model without trees gives zeros."""
@@ -98,35 +92,39 @@ class SalesModel:
 
 
 def fit_model(learner: Learner, train: DataFrame, distance_fill: float | None) -> SalesModel:
-    """Fit ``ln(1 + sales_amount)`` on all the given rows of a stored feature table."""
-    spark, label = train.sparkSession, F.log1p("sales_amount").alias("label")
-    summary, fill, profile = run_together(
-        spark,
+    """Fit ``ln(1 + sales_amount)`` on all the given rows of a stored feature table. Nulls take the median."""
+    label = F.log1p("sales_amount").alias("label")
+    summary, fill = run_together(
+        train.sparkSession,
         train.agg(F.count("*"), F.stddev_pop(label), F.max("sales_amount"), F.max("sale_date")).first,
-        lambda: median_fill(train),
-        lambda: feature_profile(train).collect() if learner.standardizes else [],
+        partial(median_fill, train),
     )
     rows, deviation, highest_sales, train_end = summary
     if rows == 0:
         raise InputError("There are no rows to train on: no store has enough history before the cutoff")
 
-    scaling = standardize(profile, fill)
-    if learner.samples_rows:
-        train = _in_fixed_order(train, rows)
+    scaling = Scaling(fill)
+    if learner.standardizes:
+        # Spark derives variances from raw moments. Moving the origin to one of the rows changes no
+        # z-score, but it keeps them accurate and makes a constant feature exactly zero.
+        scaling = Scaling(fill, center=train.select(*map(scaling.apply, FEATURES)).first().asDict())
     examples = train.select(array_to_vector(_inputs(scaling, FEATURES)).alias("features"), label)
-    regressor = learner.estimator(Target(rows, deviation)).fit(examples)
-    return SalesModel(learner.name, asdict(learner), regressor, scaling, distance_fill, rows, train_end, highest_sales)
+    return SalesModel(
+        name=learner.name,
+        settings=asdict(learner),
+        regressor=learner.estimator(Target(rows, deviation)).fit(examples),
+        scaling=scaling,
+        distance_fill=distance_fill,
+        training_rows=rows,
+        train_end=train_end,
+        highest_sales=highest_sales,
+    )
 
 
-def _inputs(scaling: Scaling, features: Sequence[str]) -> Column:
-    return F.array(*[scaling.apply(feature) for feature in features])
+def predicted_sales() -> Column:
+    """A regressor's ``prediction`` of log sales as an amount, which is never negative."""
+    return non_negative(F.expm1("prediction"))
 
 
-def _in_fixed_order(train: DataFrame, rows: int) -> DataFrame:
-    """Even partitions whose content depends on the keys alone.
-
-    A seed then draws the same rows however the input was laid out, also when a lost task is repeated.
-    """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK))
-    return train.repartition(tasks, *DAY_KEY).sortWithinPartitions(DAY_KEY)
+def _inputs(scaling: Scaling, features: Sequence[str]) -> Column:
+    return F.array(*[scaling.apply(feature) for feature in features])

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_literal, period_start
 from tillcast.functions.history import HISTORY_ROWS
+from tillcast.functions.numeric import relative_change
+from tillcast.functions.trading import is_trading
 from tillcast.operators.accuracy import accuracy_by
 from tillcast.operators.issued import match_actuals
 from tillcast.operators.panel import current_plans, within_dates_of
 from tillcast.operators.quality import conflict_counts
+from tillcast.operators.quantiles import table_medians
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.workspace import materialize
 
 REVIEW_DAYS = 42
+LEVEL_SHIFT_LIMIT = 0.15
 
 
 def against_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
@@ -30,6 +34,32 @@ def schedule_mismatches(days: DataFrame, plans: DataFrame) -> DataFrame:
     return mismatches.select(*DAY_KEY, "plan_id", "planned_open", "actual_open", "sales_amount")
 
 
+def level_shifts(
+    days: DataFrame, last_day: date | None, review_days: int = REVIEW_DAYS, limit: float = LEVEL_SHIFT_LIMIT
+) -> DataFrame:
+    """Per store: its mean trading-day sales in the last period against the one before.
+
+    ``relative_change`` takes out the median store's change, which is the season's doing, and
+    ``is_shifted`` says that what remains exceeds the limit. Both periods need a third of their days.
+    """
+    age = F.datediff(date_literal(last_day), "sale_date")
+    recent, prior = (F.when(period, F.col("sales_amount")) for period in (age < review_days, age >= review_days))
+    reviewed = days.where(is_trading() & (F.col("sale_date") >= date_literal(period_start(last_day, 2 * review_days))))
+    levels = materialize(
+        reviewed.groupBy("store_id")
+        .agg(
+            F.least(F.count(recent), F.count(prior)).alias("fewest_days"),
+            F.avg(prior).alias("prior_average"),
+            F.avg(recent).alias("recent_average"),
+        )
+        .where(f"3 * fewest_days >= {review_days}")
+        .selectExpr("* EXCEPT (fewest_days)", "recent_average / prior_average - 1 AS sales_change")
+    )
+    typical = F.lit(table_medians(levels, ["sales_change"])["sales_change"])
+    own = relative_change(F.col("sales_change") + 1, typical + 1)
+    return levels.withColumns({"relative_change": own, "is_shifted": F.abs(own) > limit})
+
+
 def store_scorecard(
     days: DataFrame,
     coverage: DataFrame,

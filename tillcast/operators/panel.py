@@ -11,8 +11,6 @@ from tillcast.functions.dates import date_literal
 from tillcast.sources.schemas import DAY_KEY, SALES_COLUMNS, STORE_ATTRIBUTES
 from tillcast.sources.workspace import materialize
 
-_EXAMPLES_IN_ERRORS = 3
-
 
 def current_days(reports: DataFrame) -> DataFrame:
     """The valid report of every store and date: the one with the highest ``report_id``.
@@ -126,7 +124,7 @@ def require_unique_keys(days: DataFrame, stores: DataFrame) -> None:
 
 
 def refuse_rows(violations: DataFrame, problem: str) -> None:
-    """Fail if there is any violation, and show a few of them."""
-    examples = violations.take(_EXAMPLES_IN_ERRORS)
-    if examples:
-        raise InputError(f"{problem}, for example: {[row.asDict() for row in examples]}")
+    """Fail if there is any violation, with their number and an example."""
+    count, example = violations.agg(F.count("*"), F.min(F.struct("*"))).first()
+    if count:
+        raise InputError(f"{problem}: {count} in all, for example {example.asDict()}")

@@ -29,7 +29,9 @@ class Scaling:
         if feature in self.fill:
             value = f"coalesce({value}, {self.fill[feature]!r}D)"
         if feature in self.center:
-            value = f"({value} - {self.center[feature]!r}D) / {self.spread[feature]!r}D"
+            value = f"({value} - {self.center[feature]!r}D)"
+        if feature in self.spread:
+            value = f"{value} / {self.spread[feature]!r}D"
         return F.expr(f"{value} AS {feature}")
 
 

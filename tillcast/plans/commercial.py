@@ -1,12 +1,13 @@
 """Commercial reports on the sales history."""
 
 from datetime import date
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import patterns, totals
 from tillcast.operators.panel import current_days, join_stores, latest_date, select_slice, whole_current_days
-from tillcast.operators.patterns import SAMPLE_SEED, SAMPLE_SIZE
+from tillcast.operators.selection import SAMPLE_SEED, SAMPLE_SIZE, sample_trading_days
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
@@ -16,6 +17,14 @@ from tillcast.sources.workspace import output_folder
 PEAK_SEASON = (date(2024, 11, 1), date(2025, 1, 31))
 
 
+class Slice(TypedDict, total=False):
+    """The filters of a dashboard view: an inclusive date range and one store. The default is everything."""
+
+    start: date | None
+    end: date | None
+    store_id: int | None
+
+
 def daily_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write and return the chain's sales, customers, open stores and promoting stores per date."""
     report = totals.daily_totals(_days(spark, data_dir)).orderBy("sale_date")
@@ -34,24 +43,14 @@ def store_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None
     return write_report(report, f"{output_folder(spark, output_dir)}/store_summary")
 
 
-def executive_kpis(
-    spark: SparkSession, data_dir: str, *, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    """The five headline figures of the portfolio and of each store, over an inclusive date range."""
-    days = select_slice(_days(spark, data_dir), start, end)
-    return totals.by_store_and_portfolio(days, totals.headline_figures())
-
-
-def daily_trend(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    start: date | None = None,
-    end: date | None = None,
-    store_id: int | None = None,
-) -> DataFrame:
-    """Sales, customers and promoting stores per date, for a date range and a store. The default is all."""
-    return totals.daily_totals(select_slice(_days(spark, data_dir), start, end, store_id)).drop("open_stores")
+def executive_kpis(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
+    """The five headline figures of the portfolio and of each store."""
+    return totals.by_store_and_portfolio(_days(spark, data_dir, **view), totals.headline_figures())
+
+
+def daily_trend(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
+    """Sales, customers and promoting stores per date."""
+    return totals.daily_totals(_days(spark, data_dir, **view)).drop("open_stores")
 
 
 def peak_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +70,14 @@ def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.store_profile(*read_tables(spark, data_dir, "store_days", "store_master"))
 
 
-def weekday_promo_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_promo_averages(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
     """Mean trading-day sales by weekday, by promotion state and by both."""
-    return patterns.weekday_promo_averages(_days(spark, data_dir))
+    return patterns.weekday_promo_averages(_days(spark, data_dir, **view))
 
 
-def store_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_weekday_profile(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
     """Each store's mean open-day sales per weekday."""
-    return patterns.store_weekday_profile(_days(spark, data_dir))
+    return patterns.store_weekday_profile(_days(spark, data_dir, **view))
 
 
 def promo_by_type_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +100,9 @@ def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.calendar_effects(whole_current_days(read_table(spark, data_dir, "store_days")))
 
 
-def sales_distribution_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_distribution_by_segment(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
     """Exact box-plot figures of trading-day sales per store type and per assortment."""
-    return patterns.sales_distribution(*_days_and_stores(spark, data_dir))
+    return patterns.sales_distribution(*_days_and_stores(spark, data_dir, **view))
 
 
 def approx_sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,14 +114,14 @@ def trading_day_sample(
     spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A repeatable sample of trading days for plots, with each store's type and assortment."""
-    days, stores = _days_and_stores(spark, data_dir)
-    sample = join_stores(patterns.sample_trading_days(days, size, seed), stores)
+    reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
+    sample = join_stores(sample_trading_days(reports, size, seed), stores)
     return sample.select(*DAY_KEY, "sales_amount", "store_type", "assortment")
 
 
-def customers_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_sales_trend(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
     """Each store's straight line of sales on its customer count."""
-    return patterns.customer_trends(_days(spark, data_dir))
+    return patterns.customer_trends(_days(spark, data_dir, **view))
 
 
 def sales_customer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,15 +129,15 @@ def sales_customer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.by_store_and_portfolio(_days(spark, data_dir), patterns.customer_correlation())
 
 
-def distance_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_sales_trend(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
     """The stores' mean trading-day sales against the log distance of their nearest competitor."""
-    return patterns.distance_trend(*_days_and_stores(spark, data_dir))
+    return patterns.distance_trend(*_days_and_stores(spark, data_dir, **view))
 
 
-def _days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_days(read_table(spark, data_dir, "store_days"))
+def _days(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> DataFrame:
+    return select_slice(current_days(read_table(spark, data_dir, "store_days")), **view)
 
 
-def _days_and_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _days_and_stores(spark: SparkSession, data_dir: str, **view: Unpack[Slice]) -> tuple[DataFrame, DataFrame]:
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    return current_days(reports), stores
+    return select_slice(current_days(reports), **view), stores

@@ -11,7 +11,8 @@ from tillcast.functions.dates import period_start
 from tillcast.operators import accuracy, findings, issued, patterns, quality, totals
 from tillcast.operators.findings import FINDINGS_DDL
 from tillcast.operators.holdout import HOLDOUT_DAYS
-from tillcast.operators.panel import current_days, latest_date
+from tillcast.operators.panel import current_days, latest_date, select_store
+from tillcast.plans.training import METADATA_FILE, SUMMARY_FILE
 from tillcast.sources import files
 from tillcast.sources.reports import publishing, read_published
 from tillcast.sources.schemas import DAY_KEY
@@ -43,7 +44,7 @@ def executive_summary(spark: SparkSession, data_dir: str, *, output_dir: str | N
         "validation": {"cutoff": period_start(last_day, HOLDOUT_DAYS), "end": last_day, "days": HOLDOUT_DAYS},
         "takeaways": findings.takeaways(commercial),
     }
-    path = f"{output_folder(spark, output_dir)}/executive_summary.json"
+    path = f"{output_folder(spark, output_dir)}/{SUMMARY_FILE}"
     files.write_json(spark, path, document)
     return spark.read.json(path, _SUMMARY_DDL, multiLine=True, mode="FAILFAST").selectExpr(
         "commercial.*", "model.*", "validation.cutoff AS validation_cutoff", "validation.end AS validation_end"
@@ -69,6 +70,28 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, *, output_dir:
     return reduce(DataFrame.unionByName, counts)
 
 
+def training_run_views(spark: SparkSession, run_dir: str, *, store_id: int | None = None) -> dict[str, DataFrame]:
+    """The diagnostics of a finished training run's own model, from its reports, for one store or all."""
+    reports = read_published(spark, run_dir)
+    model_name = F.lit(files.read_json(spark, f"{run_dir}/{METADATA_FILE}")["model_name"]).alias("model_name")
+
+    def as_issued(name: str, date_column: str) -> DataFrame:
+        return select_store(reports[name], store_id).select(model_name, "*").withColumnRenamed(date_column, "target_date")
+
+    pairs, scenario = as_issued("backtest", "sale_date"), as_issued("future_forecast", "forecast_date")
+    return {
+        "best_model": reports["model_metrics"].where("wape_rank = 1"),
+        "top_features": reports["feature_importance"].where("is_top"),
+        "backtest": pairs,
+        "backtest_daily": accuracy.daily_band_totals(pairs),
+        "residual_histogram": accuracy.residual_histogram(pairs),
+        "store_accuracy": accuracy.accuracy_by(pairs, ["model_name", "store_id"]),
+        "store_wape_deciles": accuracy.store_wape_deciles(pairs),
+        "scenario": scenario,
+        "scenario_daily_totals": issued.scenario_totals(scenario),
+    }
+
+
 def _stored_days(reports: DataFrame) -> DataFrame:
     """The current days, found once for all the reports that follow."""
     columns = [*DAY_KEY, "day_of_week", "sales_amount", "customers", "is_open", "promo"]

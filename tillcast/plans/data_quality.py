@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.concurrency import run_together
 from tillcast.operators import panel, quality
 from tillcast.operators.panel import current_days
+from tillcast.sources.csv_files import read_exports
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import output_folder, write_table
+from tillcast.sources.workspace import materialize, output_folder, write_table
 
 
 def build_store_day_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +30,12 @@ def build_store_day_panel(spark: SparkSession, data_dir: str, *, output_dir: str
     return stored
 
 
+def panel_from_exports(spark: SparkSession, sales_csv: str, stores_csv: str) -> DataFrame:
+    """The store-day panel of two CSV exports. Any malformed value or repeated key is an error."""
+    exports = read_exports(spark, sales_csv, stores_csv)
+    return panel.checked_panel(*run_together(spark, *[partial(materialize, export) for export in exports]))
+
+
 def data_quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write and return the 26 counts that describe the unchecked inputs."""
     report = quality.quality_report(*read_tables(spark, data_dir, "store_days", "store_master"))
@@ -48,6 +55,16 @@ def duplicate_store_days(spark: SparkSession, data_dir: str, *, strict: bool = F
     return repeated
 
 
+def superseded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report that a later one replaced, with the id of the valid one: the audit trail of corrections."""
+    return panel.superseded_reports(read_table(spark, data_dir, "store_days"))
+
+
+def weekday_label_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-days whose reported weekday is missing or wrong. Features and reports trust that column."""
+    return quality.mislabelled_weekdays(current_days(read_table(spark, data_dir, "store_days")))
+
+
 def trading_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-days with sales while closed, or without sales while open."""
     return quality.conflicting_days(current_days(read_table(spark, data_dir, "store_days")))

@@ -48,6 +48,17 @@ SELECT store_id, sale_date, count(*) AS row_count, count(DISTINCT report_id) AS
        max(report_id) AS latest_report_id, count(DISTINCT [sales_amount]) > 1 AS amounts_differ
 FROM reports GROUP BY store_id, sale_date HAVING count(*) > 1"""
 
+SUPERSEDED_REPORTS_SQL = f"""
+WITH {REPORTS}
+SELECT DISTINCT store_id, sale_date, * EXCLUDE (store_id, sale_date),
+       max(report_id) OVER (PARTITION BY store_id, sale_date) AS superseded_by
+FROM reports QUALIFY report_id < superseded_by"""
+
+WEEKDAY_LABEL_ERRORS_SQL = f"""
+WITH {DAYS}
+SELECT store_id, sale_date, day_of_week AS reported_weekday, isodow(sale_date)::INT AS true_weekday
+FROM days WHERE day_of_week IS DISTINCT FROM isodow(sale_date)"""
+
 TRADING_STATUS_CONFLICTS_SQL = f"""
 WITH {DAYS}
 SELECT store_id, sale_date, if(is_open = 0, 'sales_while_closed', 'zero_sales_while_open') AS issue,

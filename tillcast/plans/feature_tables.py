@@ -10,8 +10,9 @@ from tillcast.functions import encodings
 from tillcast.functions.history import LAG_FEATURES, ROLLING_FEATURES
 from tillcast.operators import backtests, features, holdout, scaling
 from tillcast.operators.features import FEATURES
-from tillcast.operators.holdout import HOLDOUT_DAYS, TAIL_ROWS
+from tillcast.operators.holdout import HOLDOUT_DAYS
 from tillcast.operators.panel import current_days, join_stores
+from tillcast.operators.selection import TAIL_ROWS, last_rows
 from tillcast.sources import files
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
@@ -24,7 +25,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, *, output_dir: str |
     ``features.json`` keeps their order and the distance fill value, for scoring new days alike.
     """
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    distance_fill = features.median_distance(reports, stores)
+    distance_fill = features.median_distance(features.store_weights(reports, stores))
     table = features.feature_table(features.with_features(features.coded_days(reports), stores, distance_fill))
     folder = output_folder(spark, output_dir)
     stored = write_table(table, f"{folder}/features")
@@ -49,7 +50,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def competition_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day's competitor distance, the median where unknown, and the months since it opened."""
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    fields = encodings.competition_fields(features.median_distance(reports, stores))
+    fields = encodings.competition_fields(features.median_distance(features.store_weights(reports, stores)))
     return join_stores(current_days(reports), stores).withColumns(fields).select(*DAY_KEY, *fields)
 
 
@@ -80,8 +81,9 @@ def holdout_split(spark: SparkSession, data_dir: str, *, holdout_days: int = HOL
 
 def training_tail(spark: SparkSession, data_dir: str, *, rows: int = TAIL_ROWS) -> DataFrame:
     """The last train rows in store and date order, on which a quick benchmark is fitted."""
-    train = holdout.train_rows(holdout.split_history(read_table(spark, data_dir, "store_days")))
-    return holdout.last_rows(train, rows).select(*DAY_KEY, "from_end", "sales_amount")
+    reports = read_table(spark, data_dir, "store_days")
+    train = holdout.train_rows(holdout.split_history(reports)).select(*DAY_KEY, "sales_amount")
+    return last_rows(train, reports, rows).select(*DAY_KEY, "from_end", "sales_amount")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,11 @@ from tillcast.functions.dates import period_start
 from tillcast.functions.metrics import residual
 from tillcast.operators import accuracy, issued, monitoring
 from tillcast.operators.issued import FORECAST_KEY, INCUMBENT
-from tillcast.operators.monitoring import REVIEW_DAYS
+from tillcast.operators.monitoring import LEVEL_SHIFT_LIMIT, REVIEW_DAYS
 from tillcast.operators.panel import current_days, latest_date, select_store, store_coverage
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import DAY_KEY
-from tillcast.sources.tables import read_tables
+from tillcast.sources.tables import read_table, read_tables
 from tillcast.sources.workspace import materialize, output_folder
 
 _BAND_COLUMNS = ["prediction_lower", "prediction_upper"]
@@ -119,6 +119,12 @@ def schedule_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.schedule_mismatches(current_days(reports), plans)
 
 
+def store_level_shifts(spark: SparkSession, data_dir: str, *, limit: float = LEVEL_SHIFT_LIMIT) -> DataFrame:
+    """The stores' recent change in sales level beyond the chain's, which lags take weeks to catch up with."""
+    reports = read_table(spark, data_dir, "store_days")
+    return monitoring.level_shifts(current_days(reports), latest_date(reports), limit=limit)
+
+
 def store_monitoring_scorecard(spark: SparkSession, data_dir: str, *, model_name: str = INCUMBENT) -> DataFrame:
     """Each store's recent error, its change, missing days and schedule faults, for the retraining review."""
     reports, plans, forecasts = read_tables(spark, data_dir, "store_days", "planned_days", "forecast_log")

@@ -121,6 +121,19 @@ SELECT d.store_id, sale_date, plan_id, p.is_open AS planned_open, d.is_open AS a
 FROM days d JOIN plans p ON p.store_id = d.store_id AND p.plan_date = d.sale_date
 WHERE p.is_open <> d.is_open"""
 
+STORE_LEVEL_SHIFTS_SQL = f"""
+WITH {DAYS},
+levels AS (
+    SELECT store_id, avg(sales_amount) FILTER (periods_ago = 1) AS prior_average,
+           avg(sales_amount) FILTER (periods_ago = 0) AS recent_average,
+           recent_average / prior_average - 1 AS sales_change
+    FROM (SELECT *, ({LAST_DAY} - sale_date) // 42 AS periods_ago FROM trading)
+    GROUP BY store_id HAVING count(*) FILTER (periods_ago = 0) >= 14 AND count(*) FILTER (periods_ago = 1) >= 14
+)
+SELECT *, (1 + sales_change) / (1 + median(sales_change) OVER ()) - 1 AS relative_change,
+       abs(relative_change) > 0.15 AS is_shifted
+FROM levels"""
+
 STORE_MONITORING_SCORECARD_SQL = f"""
 WITH {PAIRS},
 reporting AS (

@@ -25,7 +25,7 @@ def check_required_columns(spark: SparkSession, data_dir: str, *, strict: bool =
         deliveries.check_headers(delivered, fields).select(F.lit(kind).alias("kind"), "*")
         for kind, delivered, fields in (("sales", sales_files, SALES_FIELDS), ("stores", store_files, STORE_FIELDS))
     )
-    headers = sales.unionByName(stores)
+    headers = sales.unionByName(stores).drop("file_name")
     if strict:
         lacking = headers.where("NOT accepted").selectExpr("kind", "explode(split(missing_columns, ',')) AS name")
         refuse_missing_columns(dict(sorted(lacking.groupBy("kind").agg(F.collect_set("name")).collect())))
@@ -62,7 +62,6 @@ def ingest(delivered: DataFrame, fields: Sequence[Field], kind: str, output_dir:
     spark = delivered.sparkSession
     folder = output_folder(spark, output_dir)
     refused = deliveries.check_headers(delivered, fields).where("NOT accepted").drop("accepted")
-    refused = delivered.select("file_id", "file_name").join(refused, "file_id")
     with cached(deliveries.parse_lines(delivered, fields)) as lines:
         rows, _, _ = run_together(
             spark,
@@ -77,13 +76,14 @@ def rejected_sales_lines(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Quarantine and list the sales lines that cannot be loaded. ``strict`` then fails if there are any."""
-    path = f"{output_folder(spark, output_dir)}/quarantine/sales_lines"
-    lines = deliveries.parse_lines(read_table(spark, data_dir, "sales_files"), SALES_FIELDS)
-    with cached(lines.select(*LINE_KEY, "reason", "raw_line")) as verdicts:
-        rejected = write_table(deliveries.rejected_lines(verdicts), path)
-    if strict:
-        refuse_rows(rejected, "Sales lines cannot be loaded")
-    return rejected
+    return _quarantine(read_table(spark, data_dir, "sales_files"), SALES_FIELDS, "sales", output_dir, strict)
+
+
+def rejected_store_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Quarantine and list the store lines that cannot be loaded. ``strict`` then fails if there are any."""
+    return _quarantine(read_table(spark, data_dir, "store_files"), STORE_FIELDS, "store", output_dir, strict)
 
 
 def duplicate_store_records(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -101,17 +101,7 @@ def upsert_sales_history(spark: SparkSession, data_dir: str, *, output_dir: str
     A new table starts as the reported days, and ``outcome`` compares each day with those. Every row
     remembers its file and line, so files may be applied in any order and any number of times.
     """
-    folder = output_folder(spark, output_dir)
-    reports, sales_files = read_tables(spark, data_dir, "store_days", "sales_files")
-    delivered = ingest(sales_files, SALES_FIELDS, "sales", folder)
-    contested = whole_current_days(reports.join(delivered, DAY_KEY, "left_semi")).select(SALES_COLUMNS)
-
-    history = KeyedTable(spark, f"{folder}/sales_history", DAY_KEY, by_month("sale_date"), version=LINE_KEY)
-    history.upsert(
-        changes.label_changes(delivered, contested, DAY_KEY),
-        initial_rows=changes.as_unchanged(whole_current_days(reports).select(SALES_COLUMNS)),
-    )
-    return history.read().select(*SALES_COLUMNS, "outcome")
+    return _merge_sales(spark, data_dir, output_folder(spark, output_dir)).select(*SALES_COLUMNS, "outcome")
 
 
 def upsert_store_master(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -135,10 +125,34 @@ def incremental_feature_update(spark: SparkSession, data_dir: str, *, output_dir
     """
     folder = output_folder(spark, output_dir)
     columns = [*DAY_KEY, "sales_amount", *HISTORY_FEATURES]
-    merged_days = upsert_sales_history(spark, data_dir, output_dir=folder)
-    reached = materialize(changes.reached_features(merged_days).select(columns))
+    merged_days = _merge_sales(spark, data_dir, folder)
+    reached = materialize(changes.reached_features(merged_days).select(*columns, "is_affected"))
 
     reported = with_history_features(current_days(read_table(spark, data_dir, "store_days")))
     table = KeyedTable(spark, f"{folder}/history_features", DAY_KEY, by_month("sale_date"))
-    table.upsert(reached, initial_rows=reported.select(columns))
-    return reached
+    table.upsert(reached.select(columns), initial_rows=reported.select(columns))
+    return reached.where("is_affected").select(columns)
+
+
+def _merge_sales(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    reports, sales_files = read_tables(spark, data_dir, "store_days", "sales_files")
+    delivered = ingest(sales_files, SALES_FIELDS, "sales", folder)
+    contested = whole_current_days(reports.join(delivered, DAY_KEY, "left_semi")).select(SALES_COLUMNS)
+
+    history = KeyedTable(spark, f"{folder}/sales_history", DAY_KEY, by_month("sale_date"), version=LINE_KEY)
+    history.upsert(
+        changes.label_changes(delivered, contested, DAY_KEY),
+        initial_rows=changes.as_unchanged(whole_current_days(reports).select(SALES_COLUMNS)),
+    )
+    return history.read()
+
+
+def _quarantine(
+    delivered: DataFrame, fields: Sequence[Field], kind: str, output_dir: str | None, strict: bool
+) -> DataFrame:
+    path = f"{output_folder(delivered.sparkSession, output_dir)}/quarantine/{kind}_lines"
+    with cached(deliveries.parse_lines(delivered, fields).select(*LINE_KEY, "reason", "raw_line")) as verdicts:
+        rejected = write_table(deliveries.rejected_lines(verdicts), path)
+    if strict:
+        refuse_rows(rejected, f"Lines of {kind} files cannot be loaded")
+    return rejected

@@ -45,7 +45,7 @@ def _files_and_text(kind: str, headers: list[str]) -> str:
 
 
 def _number(header: str) -> str:
-    return rf"""try_cast(CASE WHEN t."{header}" ~ '-?\d{{1,18}}(\.\d+)?' THEN t."{header}" END AS DOUBLE)"""
+    return rf"""try_cast(regexp_extract(t."{header}", '^-?\d{{1,18}}(\.\d+)?$') AS DOUBLE)"""
 
 
 def _whole(header: str, sql_type: str = "INT") -> str:
@@ -57,10 +57,10 @@ def _unreadable(header: str, value: str) -> str:
 
 
 _DATE = r"""CASE
-    WHEN "Date" ~ '\d{1,2}/\d{1,2}/\d{4}' THEN try_strptime("Date", '%d/%m/%Y')
-    WHEN "Date" ~ '\d{1,2}-\d{1,2}-\d{4}' THEN try_strptime("Date", '%d-%m-%Y')
-    WHEN "Date" ~ '\d{1,2}\.\d{1,2}\.\d{4}' THEN try_strptime("Date", '%d.%m.%Y')
-    WHEN "Date" ~ '\d{4}-\d{2}-\d{2}' THEN try_strptime("Date", '%Y-%m-%d') END::DATE"""
+    WHEN regexp_full_match("Date", '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime("Date", '%d/%m/%Y')
+    WHEN regexp_full_match("Date", '\d{1,2}-\d{1,2}-\d{4}') THEN try_strptime("Date", '%d-%m-%Y')
+    WHEN regexp_full_match("Date", '\d{1,2}\.\d{1,2}\.\d{4}') THEN try_strptime("Date", '%d.%m.%Y')
+    WHEN regexp_full_match("Date", '\d{4}-\d{2}-\d{2}') THEN try_strptime("Date", '%Y-%m-%d') END::DATE"""
 
 # ``sales_parsed``: every data line of the accepted sales files, typed, with its ``reason`` if rejected.
 SALES_LINES = f"""{_files_and_text("sales", _SALES_HEADERS)},
@@ -90,7 +90,7 @@ sales_parsed AS (
 sales_rows AS (SELECT * EXCLUDE (reason, raw_line) FROM sales_parsed WHERE reason IS NULL)"""
 
 _STORE_ROWS = f"""{_files_and_text("store", _STORE_HEADERS)},
-store_rows AS (
+store_parsed AS (
     SELECT file_id, line_no,
            {_whole("Store", "BIGINT")} AS store_id,
            "StoreType" AS store_type,
@@ -101,14 +101,17 @@ store_rows AS (
            {_whole("Promo2")} AS promo2,
            {_whole("Promo2SinceWeek")} AS promo2_since_week,
            {_whole("Promo2SinceYear")} AS promo2_since_year,
-           "PromoInterval" AS promo_interval
+           "PromoInterval" AS promo_interval,
+           CASE WHEN bad_shape THEN 'bad_shape'
+                WHEN store_id IS NULL THEN 'bad_store'
+                WHEN {_unreadable("CompetitionDistance", "competition_distance")}
+                  OR {_unreadable("CompetitionOpenSinceMonth", "competition_since_month")}
+                  OR {_unreadable("CompetitionOpenSinceYear", "competition_since_year")}
+                  OR {_unreadable("Promo2", _whole("Promo2"))} THEN 'bad_number' END AS reason,
+           line AS raw_line
     FROM store_text t
-    WHERE NOT (bad_shape OR store_id IS NULL
-               OR {_unreadable("CompetitionDistance", "competition_distance")}
-               OR {_unreadable("CompetitionOpenSinceMonth", "competition_since_month")}
-               OR {_unreadable("CompetitionOpenSinceYear", "competition_since_year")}
-               OR {_unreadable("Promo2", _whole("Promo2"))})
-)"""
+),
+store_rows AS (SELECT * EXCLUDE (reason, raw_line) FROM store_parsed WHERE reason IS NULL)"""
 
 _MERGED_HISTORY = f"""{DAYS}, {SALES_LINES},
 changes AS (
@@ -140,6 +143,10 @@ SELECT file_id, line_no, reason, raw_line FROM sales_parsed WHERE reason IS NOT
 
 LOADED_STORES_SQL = f"WITH {_STORE_ROWS} SELECT * FROM store_rows"
 
+REJECTED_STORE_LINES_SQL = f"""
+WITH {_STORE_ROWS}
+SELECT file_id, line_no, reason, raw_line FROM store_parsed WHERE reason IS NOT NULL"""
+
 DUPLICATE_STORE_RECORDS_SQL = f"""
 WITH {_STORE_ROWS}
 SELECT file_id, store_id, count(*) AS line_count, min(line_no) AS first_line_no,
