@@ -1,0 +1,5 @@
+"""Tests of the library. Assertions in the shared helpers report their values like any other."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

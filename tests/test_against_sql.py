@@ -1,8 +1,11 @@
 """Every batch job whose result SQL can state gives exactly that result."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
+from tillcast.concurrency import run_together
 from tillcast.plans import (
     backtesting,
     backtesting_sql,
@@ -100,8 +103,9 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("chain", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(spark, request, job, chain):
-    data_dir = request.getfixturevalue(chain)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, SQL_OF_JOB[job]))
+def test_job_agrees_with_its_sql(spark, odd_dir, sample_dir, job):
+    def compare(data_dir):
+        assert_same_rows(job(spark, data_dir), run_sql(data_dir, SQL_OF_JOB[job]))
+
+    run_together(spark, partial(compare, odd_dir), partial(compare, sample_dir))

@@ -108,7 +108,8 @@ def test_only_the_declared_features_are_ever_null(odd_data):
 
 def test_the_holdout_length_is_a_parameter(spark):
     rows = holdout.split_history(frame(spark, "store_days", ramp(days=70)), holdout_days=4)
-    assert [row.split for row in rows.orderBy("sale_date").collect()] == [None] * 56 + ["train"] * 10 + ["validation"] * 4
+    splits = [row.split for row in rows.orderBy("sale_date").collect()]
+    assert splits == [None] * 56 + ["train"] * 10 + ["validation"] * 4
 
 
 def test_both_splits_are_scaled_with_the_train_statistics(spark, odd_dir, odd_data, tmp_path):

@@ -34,7 +34,8 @@ def test_cells_are_bound_by_name_unquoted_and_trimmed(spark, odd_dir):
 
 def test_long_cells_and_long_files_are_read_whole(spark, tmp_path):
     text = 'a,""' * 100_000
-    lines = [f'1,1,3/4/2025,1,1,1,0,"{text}",0', f'1,1,3/4/2025,1,1,1,0,"{text},0', *["2,1,3/4/2025,1,1,1,0,0,0"] * 9000]
+    closed, unclosed = f'1,1,3/4/2025,1,1,1,0,"{text}",0', f'1,1,3/4/2025,1,1,1,0,"{text},0'
+    lines = [closed, unclosed, *["2,1,3/4/2025,1,1,1,0,0,0"] * 9000]
     data_dir = write_tables(tmp_path, sales_files=[delivery(1, "\n".join([SALES_HEADER, *lines]))])
     rows = records(ingestion.ingest_sales_files(spark, data_dir), "line_no")
     assert rows.keys() == {2, *range(4, 9004)}
@@ -63,6 +64,13 @@ def test_a_folder_loads_once_however_often_it_is_run(spark, tmp_path):
     assert [row.reason for row in spark.read.parquet(f"{out}/quarantine/sales_lines").collect()] == ["bad_date"]
 
 
+def test_a_folder_of_store_files_loads_like_the_table(spark, odd_dir, tmp_path):
+    for delivered in odd_chain.tables()["store_files"]:
+        (tmp_path / f"{delivered['file_id']}.csv").write_bytes((delivered["csv_text"] or "").encode())
+    loaded = ingestion.ingest_store_folder(spark, str(tmp_path))
+    assert_same_rows(loaded.drop("file_id"), run_sql(odd_dir, ingestion_sql.LOADED_STORES_SQL).drop("file_id"))
+
+
 @pytest.mark.parametrize(
     ("job", "message"),
     [
@@ -111,7 +119,8 @@ def exports(tmp_path, sales, stores=f"{STORE_HEADER}\n1,a,c,NA,9.0,2008,1,x,2010
 
 
 def test_exports_are_bound_by_header_and_read_day_first(spark, tmp_path):
-    sales = "Note,Date,Sales,Store,DayOfWeek,Customers,Open,Promo,StateHoliday,SchoolHoliday\nx,03/04/2015,5.5,1,5,2,1,0,,1"
+    header = "Note,Date,Sales,Store,DayOfWeek,Customers,Open,Promo,StateHoliday,SchoolHoliday"
+    sales = f"{header}\nx,03/04/2015,5.5,1,5,2,1,0,,1"
     row = data_quality.panel_from_exports(spark, *exports(tmp_path, sales)).first()
     assert row[:9] == (1, 5, date(2015, 4, 3), 5.5, 2, 1, 0, None, 1)
     assert row[9:] == ("a", "c", None, 9, 2008, 1, None, 2010, "Jan,Apr,Jul,Oct", True)

@@ -57,7 +57,8 @@ def test_walk_forward_refits_on_all_earlier_rows(spark, sample_dir, sample_data)
         train = rows[rows.sale_date < (start if policy == "retrained" else results[1, policy].window_start)]
         scored = closed_form_ridge(train, rows[rows.sale_date.between(start, start + timedelta(days=41))])
         assert (result.window_start, result.training_rows, result.validation_rows) == (start, len(train), len(scored))
-        assert (result.wape, result.bias) == pytest.approx((wape(scored), scored.predicted.sum() / scored.actual.sum() - 1))
+        assert result.wape == pytest.approx(wape(scored))
+        assert result.bias == pytest.approx(scored.predicted.sum() / scored.actual.sum() - 1)
 
 
 @pytest.mark.parametrize("job", [backtesting.random_forest_backtest, backtesting.hist_boosting_backtest])
@@ -87,7 +88,7 @@ def test_the_leaderboard_ranks_four_models_and_reports_their_seconds(spark, samp
 
 
 def test_a_quick_trial_learns_from_the_tail_only(sample_data):
-    assert backtests.run_trial(sample_data, Ridge(), tail_rows=500).model.training_rows == 500
+    assert backtests.run_trials(sample_data, [Ridge()], tail_rows=500)[0].model.training_rows == 500
 
 
 def test_importances_are_shares_in_rank_order(spark, odd_dir):
@@ -131,7 +132,8 @@ def test_a_short_history_cannot_be_trained_on(spark, tmp_path):
     with pytest.raises(InputError, match="no rows to train on"):
         backtesting.ridge_backtest(spark, data_dir)
     folds = backtesting.walk_forward_retraining(spark, data_dir).collect()
-    assert [(row.training_rows, row.validation_rows, row.wape) for row in folds] == [(0, 0, None)] * 4 + [(0, 14, None)] * 2
+    outcomes = [(row.training_rows, row.validation_rows, row.wape) for row in folds]
+    assert outcomes == [(0, 0, None)] * 4 + [(0, 14, None)] * 2
 
 
 def test_models_are_chosen_by_name_with_overrides():

@@ -26,7 +26,8 @@ def steps(plan):
 
 def test_hot_store_days_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     (reports,) = read_tables(spark, sample_dir, "store_days")
-    for days, reducer in ((features.coded_days(reports), "HashAggregate"), (whole_current_days(reports), "WindowGroupLimit")):
+    reducers = {"HashAggregate": features.coded_days(reports), "WindowGroupLimit": whole_current_days(reports)}
+    for reducer, days in reducers.items():
         operators = steps(plan_of(days))
         assert operators[operators.index("Exchange") - 1] == reducer
 
@@ -47,4 +48,5 @@ def test_a_views_filters_and_columns_reach_the_scan(spark, sample_dir, plan_of):
 
 def test_matching_forecasts_reads_only_their_dates(spark, sample_dir, plan_of):
     reports, forecasts = read_tables(spark, sample_dir, "store_days", "forecast_log")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sale_date", plan_of(issued.match_actuals(forecasts, current_days(reports))))
+    plan = plan_of(issued.match_actuals(forecasts, current_days(reports)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sale_date", plan)

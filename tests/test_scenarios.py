@@ -80,14 +80,17 @@ def test_the_comparison_totals_two_separate_forecasts(spark, odd_dir, odd_model_
     compared = scenarios.promo_scenario_comparison(spark, odd_dir, calendar=first_days, model_dir=odd_model_dir)
     by_store, open_days = records(compared, "store_id"), first_days.where("is_open != 0").collect()
     assert {key: row.planned_sales for key, row in by_store.items()} == totals(first_days)
-    assert {key: row.no_promo_sales for key, row in by_store.items()} == totals(first_days.withColumn("promo", F.lit(0)))
+    without_promotions = first_days.withColumn("promo", F.lit(0))
+    assert {key: row.no_promo_sales for key, row in by_store.items()} == totals(without_promotions)
     for store_id, row in by_store.items():
         promos = [entry.promo for entry in open_days if entry.store_id == store_id]
         assert (row.open_days, row.promo_days) == (len(promos), promos.count(1))
 
 
 def test_the_default_model_keeps_each_stores_level_and_expects_promotions_to_sell(spark, sample_dir, sample_data):
-    recent = sample_data.validation.groupBy("store_id").agg(F.avg("sales_amount").alias("level"), F.count("*").alias("n"))
+    recent = sample_data.validation.groupBy("store_id").agg(
+        F.avg("sales_amount").alias("level"), F.count("*").alias("n")
+    )
     compared = scenarios.promo_scenario_comparison(spark, sample_dir).join(recent, "store_id", "left").toPandas()
     established = compared[(compared.n >= 28) & (compared.open_days > 0)]
     assert np.isclose(established.planned_sales / established.open_days, established.level, rtol=0.25).mean() >= 0.75
@@ -95,6 +98,7 @@ def test_the_default_model_keeps_each_stores_level_and_expects_promotions_to_sel
 
 
 def test_promotions_repeat_in_a_cycle_of_the_chosen_length(spark):
-    days = frame(spark, "store_days", [report(1, day(n), 1.0, promo=promo) for n, promo in enumerate([1, 1, 1, 0, None])])
+    promos = [1, 1, 1, 0, None]
+    days = frame(spark, "store_days", [report(1, day(n), 1.0, promo=promo) for n, promo in enumerate(promos)])
     draft = calendars.draft_calendar(days, day(4), horizon_days=7, repeat_days=3).orderBy("forecast_date")
     assert [row.promo for row in draft.collect()] == [1, 0, 0, 1, 0, 0, 1]

@@ -1,19 +1,21 @@
 """Input checks, CSV reports, keyed tables and working folders."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, day, frame, report, run_sql, store, write_tables
+from tillcast.concurrency import run_together
 from tillcast.errors import InputError, MissingDataError
 from tillcast.plans import data_quality, data_quality_sql
 from tillcast.sources.keyed_table import KeyedTable, by_month
 from tillcast.sources.reports import publishing, read_published, write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_tables
-from tillcast.sources.workspace import materialize, small_table
+from tillcast.sources.workspace import materialize, releasing_intermediates, small_table
 
 
 def test_one_error_names_all_absent_tables(spark, tmp_path):
@@ -44,16 +46,24 @@ def test_the_panel_is_written_in_order_with_its_quarantine(spark, odd_dir, tmp_p
     assert_same_rows(quarantined, run_sql(odd_dir, data_quality_sql.SUPERSEDED_REPORTS_SQL))
 
 
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
-    (stored,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in stored
+def test_intermediates_go_to_the_shared_folder_and_leave_with_their_block(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    kept = materialize(spark.range(2))
+    before = set(shared.iterdir())
+    with releasing_intermediates():
+        run_together(spark, partial(materialize, kept), partial(materialize, kept))
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before
+    assert kept.count() == 2
 
 
 def test_a_report_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " a ", 'a,"b"', '""', "x\ny", "x\r\ny", "x\r", "\\N", "a\\", "#c", "null", "é"]
     amounts = [None, 0.1 + 0.2, 1e-300, 1.2345678901234567e22]
     rows = [
-        {"text": text, "amount": amount, "sale_date": date(1999, 1, 2), "flag": True} for text in texts for amount in amounts
+        {"text": text, "amount": amount, "sale_date": date(1999, 1, 2), "flag": True}
+        for text in texts
+        for amount in amounts
     ]
     table = small_table(spark, rows, "text STRING, amount DOUBLE, sale_date DATE, flag BOOLEAN")
     write_report(table.limit(1), str(tmp_path))
@@ -73,7 +83,8 @@ def test_a_set_of_reports_is_served_only_when_complete(spark, tmp_path):
     with pytest.raises(MissingDataError, match="did not finish"):
         read_published(spark, str(tmp_path))
     publish(lambda: spark.range(0))
-    assert {name: rows.count() for name, rows in read_published(spark, str(tmp_path)).items()} == {"first": 3, "second": 0}
+    published = read_published(spark, str(tmp_path))
+    assert {name: rows.count() for name, rows in published.items()} == {"first": 3, "second": 0}
 
 
 @pytest.fixture

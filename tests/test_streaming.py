@@ -56,7 +56,8 @@ def test_pieces_and_a_replayed_batch_give_the_batch_result(spark, tmp_path, monk
 
 def test_a_replayed_file_is_loaded_once(spark, tmp_path, monkeypatch):
     run_in_pieces(sales.stream_ingest_sales_files, spark, tmp_path, monkeypatch)
-    for table, sql in (("rows", ingestion_sql.LOADED_SALES_SQL), ("quarantine", ingestion_sql.REJECTED_SALES_LINES_SQL)):
+    expected = {"rows": ingestion_sql.LOADED_SALES_SQL, "quarantine": ingestion_sql.REJECTED_SALES_LINES_SQL}
+    for table, sql in expected.items():
         stored = spark.read.parquet(f"{tmp_path}/out/sales_file_stream/{table}").drop("batch")
         assert_same_rows(stored, run_sql(str(tmp_path), sql))
 
@@ -75,7 +76,8 @@ def test_a_correction_withdraws_a_weeks_last_pair(spark, tmp_path):
 def test_the_refreshed_forecast_is_the_scenarios_first_day(spark, odd_dir, odd_model_dir, tmp_path, monkeypatch):
     refreshed = run_in_pieces(forecasts.refresh_forecasts, spark, tmp_path, monkeypatch, model_dir=odd_model_dir)
     first_day = scenarios.approved_future_calendar(spark, odd_dir, horizon_days=1)
-    assert_same_rows(refreshed, scenarios.scenario_forecast(spark, odd_dir, calendar=first_day, model_dir=odd_model_dir))
+    scenario = scenarios.scenario_forecast(spark, odd_dir, calendar=first_day, model_dir=odd_model_dir)
+    assert_same_rows(refreshed, scenario)
 
 
 def test_the_daily_refresh_fits_once_and_moves_on_with_the_history(spark, tmp_path):

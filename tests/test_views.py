@@ -71,4 +71,5 @@ def test_tied_segments_go_to_the_lowest_number_or_code_point(spark, tmp_path):
 
 
 def test_a_range_without_days_still_has_a_portfolio_row(spark, odd_dir):
-    assert commercial.executive_kpis(spark, odd_dir, start=day(999)).collect() == [("portfolio", None, 0, 0, None, None, None)]
+    figures = commercial.executive_kpis(spark, odd_dir, start=day(999))
+    assert figures.collect() == [("portfolio", None, 0, 0, None, None, None)]

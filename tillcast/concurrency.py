@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,10 +19,10 @@ _MOST_ROWS_PER_TASK = 2_000_000
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of the steps, in order. Small stages of one step fill cores that another leaves idle.
 
-    The steps keep the caller's job group and tags. A failure is raised once no step is still running.
+    Steps keep the caller's job group and context. A failure is raised once no step is still running.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in running]
 
 

@@ -8,8 +8,11 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stri
 BLANKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_PLAIN = r'[^",]*+'
+_CELL = rf'(?:"{_QUOTED}"|{_PLAIN})'
 _LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_CELL_CONTENT = rf',"?+((?<="){_QUOTED}|{_PLAIN})"?+'
 
 _NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]++)?\z"
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}(?:\.0++)?\z"
@@ -20,15 +23,14 @@ _DAY_FIRST_DATE = rf"\A([0-9]{{1,2}})([/.-])([0-9]{{1,2}})\2({_YEAR_FROM_1900})\
 
 
 def split_cells(line: Column) -> Column:
-    """The line's cells, still quoted, or null if it has a quote outside a well-formed quoted cell."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), with_quotes)
+    """The line's cells without their enclosing quotes, or null if it has a quote out of place."""
+    contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), contents)
 
 
-def unquote(cell: Column) -> Column:
-    """A cell of :func:`split_cells` without its enclosing and doubled quotes."""
-    inside = F.substring(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+def undouble_quotes(cell: Column) -> Column:
+    """A cell of :func:`split_cells` as the text that it stands for."""
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
 def clean(cell: Column) -> Column:

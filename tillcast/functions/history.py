@@ -3,10 +3,9 @@
 History is counted in reported rows, not in calendar days, and closed days are part of it. A missing
 amount takes up a row but is no value. There are two forms that give the same numbers: over a window
 of rows, for days that have happened, and over a *series*, an array of a store's latest amounts with
-the oldest first, for the day that comes next.
+the oldest first and at least ``HISTORY_ROWS`` entries, for the day that comes next.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -59,9 +58,9 @@ def window_features() -> dict[str, Column]:
 
 
 def series_features(series: Column) -> dict[str, Column]:
-    """The :func:`window_features` of the day that follows a series of ``HISTORY_ROWS`` amounts."""
+    """The :func:`window_features` of the day that follows a series."""
     return {
-        **{name: F.get(series, HISTORY_ROWS - lag) for name, lag in zip(LAG_FEATURES, LAGS)},
+        **{name: _series_lag(series, lag) for name, lag in zip(LAG_FEATURES, LAGS)},
         "rolling_mean_7": _series_mean(series, WEEK),
         "rolling_mean_28": _series_mean(series, FOUR_WEEKS),
         "rolling_std_28": _series_deviation(series, FOUR_WEEKS),
@@ -89,47 +88,41 @@ def baseline_forecasts(week_ago: Column, mean_28: Column, fallback: float | None
 
 def series_baselines(series: Column, fallback: float | None = None) -> dict[str, Column]:
     """The :func:`baseline_forecasts` of the day that follows a series."""
-    week_ago = F.get(series, HISTORY_ROWS - WEEK.rows)
-    return baseline_forecasts(week_ago, _series_mean(series, FOUR_WEEKS), fallback)
+    return baseline_forecasts(_series_lag(series, WEEK.rows), _series_mean(series, FOUR_WEEKS), fallback)
 
 
-def _series_mean(series: Column, frame: Frame) -> Column:
-    def add(so_far: Column, value: Column) -> dict[str, Column]:
-        return {"count": so_far["count"] + 1, "sum": so_far["sum"] + value}
+def _series_lag(series: Column, rows: int) -> Column:
+    return F.element_at(series, -rows)
 
-    return _fold(series, frame, ["count", "sum"], add, lambda final: final["sum"] / final["count"])
 
+def _series_frame(series: Column, frame: Frame) -> Column:
+    return F.slice(series, -frame.rows, frame.rows)
 
-def _series_deviation(series: Column, frame: Frame) -> Column:
-    """Welford's update, which gives exactly zero for equal values."""
 
-    def add(so_far: Column, value: Column) -> dict[str, Column]:
-        count, gap = so_far["count"] + 1, value - so_far["mean"]
-        step = gap / count
-        return {"count": count, "mean": so_far["mean"] + step, "squares": so_far["squares"] + gap * (gap - step)}
+def _series_mean(series: Column, frame: Frame) -> Column:
+    entries = _series_frame(series, frame)
+    amount = F.aggregate(entries, F.lit(0.0), lambda so_far, entry: F.coalesce(so_far + entry, so_far))
+    count_if_enough = F.aggregate(
+        entries,
+        F.lit(0),
+        lambda count, entry: F.when(entry.isNull(), count).otherwise(count + 1),
+        lambda count: F.when(count >= frame.min_values, count),
+    )
+    return amount / count_if_enough
 
-    def finish(final: Column) -> Column:
-        return F.sqrt(final["squares"] / (final["count"] - 1))
 
-    return _fold(series, frame, ["count", "mean", "squares"], add, finish)
+def _series_deviation(series: Column, frame: Frame) -> Column:
+    """Welford's update, which gives exactly zero for equal values."""
 
+    def moments(count: Column, mean: Column, squares: Column) -> Column:
+        return F.struct(count.alias("count"), mean.alias("mean"), squares.alias("squares"))
 
-def _fold(
-    series: Column,
-    frame: Frame,
-    fields: list[str],
-    add: Callable[[Column, Column], dict[str, Column]],
-    finish: Callable[[Column], Column],
-) -> Column:
-    """A statistic of the frame's values from running ``fields``, or null if their ``count`` is too low."""
+    def add(so_far: Column, value: Column) -> Column:
+        count, gap = so_far["count"] + 1, value - so_far["mean"]
+        return moments(count, so_far["mean"] + gap / count, so_far["squares"] + gap * (gap - gap / count))
 
-    def step(so_far: Column, value: Column) -> Column:
-        updated = F.struct(*[field.alias(name) for name, field in add(so_far, value).items()])
-        return F.when(value.isNull(), so_far).otherwise(updated)
+    def finish(final: Column) -> Column:
+        return F.when(final["count"] >= frame.min_values, F.sqrt(final["squares"] / (final["count"] - 1)))
 
-    return F.aggregate(
-        F.slice(series, -frame.rows, frame.rows),
-        F.struct(*[F.lit(0.0).alias(name) for name in fields]),
-        step,
-        lambda final: F.when(final["count"] >= frame.min_values, finish(final)),
-    )
+    zero = F.lit(0.0)
+    return F.aggregate(F.array_compact(_series_frame(series, frame)), moments(zero, zero, zero), add, finish)

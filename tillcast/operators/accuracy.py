@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError
 from tillcast.functions.dates import date_literal, week_start
 from tillcast.functions.metrics import MEASURES, band_limits, measures, residual
-from tillcast.functions.numeric import finite, non_negative
-from tillcast.functions.trading import is_trading
+from tillcast.functions.numeric import finite
 from tillcast.operators.quantiles import SKETCH_ACCURACY, group_quantiles, table_quantiles
 from tillcast.operators.totals import scope
 from tillcast.sources.workspace import materialize
@@ -125,9 +124,12 @@ def approximate_band_offsets(pairs: DataFrame) -> DataFrame:
     return sketched.selectExpr("model_name", "pair_count", "offsets[0] AS q05", "offsets[1] AS q95")
 
 
-def with_band(forecasts: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add the source's offsets and the limits of its band. Sources without offsets are left out."""
-    return forecasts.join(offsets, "model_name").withColumns(band_limits(F.col("q05"), F.col("q95")))
+def with_band(forecasts: DataFrame, calibration: DataFrame) -> DataFrame:
+    """Add each source's band, from its stored ``calibration`` pairs. Sources without any are left out.
+
+    Spark sees the true size of the offsets, one row per source, and broadcasts them while it allows.
+    """
+    return forecasts.join(band_offsets(calibration), "model_name").withColumns(band_limits(F.col("q05"), F.col("q95")))
 
 
 def with_own_band(pairs: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def daily_band_totals(banded_pairs: DataFrame) -> DataFrame:
 def band_coverage(pairs: DataFrame, cutoff: date | None) -> DataFrame:
     """How well a band calibrated on the pairs before the cutoff covers those from it on."""
     is_test = F.col("target_date") >= date_literal(cutoff)
-    tested = with_band(pairs.where(is_test), band_offsets(pairs.where(~is_test)))
+    tested = with_band(pairs.where(is_test), calibration=pairs.where(~is_test))
     return tested.groupBy("model_name").agg(
         F.expr("max(calibration_pairs) AS calibration_pairs"),
         F.expr("count(*) AS test_pairs"),

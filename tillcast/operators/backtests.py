@@ -106,20 +106,24 @@ def score_days(model: SalesModel, features: DataFrame, start: date | None = None
     return scored.select(*DAY_KEY, "is_open", "actual", zero_when_closed(F.col("predicted")).alias("predicted"))
 
 
-def run_trial(data: ModellingData, learner: Learner, tail_rows: int | None = None) -> Trial:
-    """Fit a learner and predict the validation rows. For a quick look, fit only the last ``tail_rows``."""
+def run_trial(data: ModellingData, learner: Learner, train: DataFrame | None = None) -> Trial:
+    """Fit a learner on all train rows, or on the given ones, and predict the validation rows."""
     started = time.perf_counter()
-    train = data.train if tail_rows is None else materialize(last_rows(data.train, data.train, tail_rows))
-    model = fit_model(learner, train, data.distance_fill)
+    model = fit_model(learner, data.train if train is None else train, data.distance_fill)
     pairs = materialize(score(model, data.validation, "promo", "is_open", "customers"))
     return Trial(model, pairs, time.perf_counter() - started)
 
 
 def run_trials(data: ModellingData, learners: Sequence[Learner], tail_rows: int | None = None) -> list[Trial]:
-    """One trial per kind of learner, side by side. Of two learners with the same name, the last counts."""
+    """One trial per kind of learner, side by side. For a quick look, fit only the last ``tail_rows``.
+
+    Of two learners of the same kind, the last counts.
+    """
+    train = data.train
+    if tail_rows is not None:
+        train = materialize(spread_by_store(last_rows(train, train, tail_rows), tail_rows))
     by_name = {learner.name: learner for learner in learners}
-    trials = [partial(run_trial, data, learner, tail_rows) for learner in by_name.values()]
-    return run_together(data.rows.sparkSession, *trials)
+    return run_together(train.sparkSession, *[partial(run_trial, data, learner, train) for learner in by_name.values()])
 
 
 def banded_report(trial: Trial, stores: DataFrame) -> DataFrame:

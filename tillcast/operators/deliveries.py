@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillcast.functions import cells
 from tillcast.sources.schemas import STORE_ATTRIBUTES, Field
@@ -34,13 +35,8 @@ def parse_lines(deliveries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     before filtering on it, or Spark repeats the parsing inside the filter.
     """
     split = _data_lines(deliveries, fields).withColumn("cells", cells.split_cells(F.col("line")))
-    unquoted = split.withColumns(
-        {_text(field): cells.unquote(F.expr(f"get(cells, places[{n}] - 1)")) for n, field in enumerate(fields)}
-    )
-    cleaned = unquoted.withColumns({_text(field): cells.clean(F.col(_text(field))) for field in fields})
-    typed = cleaned.withColumns(
-        {field.name: cells.parse(F.col(_text(field)), field.data_type) for field in fields}
-    )
+    cleaned = split.withColumns({_text(field): _cleaned_cell(n, field) for n, field in enumerate(fields)})
+    typed = cleaned.withColumns({field.name: cells.parse(F.col(_text(field)), field.data_type) for field in fields})
     return typed.withColumn("reason", _first_fault(fields)).selectExpr(
         *LINE_KEY, *[field.name for field in fields], "reason", "if(reason IS NULL, NULL, line) AS raw_line"
     )
@@ -85,7 +81,7 @@ def _with_header(deliveries: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each file's ``text`` with plain line ends, its header ``names`` and the ``missing`` ones."""
     text = F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
     header = F.regexp_replace(F.substring_index("text", "\n", 1), _BYTE_ORDER_MARK, "")
-    names = F.transform(cells.split_cells(header), lambda cell: F.trim(cells.unquote(cell)))
+    names = F.transform(cells.split_cells(header), lambda cell: F.trim(cell))
     required = F.lit(sorted(field.header for field in fields))
     return (
         deliveries.select("file_id", "file_name", text.alias("text"))
@@ -114,6 +110,11 @@ def _text(field: Field) -> str:
     return f"{field.name}_text"
 
 
+def _cleaned_cell(number: int, field: Field) -> Column:
+    cell = cells.clean(F.expr(f"get(cells, places[{number}] - 1)"))
+    return cells.undouble_quotes(cell) if field.data_type == StringType() else cell
+
+
 def _first_fault(fields: Sequence[Field]) -> Column:
     """Why a line is rejected: for its shape, else for its key, else for one of its values."""
     faults = [("cells IS NULL OR size(cells) != width", "bad_shape")]

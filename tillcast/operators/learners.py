@@ -5,7 +5,7 @@ from dataclasses import dataclass, fields, replace
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
 
 
 class Target(NamedTuple):
@@ -41,9 +41,10 @@ class Ridge(Learner):
     alpha: float = 10.0
 
     def estimator(self, target: Target) -> Estimator:
-        # Spark averages the squared errors, and divides its penalty by the label's deviation.
+        # Spark standardizes the features and solves the normal equations from a single pass. It averages
+        # the squared errors, and divides its penalty by the label's deviation.
         penalty = self.alpha * target.deviation / target.rows
-        return LinearRegression(solver="normal", standardization=True, regParam=penalty)
+        return GeneralizedLinearRegression(family="gaussian", link="identity", regParam=penalty)
 
 
 @dataclass(frozen=True)

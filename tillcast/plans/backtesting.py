@@ -7,7 +7,6 @@ Every job that grows trees takes a ``learner``. Its default is a compact model;
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.dates import period_start
 from tillcast.operators import backtests, baselines, holdout
@@ -27,7 +26,7 @@ from tillcast.operators.panel import latest_date
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import materialize, output_folder
+from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates, write_table
 
 # A reloaded model must repeat the original's predictions within this relative difference.
 RELOAD_TOLERANCE = 1e-9
@@ -50,25 +49,28 @@ def fixed_origin_backtest(spark: SparkSession, data_dir: str, *, holdout_days: i
     return baselines.error_by_horizon(stored, period_start(latest_date(stored), holdout_days))
 
 
-def ridge_backtest(spark: SparkSession, data_dir: str, *, learner: Learner = Ridge()) -> DataFrame:
-    """Ridge regression's predictions of every validation day."""
-    return _predict_validation(spark, data_dir, learner)
+def ridge_backtest(
+    spark: SparkSession, data_dir: str, *, learner: Learner = Ridge(), output_dir: str | None = None
+) -> DataFrame:
+    """Write and return ridge regression's predictions of every validation day."""
+    return _predict_validation(spark, data_dir, learner, output_dir)
 
 
 def random_forest_backtest(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_RANDOM_FOREST
+    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_RANDOM_FOREST, output_dir: str | None = None
 ) -> DataFrame:
-    """A random forest's predictions of every validation day."""
-    return _predict_validation(spark, data_dir, learner)
+    """Write and return a random forest's predictions of every validation day."""
+    return _predict_validation(spark, data_dir, learner, output_dir)
 
 
 def hist_boosting_backtest(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_HIST_BOOSTING
+    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_HIST_BOOSTING, output_dir: str | None = None
 ) -> DataFrame:
-    """The lighter boosting candidate's predictions of every validation day."""
-    return _predict_validation(spark, data_dir, learner)
+    """Write and return the lighter boosting candidate's predictions of every validation day."""
+    return _predict_validation(spark, data_dir, learner, output_dir)
 
 
+@releasing_intermediates()
 def backtest_report(
     spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_BOOSTED_TREES, output_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +80,7 @@ def backtest_report(
     return write_report(backtests.banded_report(trial, stores), f"{output_folder(spark, output_dir)}/backtest")
 
 
+@releasing_intermediates()
 def model_leaderboard(
     spark: SparkSession,
     data_dir: str,
@@ -97,6 +100,7 @@ def model_leaderboard(
     return write_report(ranked, f"{output_folder(spark, output_dir)}/model_metrics").drop("fit_seconds")
 
 
+@releasing_intermediates()
 def feature_importance(
     spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_BOOSTED_TREES, output_dir: str | None = None
 ) -> DataFrame:
@@ -105,21 +109,25 @@ def feature_importance(
     return write_report(ranked, f"{output_folder(spark, output_dir)}/feature_importance")
 
 
+@releasing_intermediates()
 def model_save_and_score(
     spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_BOOSTED_TREES, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save a model, then score every day from the cutoff on with nothing but the saved files.
+    """Fit and save a model, load it afresh, and write and return its scores of all days from the cutoff on.
 
-    ``matches_original`` confirms that saving and loading changed no prediction.
+    ``matches_original`` confirms that saving and loading changed no prediction. Later runs need only
+    the saved files and the input tables; see :func:`score_with_saved_model`.
     """
-    data = _prepare(spark, data_dir)
-    model, model_dir = data.fit(learner), f"{output_folder(spark, output_dir)}/model"
-    model.save(spark, model_dir)
+    data, folder = _prepare(spark, data_dir), output_folder(spark, output_dir)
+    model = data.fit(learner)
+    model.save(spark, f"{folder}/model")
+    loaded = SalesModel.load(spark, f"{folder}/model")
 
-    before = backtests.score_days(model, data.rows, data.cutoff).selectExpr(*DAY_KEY, "predicted AS original")
-    after = score_with_saved_model(spark, data_dir, model_dir=model_dir, start=data.cutoff)
-    matches = F.expr(f"abs(predicted - original) <= {RELOAD_TOLERANCE} * original")
-    return after.join(before, DAY_KEY).withColumn("matches_original", matches).drop("original")
+    before, after = (backtests.score_days(scorer, data.rows, data.cutoff) for scorer in (model, loaded))
+    compared = after.join(before.selectExpr(*DAY_KEY, "predicted AS original"), DAY_KEY).selectExpr(
+        *after.columns, f"abs(predicted - original) <= {RELOAD_TOLERANCE} * original AS matches_original"
+    )
+    return write_table(compared, f"{folder}/scored_days")
 
 
 def score_with_saved_model(
@@ -131,6 +139,7 @@ def score_with_saved_model(
     return backtests.score_days(model, with_features(coded_days(reports), stores, model.distance_fill), start)
 
 
+@releasing_intermediates()
 def walk_forward_retraining(
     spark: SparkSession, data_dir: str, *, learner: Learner = Ridge(), folds: int = 3, fold_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
@@ -147,6 +156,8 @@ def _prepare(spark: SparkSession, data_dir: str) -> ModellingData:
     return backtests.prepare(*read_tables(spark, data_dir, "store_days", "store_master"))
 
 
-def _predict_validation(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
+@releasing_intermediates()
+def _predict_validation(spark: SparkSession, data_dir: str, learner: Learner, output_dir: str | None) -> DataFrame:
     data = _prepare(spark, data_dir)
-    return backtests.score(data.fit(learner), data.validation)
+    predictions = backtests.score(data.fit(learner), data.validation)
+    return write_table(predictions, f"{output_folder(spark, output_dir)}/{learner.name}_backtest")

@@ -17,7 +17,7 @@ from tillcast.sources import files
 from tillcast.sources.reports import publishing, read_published
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_tables
-from tillcast.sources.workspace import materialize, output_folder
+from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates
 
 _SUMMARY_DDL = (
     f"commercial STRUCT<{FINDINGS_DDL}>, "
@@ -26,6 +26,7 @@ _SUMMARY_DDL = (
 )
 
 
+@releasing_intermediates()
 def executive_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write ``executive_summary.json``, and return it read back as one flat row.
 
@@ -51,6 +52,7 @@ def executive_summary(spark: SparkSession, data_dir: str, *, output_dir: str | N
     )
 
 
+@releasing_intermediates()
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the CSV reports behind all five dashboard pages, and return how many rows each reads back.
 
@@ -76,7 +78,8 @@ def training_run_views(spark: SparkSession, run_dir: str, *, store_id: int | Non
     model_name = F.lit(files.read_json(spark, f"{run_dir}/{METADATA_FILE}")["model_name"]).alias("model_name")
 
     def as_issued(name: str, date_column: str) -> DataFrame:
-        return select_store(reports[name], store_id).select(model_name, "*").withColumnRenamed(date_column, "target_date")
+        rows = select_store(reports[name], store_id)
+        return rows.withColumnRenamed(date_column, "target_date").select(model_name, "*")
 
     pairs, scenario = as_issued("backtest", "sale_date"), as_issued("future_forecast", "forecast_date")
     return {
@@ -104,16 +107,17 @@ def _pages(
     """How each table of each page is built."""
     days = _stored_days(reports)
     pairs = materialize(issued.match_actuals(forecasts, days))
+    scenario = issued.future_forecasts(forecasts, latest_date(days))
     return {
         "drivers": {
             "sales_distribution_by_segment": lambda: patterns.sales_distribution(days, stores),
             "distance_sales_trend": lambda: patterns.distance_trend(days, stores),
         },
         "forecast": {
-            "backtest_daily": lambda: accuracy.daily_band_totals(accuracy.with_band(pairs, accuracy.band_offsets(pairs))),
+            "backtest_daily": lambda: accuracy.daily_band_totals(accuracy.with_band(pairs, calibration=pairs)),
             "residual_histogram": lambda: accuracy.residual_histogram(pairs),
             "forecast_metrics": lambda: accuracy.source_ranking(pairs),
-            "scenario_daily_totals": lambda: issued.scenario_totals(issued.future_forecasts(forecasts, latest_date(days))),
+            "scenario_daily_totals": lambda: issued.scenario_totals(scenario),
         },
         "overview": {
             "executive_kpis": lambda: totals.by_store_and_portfolio(days, totals.headline_figures()),

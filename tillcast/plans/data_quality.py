@@ -11,21 +11,26 @@ from tillcast.sources.csv_files import read_exports
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import materialize, output_folder, write_table
+from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates, write_table
 
 
+@releasing_intermediates()
 def build_store_day_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Validate and join the inputs into ``store_day_panel``, ordered by store and date.
 
     Superseded reports go to ``quarantine/superseded_reports``. A failed check leaves both untouched.
     """
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    joined = panel.checked_panel(panel.whole_current_days(reports), stores)
+    joined, superseded = run_together(
+        spark,
+        partial(panel.checked_panel, panel.whole_current_days(reports), stores),
+        partial(panel.superseded_reports, reports),
+    )
     folder = output_folder(spark, output_dir)
     stored, _ = run_together(
         spark,
         partial(write_table, joined.orderBy(DAY_KEY), f"{folder}/store_day_panel"),
-        lambda: write_table(panel.superseded_reports(reports), f"{folder}/quarantine/superseded_reports"),
+        partial(write_table, superseded, f"{folder}/quarantine/superseded_reports"),
     )
     return stored
 

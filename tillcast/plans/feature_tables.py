@@ -16,7 +16,7 @@ from tillcast.operators.selection import TAIL_ROWS, last_rows
 from tillcast.sources import files
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import output_folder, small_table, write_table
+from tillcast.sources.workspace import output_folder, releasing_intermediates, small_table, write_table
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -86,6 +86,7 @@ def training_tail(spark: SparkSession, data_dir: str, *, rows: int = TAIL_ROWS)
     return last_rows(train, reports, rows).select(*DAY_KEY, "from_end", "sales_amount")
 
 
+@releasing_intermediates()
 def feature_scaling_stats(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Each feature's fill value, center and spread, fitted on the train rows alone.
 

@@ -89,7 +89,7 @@ def store_history_lookup(
         store_id = sent.selectExpr("min_by(store_id, struct(-count, store_id))").first()[0]
     days = current_days(reports)
     pairs = materialize(issued.match_actuals(forecasts.where(F.col("model_name") == model_name), days))
-    banded = accuracy.with_band(select_store(pairs, store_id), accuracy.band_offsets(pairs))
+    banded = accuracy.with_band(select_store(pairs, store_id), calibration=pairs)
     forecast = banded.selectExpr("store_id", "target_date AS sale_date", "predicted", *_BAND_COLUMNS)
     history = select_store(days, store_id).select(*DAY_KEY, "sales_amount", "customers", "promo")
     return history.join(forecast, DAY_KEY, "left")
@@ -140,7 +140,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _banded_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(_pairs(spark, data_dir).drop("promo"))
-    return accuracy.with_band(pairs, accuracy.band_offsets(pairs))
+    return accuracy.with_band(pairs, calibration=pairs)
 
 
 def _scenario(spark: SparkSession, data_dir: str, store_id: int | None) -> DataFrame:

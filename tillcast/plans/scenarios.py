@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import run_together
 from tillcast.operators import backtests, baselines, calendars, holdout, recursion
-from tillcast.operators.calendars import CALENDAR_DDL, CALENDAR_KEY, HORIZON_DAYS, PROMO_REPEAT_DAYS
+from tillcast.operators.calendars import CALENDAR_KEY, HORIZON_DAYS, PROMO_REPEAT_DAYS
 from tillcast.operators.features import store_series
 from tillcast.operators.learners import COMPACT_BOOSTED_TREES, Learner
 from tillcast.operators.models import SalesModel
 from tillcast.operators.panel import current_days, latest_date
-from tillcast.sources.reports import read_report, write_report
+from tillcast.sources.reports import read_edited_report, write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import materialize, output_folder, write_table
+from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates, write_table
 
 
 def future_calendar_template(
@@ -48,6 +48,7 @@ def recursive_baseline_forecast(spark: SparkSession, data_dir: str, *, horizon_d
     return baselines.recursive_forecasts(store_series(stored), calendar, baselines.train_median(stored))
 
 
+@releasing_intermediates()
 def scenario_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +68,7 @@ def scenario_forecast(
     return write_report(forecast, f"{output_folder(spark, output_dir)}/future_forecast")
 
 
+@releasing_intermediates()
 def promo_scenario_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -74,9 +76,11 @@ def promo_scenario_comparison(
     calendar: DataFrame | str | None = None,
     learner: Learner = COMPACT_BOOSTED_TREES,
     model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Each store's total :func:`scenario_forecast`, against the same without any promotion."""
-    return recursion.promotion_effect(*_forecast_inputs(spark, data_dir, calendar, learner, model_dir))
+    """Write and return each store's total :func:`scenario_forecast`, against the same without promotions."""
+    effect = recursion.promotion_effect(*_forecast_inputs(spark, data_dir, calendar, learner, model_dir))
+    return write_report(effect, f"{output_folder(spark, output_dir)}/promo_comparison")
 
 
 def _approved_calendar(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -94,7 +98,7 @@ def _forecast_inputs(
     if calendar is None:
         calendar = _approved_calendar(spark, data_dir)
     else:
-        supplied = read_report(spark, calendar, CALENDAR_DDL) if isinstance(calendar, str) else calendar
+        supplied = read_edited_report(spark, calendar) if isinstance(calendar, str) else calendar
         calendar = calendars.checked_calendar(supplied, latest_date(reports))
 
     if model_dir is None:

@@ -42,6 +42,12 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     )
 
 
+def read_edited_report(spark: SparkSession, path: str) -> DataFrame:
+    """A report that people have worked on, as text: its column order and line ends may have changed."""
+    files.require(spark, {"report": path})
+    return spark.read.csv(path, header=True, escape='"', nullValue=_UNUSED_NULL_MARKER, enforceSchema=False)
+
+
 class Publication:
     """The reports of one run while they are being written; see :func:`publishing`."""
 

@@ -58,7 +58,6 @@ STORE_FIELDS = (
 )
 
 SALES_COLUMNS = [field.name for field in SALES_FIELDS]
-SALES_VALUES = [field.name for field in SALES_FIELDS if not field.key]
 STORE_COLUMNS = [field.name for field in STORE_FIELDS]
 STORE_ATTRIBUTES = [field.name for field in STORE_FIELDS if not field.key]
 

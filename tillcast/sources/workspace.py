@@ -1,10 +1,9 @@
 """Intermediate results, and working folders on the storage that all executors share."""
 
-import posixpath
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +14,8 @@ from tillcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -28,16 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts as long as the Spark application."""
-    path = posixpath.join(shared_folder(spark), f"tillcast-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, path)
-    return path
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the chosen folder, or else a new one that lasts as long as the application."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    return files.create_temporary_folder(spark, shared_folder(spark))[0]
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the chosen folder, or else a scratch folder."""
-    return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """Discard what :func:`materialize` stores within a block or decorated function, once that ends.
+
+    Nothing that outlives the block may read those copies. Outside any block, they last as long as
+    the application.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,7 +54,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives lost executors. Later steps read only the columns they
     need, and Spark knows its true size when it decides whether to broadcast it.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    spark = rows.sparkSession
+    folder, discard = files.create_temporary_folder(spark, shared_folder(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(discard)
+    return write_table(rows, f"{folder}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

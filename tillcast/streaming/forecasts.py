@@ -18,7 +18,7 @@ from tillcast.operators.recursion import recursive_forecast
 from tillcast.sources.keyed_table import KeyedTable, by_hash, by_month, by_year
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables, stream_table
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import output_folder, releasing_intermediates
 from tillcast.streaming.runner import Pace, run_stream
 
 
@@ -54,8 +54,9 @@ def daily_refresh(
     folder = output_folder(spark, output_dir)
     model_dir = f"{folder}/model"
     if not SalesModel.is_saved(spark, model_dir):
-        data = backtests.prepare(*read_tables(spark, data_dir, "store_days", "store_master"))
-        data.fit(learner).save(spark, model_dir)
+        with releasing_intermediates():
+            data = backtests.prepare(*read_tables(spark, data_dir, "store_days", "store_master"))
+            data.fit(learner).save(spark, model_dir)
     return refresh_forecasts(spark, data_dir, model_dir=model_dir, output_dir=folder, pace=pace)
 
 

@@ -35,11 +35,11 @@ def stream_forecast_accuracy(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.withColumn("week_start", week_start(F.coalesce("sale_date", "target_date")))
-        reported = batch.where("report_id IS NOT NULL").select(*DAY_KEY, "report_id", "sales_amount", "is_open", "week_start")
+        reported = current_days(batch.where("report_id IS NOT NULL"))
         usable = issued.distinct_forecasts(batch.where("predicted IS NOT NULL"))
         run_together(
             spark,
-            partial(days.upsert, current_days(reported)),
+            partial(days.upsert, reported.select(*DAY_KEY, "report_id", "sales_amount", "is_open", "week_start")),
             partial(forecasts.upsert, usable.withColumn("week_start", week_start("target_date"))),
         )
         affected = forecasts.read_matching(batch, ["week_start"])
@@ -47,7 +47,8 @@ def stream_forecast_accuracy(
         scores = [F.count("actual").alias("pair_count"), *measures("wape", "bias")]
         weekly.upsert(pairs.groupBy(*weekly.keys).agg(*scores))
 
-    reports, log = (stream_table(spark, data_dir, name, pace.files_per_batch) for name in ("store_days", "forecast_log"))
+    reports = stream_table(spark, data_dir, "store_days", pace.files_per_batch)
+    log = stream_table(spark, data_dir, "forecast_log", pace.files_per_batch)
     run_stream(reports.unionByName(log, allowMissingColumns=True), apply, folder, pace)
     return weekly.read().where("pair_count > 0")
 
@@ -65,11 +66,14 @@ def stream_schedule_alerts(
 
     def apply(reports: DataFrame, _batch_id: int) -> None:
         plans = read_table(spark, data_dir, "planned_days")
-        openings = reports.select("report_id", *DAY_KEY, "is_open").distinct()
-        checked = materialize(monitoring.against_plan(openings, plans).select(_ALERT_COLUMNS))
+        # A day's reports collapse to one row per status before they meet the plan, however many there are.
+        openings = reports.groupBy(*DAY_KEY, "is_open").agg(F.max("report_id").alias("report_id"))
+        checked = materialize(monitoring.against_plan(openings, plans))
         status.upsert(current_days(checked.selectExpr(*DAY_KEY, "report_id", "actual_open AS latest_open")))
 
-        raised = checked.where("planned_open != actual_open")
+        contradictions = checked.where("planned_open != actual_open").drop("report_id")
+        statuses = reports.selectExpr("report_id", *DAY_KEY, "is_open AS actual_open")
+        raised = statuses.join(contradictions, [*DAY_KEY, "actual_open"]).select(_ALERT_COLUMNS).distinct()
         if alerts.exists():
             earlier = alerts.read_matching(checked, DAY_KEY).select(_ALERT_COLUMNS)
             raised = raised.unionByName(earlier.join(raised, "report_id", "left_anti"))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillcast.sources.workspace import releasing_intermediates
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,8 +24,8 @@ class Pace:
 def run_stream(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
     """Hand every batch that ``<folder>/progress`` does not list as done to the handler, at least once."""
     trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", f"{folder}/progress")
-    query = writer.trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(releasing_intermediates()(handle_batch))
+    query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

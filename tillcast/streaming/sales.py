@@ -24,7 +24,8 @@ def stream_daily_sales(
     daily = KeyedTable(spark, f"{folder}/totals", ["sale_date"], by_year("sale_date"))
 
     def apply(reports: DataFrame, _batch_id: int) -> None:
-        days.upsert(current_days(reports).select(*DAY_KEY, "report_id", "sales_amount", "customers", "is_open", "promo"))
+        counted = reports.select(*DAY_KEY, "report_id", "sales_amount", "customers", "is_open", "promo")
+        days.upsert(current_days(counted))
         daily.upsert(totals.daily_totals(days.read_matching(reports, ["sale_date"])))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
