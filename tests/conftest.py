@@ -1,6 +1,7 @@
 """The Spark session and the input tables that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,6 +32,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def start_cases(request):
+    """Start the slow part of a parametrized test for all its selected cases at once.
+
+    Jobs on a few rows mostly wait for Spark's planner, so running them side by side saves minutes.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, run):
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        running = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        return lambda **case: running[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A small chain with a realistic history."""

@@ -1,11 +1,8 @@
 """Every batch job whose result SQL can state gives exactly that result."""
 
-from functools import partial
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from tillcast.concurrency import run_together
 from tillcast.plans import (
     backtesting,
     backtesting_sql,
@@ -103,9 +100,16 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_agrees_with_its_sql(spark, odd_dir, sample_dir, job):
-    def compare(data_dir):
-        assert_same_rows(job(spark, data_dir), run_sql(data_dir, SQL_OF_JOB[job]))
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, sample_dir, start_cases):
+    def run(job, chain):
+        data_dir = {"odd": odd_dir, "sample": sample_dir}[chain]
+        return job(spark, data_dir).toArrow(), run_sql(data_dir, SQL_OF_JOB[job])
+
+    return start_cases(test_job_agrees_with_its_sql, run)
 
-    run_together(spark, partial(compare, odd_dir), partial(compare, sample_dir))
+
+@pytest.mark.parametrize("chain", ["odd", "sample"])
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
+def test_job_agrees_with_its_sql(results, job, chain):
+    assert_same_rows(*results(job=job, chain=chain))

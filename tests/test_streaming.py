@@ -23,39 +23,58 @@ SQL_OF_JOB = {
 STREAMED = ("store_days", "forecast_log", "sales_files")
 
 
-def run_in_pieces(job, spark, folder, monkeypatch, **options):
-    """Feed a job the odd chain's shuffled rows in two pieces, and stop it once just before a commit."""
-    tables, arguments = odd_chain.tables(), {"output_dir": f"{folder}/out", "pace": Pace(files_per_batch=1), **options}
-    data_dir = write_tables(folder, store_master=tables["store_master"], planned_days=tables["planned_days"])
-    for piece in range(2):
-        write_tables(folder, **{name: tables[name][piece::2] for name in STREAMED})
+class StoppingPace(Pace):
+    """Marks a run that is to stop after handling its second batch, just before Spark commits it."""
+
 
-    def run_and_stop(stream, handle_batch, *rest):
+@pytest.fixture(scope="module", autouse=True)
+def stoppable_streams():
+    def run_stream(stream, handle_batch, folder, pace):
         def handle_and_stop(batch, batch_id):
             handle_batch(batch, batch_id)
-            if batch_id == 1:
+            if batch_id == 1 and isinstance(pace, StoppingPace):
                 raise InterruptedError
 
-        runner.run_stream(stream, handle_and_stop, *rest)
+        runner.run_stream(stream, handle_and_stop, folder, pace)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(f"{job.__module__}.run_stream", run_and_stop)
-        job(spark, data_dir, **arguments)
-    return job(spark, data_dir, **arguments)
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (sales, monitoring, forecasts):
+            patch.setattr(module, "run_stream", run_stream)
+        yield
 
 
-@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_a_single_file_gives_the_batch_result(spark, sample_dir, job):
-    assert_same_rows(job(spark, sample_dir), run_sql(sample_dir, SQL_OF_JOB[job]))
+def run_in_pieces(job, spark, folder, **options):
+    """Feed a job the odd chain's shuffled rows in three pieces, with a stop and a restart halfway."""
+    tables, out = odd_chain.tables(), f"{folder}/out"
+    data_dir = write_tables(folder, store_master=tables["store_master"], planned_days=tables["planned_days"])
+    for piece in range(3):
+        write_tables(folder, **{name: tables[name][piece::3] for name in STREAMED})
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        job(spark, data_dir, output_dir=out, pace=StoppingPace(files_per_batch=1), **options)
+    return job(spark, data_dir, output_dir=out, pace=Pace(files_per_batch=1), **options)
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, tmp_path_factory, start_cases):
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(job, feed):
+        if feed == "one file":
+            return job(spark, sample_dir), sample_dir
+        return run_in_pieces(job, spark, root / job.__name__), f"{root}/{job.__name__}"
+
+    return start_cases(test_the_final_result_is_that_of_a_batch_run, run)
 
 
+@pytest.mark.parametrize("feed", ["one file", "pieces with a replay"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_pieces_and_a_replayed_batch_give_the_batch_result(spark, tmp_path, monkeypatch, job):
-    assert_same_rows(run_in_pieces(job, spark, tmp_path, monkeypatch), run_sql(str(tmp_path), SQL_OF_JOB[job]))
+def test_the_final_result_is_that_of_a_batch_run(results, job, feed):
+    result, data_dir = results(job=job, feed=feed)
+    assert_same_rows(result, run_sql(data_dir, SQL_OF_JOB[job]))
 
 
-def test_a_replayed_file_is_loaded_once(spark, tmp_path, monkeypatch):
-    run_in_pieces(sales.stream_ingest_sales_files, spark, tmp_path, monkeypatch)
+def test_a_replayed_file_is_loaded_once(spark, tmp_path):
+    run_in_pieces(sales.stream_ingest_sales_files, spark, tmp_path)
     expected = {"rows": ingestion_sql.LOADED_SALES_SQL, "quarantine": ingestion_sql.REJECTED_SALES_LINES_SQL}
     for table, sql in expected.items():
         stored = spark.read.parquet(f"{tmp_path}/out/sales_file_stream/{table}").drop("batch")
@@ -73,8 +92,8 @@ def test_a_correction_withdraws_a_weeks_last_pair(spark, tmp_path):
     assert pair_counts_after(report(1, day(2), 0.0, is_open=0)) == []
 
 
-def test_the_refreshed_forecast_is_the_scenarios_first_day(spark, odd_dir, odd_model_dir, tmp_path, monkeypatch):
-    refreshed = run_in_pieces(forecasts.refresh_forecasts, spark, tmp_path, monkeypatch, model_dir=odd_model_dir)
+def test_the_refreshed_forecast_is_the_scenarios_first_day(spark, odd_dir, odd_model_dir, tmp_path):
+    refreshed = run_in_pieces(forecasts.refresh_forecasts, spark, tmp_path, model_dir=odd_model_dir)
     first_day = scenarios.approved_future_calendar(spark, odd_dir, horizon_days=1)
     scenario = scenarios.scenario_forecast(spark, odd_dir, calendar=first_day, model_dir=odd_model_dir)
     assert_same_rows(refreshed, scenario)

@@ -57,7 +57,7 @@ class RandomForest(Learner):
     max_depth: int = 20
     min_leaf_rows: int = 2
     feature_share: float = 0.75
-    max_bins: int = 256
+    max_bins: int = 64
     seed: int = 42
 
     def estimator(self, target: Target) -> Estimator:
@@ -126,7 +126,7 @@ LEARNERS = {kind.name: kind for kind in (Ridge, RandomForest, HistBoosting, Boos
 # thousands of passes. These take a few dozen, and are what the jobs use unless they are given others.
 COMPACT_BOOSTED_TREES = BoostedTrees(trees=8, max_depth=7, learning_rate=0.5, min_leaf_rows=20, max_bins=128)
 COMPACT_HIST_BOOSTING = HistBoosting(trees=10, learning_rate=0.6, max_bins=64)
-COMPACT_RANDOM_FOREST = RandomForest(trees=8, max_depth=9, max_bins=64)
+COMPACT_RANDOM_FOREST = RandomForest(trees=8, max_depth=9)
 
 
 def learner_named(name: str, **settings: Any) -> Learner:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.concurrency import run_together
-from tillcast.errors import InputError
+from tillcast.errors import InputError, MissingDataError
 from tillcast.functions.numeric import non_negative
 from tillcast.operators.features import FEATURES
 from tillcast.operators.learners import Learner, Target
@@ -64,7 +64,7 @@ class SalesModel:
         it last. So the earlier model keeps serving until the new one is complete.
         """
         path = f"{folder}/{MODEL_FILE}"
-        slot_in_use = files.read_json(spark, path)["regressor"] if self.is_saved(spark, folder) else None
+        slot_in_use = files.read_json(spark, path).get("regressor")
         slot = "regressor_b" if slot_in_use == "regressor_a" else "regressor_a"
         PipelineModel([self.regressor]).write().overwrite().save(f"{folder}/{slot}")
         described = {**vars(self), "regressor": slot, "scaling": asdict(self.scaling), "features": FEATURES}
@@ -73,14 +73,14 @@ class SalesModel:
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a model."""
-        return files.exists(spark, f"{folder}/{MODEL_FILE}")
+        return bool(files.read_json(spark, f"{folder}/{MODEL_FILE}"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model saved in a folder. Fails if it was fitted on other features than today's."""
-        path = f"{folder}/{MODEL_FILE}"
-        files.require(spark, {"saved model": path})
-        saved = files.read_json(spark, path)
+        saved = files.read_json(spark, f"{folder}/{MODEL_FILE}")
+        if not saved:
+            raise MissingDataError(f"Not found: saved model ({folder})")
         if tuple(saved.pop("features")) != FEATURES:
             raise InputError(f"The model in {folder} was fitted on other features; train it again")
         restored = {

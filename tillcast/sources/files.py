@@ -35,8 +35,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of one UTF-8 file."""
+    """The content of one UTF-8 file. An absent file is empty, like one whose writer was stopped."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -44,14 +46,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one JSON document, replacing an earlier one. Dates are written as ``yyyy-MM-dd``."""
     write_text(spark, path, json.dumps(document, indent=2, default=str) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of one JSON document."""
-    return json.loads(read_text(spark, path))
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The content of one JSON document; empty if none has been written."""
+    return json.loads(read_text(spark, path) or "{}")
 
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:

@@ -1,6 +1,5 @@
 """CSV reports that read back exactly, alone or as a set that is only served when complete."""
 
-import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -83,7 +82,7 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[Publication]:
 def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every report of the folder's last run, by name and with its schema."""
     files.require(spark, {"published reports": f"{folder}/{MANIFEST}"})
-    manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}") or "{}")
+    manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
     if not manifest.get("complete"):
         raise MissingDataError(f"The last run that wrote to {folder} did not finish; run it again")
     paths = {name: f"{folder}/{name}" for name in manifest["reports"]}
