@@ -120,7 +120,7 @@ def exports(tmp_path, sales, stores=f"{STORE_HEADER}\n1,a,c,NA,9.0,2008,1,x,2010
 
 def test_exports_are_bound_by_header_and_read_day_first(spark, tmp_path):
     header = "Note,Date,Sales,Store,DayOfWeek,Customers,Open,Promo,StateHoliday,SchoolHoliday"
-    sales = f"{header}\nx,03/04/2015,5.5,1,5,2,1,0,,1"
+    sales = f"{header}\nx,03/04/2015,0.55e1,1,5,2,1,0,,1"
     row = data_quality.panel_from_exports(spark, *exports(tmp_path, sales)).first()
     assert row[:9] == (1, 5, date(2015, 4, 3), 5.5, 2, 1, 0, None, 1)
     assert row[9:] == ("a", "c", None, 9, 2008, 1, None, 2010, "Jan,Apr,Jul,Oct", True)

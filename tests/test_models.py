@@ -32,28 +32,36 @@ def closed_form_ridge(train, rows):
     z, target = ((inputs - center) / spread).to_numpy(), np.log1p(train.sales_amount.to_numpy())
     weights = np.linalg.solve(z.T @ z + 10 * np.eye(len(FEATURES)), z.T @ (target - target.mean()))
     scores = ((rows[list(FEATURES)].astype(float).fillna(fill) - center) / spread).to_numpy() @ weights
-    return rows.assign(actual=rows.sales_amount, predicted=np.expm1(scores + target.mean()).clip(0))
+    # One odd store lies so far outside the early folds' training rows that its prediction is infinite.
+    with np.errstate(over="ignore"):
+        return rows.assign(actual=rows.sales_amount, predicted=np.expm1(scores + target.mean()).clip(0))
 
 
 @pytest.fixture(scope="module")
-def baselines(sample_dir):
-    return run_sql(sample_dir, BASELINE_LEADERBOARD_SQL).to_pandas()
+def chains(odd_dir, sample_dir):
+    return {"odd": odd_dir, "sample": sample_dir}
+
+
+def baselines_of(data_dir):
+    return run_sql(data_dir, BASELINE_LEADERBOARD_SQL).to_pandas()
 
 
 @pytest.mark.parametrize("chain", ["odd", "sample"])
-def test_ridge_finds_the_exact_minimum(spark, request, chain):
+def test_ridge_finds_the_exact_minimum(spark, request, chains, chain):
     data = request.getfixturevalue(f"{chain}_data")
     expected = closed_form_ridge(data.train.toPandas(), data.validation.orderBy("store_id", "sale_date").toPandas())
-    found = backtesting.ridge_backtest(spark, request.getfixturevalue(f"{chain}_dir")).orderBy("store_id", "sale_date")
+    found = backtesting.ridge_backtest(spark, chains[chain]).orderBy("store_id", "sale_date")
     np.testing.assert_allclose(found.toPandas().predicted, expected.predicted, rtol=1e-8)
 
 
-def test_walk_forward_refits_on_all_earlier_rows(spark, sample_dir, sample_data):
-    rows = holdout.eligible_rows(sample_data.rows).toPandas()
-    results = records(backtesting.walk_forward_retraining(spark, sample_dir), "fold", "policy")
+@pytest.mark.parametrize("chain", ["odd", "sample"])
+def test_walk_forward_refits_on_all_earlier_rows(spark, request, chains, chain):
+    data = request.getfixturevalue(f"{chain}_data")
+    rows = holdout.eligible_rows(data.rows).toPandas()
+    results = records(backtesting.walk_forward_retraining(spark, chains[chain]), "fold", "policy")
     assert len(results) == 6
     for (fold, policy), result in results.items():
-        start = sample_data.last_day - timedelta(days=42 * (4 - fold) - 1)
+        start = data.last_day - timedelta(days=42 * (4 - fold) - 1)
         train = rows[rows.sale_date < (start if policy == "retrained" else results[1, policy].window_start)]
         scored = closed_form_ridge(train, rows[rows.sale_date.between(start, start + timedelta(days=41))])
         assert (result.window_start, result.training_rows, result.validation_rows) == (start, len(train), len(scored))
@@ -61,24 +69,32 @@ def test_walk_forward_refits_on_all_earlier_rows(spark, sample_dir, sample_data)
         assert result.bias == pytest.approx(scored.predicted.sum() / scored.actual.sum() - 1)
 
 
-@pytest.mark.parametrize("job", [backtesting.random_forest_backtest, backtesting.hist_boosting_backtest])
-def test_the_other_candidates_beat_both_baselines(spark, sample_dir, baselines, job):
-    scored = job(spark, sample_dir).toPandas()
+@pytest.fixture(scope="module")
+def tree_backtests(spark, chains, start_cases):
+    return start_cases(test_trees_beat_both_baselines, lambda job, chain: job(spark, chains[chain]).toPandas())
+
+
+@pytest.mark.parametrize("chain", ["odd", "sample"])
+@pytest.mark.parametrize(
+    "job", [backtesting.backtest_report, backtesting.random_forest_backtest, backtesting.hist_boosting_backtest]
+)
+def test_trees_beat_both_baselines(tree_backtests, chains, job, chain):
+    scored, baselines = tree_backtests(job=job, chain=chain), baselines_of(chains[chain])
     assert len(scored) == baselines.validation_rows[0]
+    assert np.isfinite(scored.predicted).all()
     assert wape(scored) < baselines.wape.min()
 
 
-def test_the_backtest_beats_both_baselines_and_has_its_own_band(spark, sample_dir, baselines):
-    scored = backtesting.backtest_report(spark, sample_dir).toPandas()
+def test_a_backtest_has_the_band_of_its_own_residuals(spark, odd_dir):
+    scored = backtesting.backtest_report(spark, odd_dir, learner=BoostedTrees(trees=1, max_depth=3)).toPandas()
     low, high = np.quantile(scored.actual - scored.predicted, [0.05, 0.95])
-    assert len(scored) == baselines.validation_rows[0]
-    assert wape(scored) < baselines.wape.min()
     np.testing.assert_allclose(scored.prediction_lower, (scored.predicted + low).clip(0))
     np.testing.assert_allclose(scored.prediction_upper, scored.predicted + high)
 
 
-def test_the_leaderboard_ranks_four_models_and_reports_their_seconds(spark, sample_dir, baselines, tmp_path):
-    board = backtesting.model_leaderboard(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
+def test_the_leaderboard_ranks_four_models_and_reports_their_seconds(spark, odd_dir, tmp_path):
+    board = backtesting.model_leaderboard(spark, odd_dir, output_dir=str(tmp_path)).toPandas()
+    baselines = baselines_of(odd_dir)
     assert list(board.wape_rank) == [1, 2, 3, 4] and board.wape.is_monotonic_increasing
     assert set(board.model_name[:2]) == {"ridge", "boosted_trees"}
     assert list(board.wape[2:]) == pytest.approx(sorted(baselines.wape))

@@ -74,7 +74,7 @@ def define(reports: DataFrame, stores: DataFrame, holdout_days: int = HOLDOUT_DA
     """The modelling data as a plan that has not run yet, for work that reads it only once.
 
     The shuffle for the windows fixes the rows' partitions and order by their keys alone. A seeded
-    learner therefore draws the same rows on every run, and also when a lost task is repeated.
+    learner therefore draws the same rows whatever the input order, and when a lost task is repeated.
     """
     weights = store_weights(reports, stores)
     distance_fill, (last_day, day_count) = run_together(

@@ -65,7 +65,7 @@ def table_quantiles(
         for rank in (math.floor(position), math.ceil(position))
     }
     while mixed := {span for span in found.values() if span.low < span.high}:
-        cells = _split_spans(rows, {span: _finer_cell(span, cell_limit) for span in mixed}, weight)
+        cells = _split_spans(rows, {span: _finer_cell(span, cell_limit) for span in sorted(mixed)}, weight)
         for (column, rank), span in found.items():
             if span in mixed:
                 found[column, rank] = _cell_of(rank, cells[span])

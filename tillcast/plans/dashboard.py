@@ -19,6 +19,9 @@ from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_tables
 from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates
 
+# Per page, how each of its tables is built.
+type Pages = dict[str, dict[str, Callable[[], DataFrame]]]
+
 _SUMMARY_DDL = (
     f"commercial STRUCT<{FINDINGS_DDL}>, "
     "model STRUCT<best_model STRING, best_wape DOUBLE>, "
@@ -59,21 +62,17 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, *, output_dir:
     A dashboard loads them with :func:`tillcast.sources.reports.read_published`.
     """
     pages = _pages(*read_tables(spark, data_dir, "store_days", "store_master", "forecast_log"))
-    folder = output_folder(spark, output_dir)
-    with publishing(spark, folder) as publication:
-        publication.add({name: build for tables in pages.values() for name, build in tables.items()})
+    return _publish(spark, pages, output_folder(spark, output_dir))
 
-    published = read_published(spark, folder)
-    counts = [
-        published[name].agg(F.lit(name).alias("table_name"), F.lit(page).alias("page"), F.count("*").alias("row_count"))
-        for page, tables in pages.items()
-        for name in tables
-    ]
-    return reduce(DataFrame.unionByName, counts)
 
+@releasing_intermediates()
+def review_training_run(
+    spark: SparkSession, run_dir: str, *, store_id: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the diagnostics of a finished training run's own model, for one store or all.
 
-def training_run_views(spark: SparkSession, run_dir: str, *, store_id: int | None = None) -> dict[str, DataFrame]:
-    """The diagnostics of a finished training run's own model, from its reports, for one store or all."""
+    They are made from the run's reports alone, and go to ``<output_dir>/review``. Returns their row counts.
+    """
     reports = read_published(spark, run_dir)
     model_name = F.lit(files.read_json(spark, f"{run_dir}/{METADATA_FILE}")["model_name"]).alias("model_name")
 
@@ -82,17 +81,30 @@ def training_run_views(spark: SparkSession, run_dir: str, *, store_id: int | Non
         return rows.withColumnRenamed(date_column, "target_date").select(model_name, "*")
 
     pairs, scenario = as_issued("backtest", "sale_date"), as_issued("future_forecast", "forecast_date")
-    return {
-        "best_model": reports["model_metrics"].where("wape_rank = 1"),
-        "top_features": reports["feature_importance"].where("is_top"),
-        "backtest": pairs,
-        "backtest_daily": accuracy.daily_band_totals(pairs),
-        "residual_histogram": accuracy.residual_histogram(pairs),
-        "store_accuracy": accuracy.accuracy_by(pairs, ["model_name", "store_id"]),
-        "store_wape_deciles": accuracy.store_wape_deciles(pairs),
-        "scenario": scenario,
-        "scenario_daily_totals": issued.scenario_totals(scenario),
+    tables = {
+        "best_model": lambda: reports["model_metrics"].where("wape_rank = 1"),
+        "top_features": lambda: reports["feature_importance"].where("is_top"),
+        "backtest_daily": lambda: accuracy.daily_band_totals(pairs),
+        "residual_histogram": lambda: accuracy.residual_histogram(pairs),
+        "store_accuracy": lambda: accuracy.accuracy_by(pairs, ["model_name", "store_id"]),
+        "store_wape_deciles": lambda: accuracy.store_wape_deciles(pairs),
+        "scenario": lambda: scenario,
+        "scenario_daily_totals": lambda: issued.scenario_totals(scenario),
     }
+    return _publish(spark, {"forecast": tables}, f"{output_folder(spark, output_dir)}/review")
+
+
+def _publish(spark: SparkSession, pages: Pages, folder: str) -> DataFrame:
+    """Write all tables as one set, and count the rows that each of them reads back."""
+    with publishing(spark, folder) as publication:
+        publication.add({name: build for tables in pages.values() for name, build in tables.items()})
+    published = read_published(spark, folder)
+    counts = [
+        published[name].selectExpr(f"'{name}' AS table_name", f"'{page}' AS page", "count(*) AS row_count")
+        for page, tables in pages.items()
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _stored_days(reports: DataFrame) -> DataFrame:
@@ -101,10 +113,8 @@ def _stored_days(reports: DataFrame) -> DataFrame:
     return materialize(current_days(reports).select(columns))
 
 
-def _pages(
-    reports: DataFrame, stores: DataFrame, forecasts: DataFrame
-) -> dict[str, dict[str, Callable[[], DataFrame]]]:
-    """How each table of each page is built."""
+def _pages(reports: DataFrame, stores: DataFrame, forecasts: DataFrame) -> Pages:
+    """The five pages. Those with the slowest tables come first, so that they start first."""
     days = _stored_days(reports)
     pairs = materialize(issued.match_actuals(forecasts, days))
     scenario = issued.future_forecasts(forecasts, latest_date(days))

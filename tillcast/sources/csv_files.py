@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillcast.errors import InputError
 from tillcast.functions import cells
+from tillcast.functions.numeric import finite
 from tillcast.sources import files
 from tillcast.sources.schemas import SALES_FIELDS, STORE_FIELDS, Field
 from tillcast.sources.tables import refuse_missing_columns
@@ -19,7 +21,7 @@ def read_exports(spark: SparkSession, sales_path: str, stores_path: str) -> tupl
 
     Each path is a file of any size, or a folder of files with the same header. Columns are bound by
     name, and extra ones pass through as text. One error names the missing columns of both exports.
-    A malformed date or number fails the job that reads it.
+    Amounts may have an exponent, as programs write them. A malformed value fails the job that reads it.
     """
     paths = {"sales": sales_path, "stores": stores_path}
     layouts = {"sales": SALES_FIELDS, "stores": STORE_FIELDS}
@@ -61,7 +63,8 @@ def _typed(text: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def _strict_value(field: Field) -> Column:
     text = cells.clean(F.col(field.header))
-    value = cells.parse(text, field.data_type)
+    is_amount = field.data_type == DoubleType()
+    value = finite(text.try_cast("double")) if is_amount else cells.parse(text, field.data_type)
     if field.fault is None:
         return value
     complaint = F.raise_error(F.format_string(f"Cannot read {field.header} from '%s'", text))

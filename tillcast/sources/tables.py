@@ -32,7 +32,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of its Parquet files, each of which is read once."""
+    """An input table as a stream of its Parquet files. It is first checked like any other table."""
     read_table(spark, data_dir, name)
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:

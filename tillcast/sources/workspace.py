@@ -66,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint, which is cheaper than Parquet for nested rows."""
+    """Cut the lineage with a checkpoint in the shared folder, which is cheaper than Parquet for nested rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
