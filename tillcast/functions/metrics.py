@@ -6,34 +6,34 @@ Negative predictions count as zero. Ratios are fractions, and null where they ar
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import non_negative, varies
+from tillcast.functions.numeric import non_negative
 
-MEASURES = ("mae", "rmse", "wape", "rmspe", "bias", "r2")
+_ERROR = "(actual - if(predicted < 0, 0D, predicted))"
+_MEAN_SQUARE = f"avg({_ERROR} * {_ERROR})"
+
+_FORMULAS = {
+    "mae": f"avg(abs({_ERROR}))",
+    "rmse": f"sqrt({_MEAN_SQUARE})",
+    "wape": f"try_divide(sum(abs({_ERROR})), sum(abs(actual)))",
+    "rmspe": f"sqrt(avg(pow(try_divide({_ERROR}, actual), 2)))",
+    "bias": f"try_divide(sum(-{_ERROR}), sum(actual))",
+    # A constant target has no variance to explain: only a perfect forecast gets credit for it.
+    "r2": f"""CASE WHEN count(actual) < 2 THEN NULL
+                   WHEN min(actual) = max(actual) THEN double(every({_ERROR} = 0))
+                   ELSE 1 - try_divide({_MEAN_SQUARE}, var_pop(actual)) END""",
+}
+
+MEASURES = tuple(_FORMULAS)
 
 
 def residual() -> Column:
     """Actual less predicted sales: positive for an under-forecast."""
-    return F.col("actual") - non_negative(F.col("predicted"))
+    return F.expr(_ERROR)
 
 
 def measures(*names: str) -> list[Column]:
     """Aggregates of the named accuracy measures, or of all six, each under its name."""
-    actual, error = F.col("actual"), residual()
-    mean_square = F.avg(error * error)
-    relative_error = F.try_divide(error, actual)
-    # A constant target has no variance to explain: only a perfect forecast gets credit for it.
-    r2 = F.when(varies(actual), 1 - F.try_divide(mean_square, F.var_pop(actual))).otherwise(
-        (F.max(F.abs(error)) == 0).cast("double")
-    )
-    by_name = {
-        "mae": F.avg(F.abs(error)),
-        "rmse": F.sqrt(mean_square),
-        "wape": F.try_divide(F.sum(F.abs(error)), F.sum(F.abs(actual))),
-        "rmspe": F.sqrt(F.avg(relative_error * relative_error)),
-        "bias": F.try_divide(F.sum(-error), F.sum(actual)),
-        "r2": F.when(F.count(actual) > 1, r2),
-    }
-    return [by_name[name].alias(name) for name in names or MEASURES]
+    return [F.expr(_FORMULAS[name]).alias(name) for name in names or MEASURES]
 
 
 def band_limits(low_offset: Column, high_offset: Column) -> dict[str, Column]:

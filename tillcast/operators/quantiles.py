@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillcast.sources.workspace import materialize
 
 # The most values of one group that a task sorts, and the most cells into which a span is split.
-SORT_LIMIT = 200_000
+SORT_LIMIT = 100_000
 CELL_LIMIT = 8_192
 
 # Where an estimate will do, ``percentile_approx`` at this accuracy is off by at most 0.025% of the ranks.

@@ -27,10 +27,10 @@ def sample_trading_days(reports: DataFrame, size: int = SAMPLE_SIZE, seed: int =
     ticket = F.md5(F.concat_ws("|", F.lit(seed), "store_id", F.date_format("sale_date", "yyyy-MM-dd")))
 
     def lowest_tickets(share: float) -> Column:
-        return ticket < f"{int(share * 2**128):032x}"
+        return F.col("ticket") < f"{int(share * 2**128):032x}"
 
-    trading = current_days(reports).where(is_trading()).select(*DAY_KEY, "sales_amount")
-    return first_rows(trading, [ticket, *DAY_KEY], size, lowest_tickets, reports.count())
+    trading = current_days(reports).where(is_trading()).select(*DAY_KEY, "sales_amount", ticket.alias("ticket"))
+    return first_rows(trading, ["ticket", *DAY_KEY], size, lowest_tickets, reports.count()).drop("ticket")
 
 
 def last_rows(rows: DataFrame, source: DataFrame, count: int = TAIL_ROWS) -> DataFrame:
