@@ -7,6 +7,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from typing import Any, get_args
@@ -66,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Run one job.", fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
+        about = re.sub(r"; see :func:`\w+`|:func:|`", "", inspect.getdoc(job))
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about, argument_default=argparse.SUPPRESS)
         for parameter in _parameters(job):
