@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,12 @@ from tests.support import arrow_table, assert_same_rows, day, frame, report, run
 from tillcast.concurrency import run_together
 from tillcast.errors import InputError, MissingDataError
 from tillcast.plans import data_quality, data_quality_sql
-from tillcast.sources.keyed_table import KeyedTable, by_month
+from tillcast.sources import files
 from tillcast.sources.reports import publishing, read_published, write_report
 from tillcast.sources.schemas import DAY_KEY
+from tillcast.sources.stored_tables import BatchLog, KeyedTable, by_month
 from tillcast.sources.tables import read_tables
-from tillcast.sources.workspace import materialize, releasing_intermediates, small_table
+from tillcast.sources.workspace import materialize, releasing_intermediates, shared_folder, small_table
 
 
 def test_one_error_names_all_absent_tables(spark, tmp_path):
@@ -47,16 +49,22 @@ def test_the_panel_is_written_in_order_with_its_quarantine(spark, odd_dir, tmp_p
 
 
 def test_intermediates_go_to_the_shared_folder_and_leave_with_their_block(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    kept = materialize(spark.range(2))
-    before = set(shared.iterdir())
+    kept = materialize(spark.range(2, numPartitions=1))
     with releasing_intermediates():
-        run_together(spark, partial(materialize, kept), partial(materialize, kept))
-        assert len(set(shared.iterdir()) - before) == 2
-    assert set(shared.iterdir()) == before
+        (copy,) = run_together(spark, partial(materialize, kept))
+        (stored,) = copy.inputFiles()
+        assert shared_folder(spark).removeprefix("file:") in stored
+        assert files.exists(spark, stored)
+    assert not files.exists(spark, stored)
     assert kept.count() == 2
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_report_reads_back_exactly(spark, tmp_path):
     texts = [None, "", " ", " a ", 'a,"b"', '""', "x\ny", "x\r\ny", "x\r", "\\N", "a\\", "#c", "null", "é"]
     amounts = [None, 0.1 + 0.2, 1e-300, 1.2345678901234567e22]
@@ -87,9 +95,16 @@ def test_a_set_of_reports_is_served_only_when_complete(spark, tmp_path):
     assert {name: rows.count() for name, rows in published.items()} == {"first": 3, "second": 0}
 
 
+def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), by_month("sale_date"))
+    for batch_id, days in ((0, []), (1, [0, 40]), (2, [1, 70]), (2, [2])):
+        log.append(frame(spark, "store_days", [report(1, day(n), float(n)) for n in days]), batch_id)
+    assert amounts(log) == [0, 2, 40]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    history = KeyedTable(spark, f"{tmp_path}/history", DAY_KEY, by_month("sale_date"), version=["report_id"])
+    history = KeyedTable(spark, f"{tmp_path}/history", by_month("sale_date"), DAY_KEY, version=["report_id"])
     upsert(history, (0, 1.0, 10), (1, 2.0, 10), (40, 3.0, 10))
     return history
 

@@ -94,20 +94,20 @@ class SalesModel:
 def fit_model(learner: Learner, train: DataFrame, distance_fill: float | None) -> SalesModel:
     """Fit ``ln(1 + sales_amount)`` on all the given rows of a stored feature table. Nulls take the median."""
     label = F.log1p("sales_amount").alias("label")
-    summary, fill = run_together(
+    summary, fill, any_row = run_together(
         train.sparkSession,
         train.agg(F.count("*"), F.stddev_pop(label), F.max("sales_amount"), F.max("sale_date")).first,
         partial(median_fill, train),
+        train.first,
     )
     rows, deviation, highest_sales, train_end = summary
     if rows == 0:
         raise InputError("There are no rows to train on: no store has enough history before the cutoff")
 
-    scaling = Scaling(fill)
-    if learner.standardizes:
-        # Spark derives variances from raw moments. Moving the origin to one of the rows changes no
-        # z-score, but it keeps them accurate and makes a constant feature exactly zero.
-        scaling = Scaling(fill, center=train.select(*map(scaling.apply, FEATURES)).first().asDict())
+    # Spark standardizes with variances from raw moments. Moving the origin to one of the rows changes no
+    # z-score, but it keeps them accurate and makes a constant feature exactly zero.
+    origin = {name: float(fill[name] if any_row[name] is None else any_row[name]) for name in FEATURES}
+    scaling = Scaling(fill, center=origin if learner.standardizes else {})
     examples = train.select(array_to_vector(_inputs(scaling, FEATURES)).alias("features"), label)
     return SalesModel(
         name=learner.name,

@@ -12,8 +12,8 @@ from tillcast.operators.deliveries import LINE_KEY
 from tillcast.operators.features import HISTORY_FEATURES, with_history_features
 from tillcast.operators.panel import current_days, refuse_rows, whole_current_days
 from tillcast.sources.csv_files import read_delivery_folder
-from tillcast.sources.keyed_table import KeyedTable, by_hash, by_month
 from tillcast.sources.schemas import DAY_KEY, SALES_COLUMNS, SALES_FIELDS, STORE_COLUMNS, STORE_FIELDS, Field
+from tillcast.sources.stored_tables import KeyedTable, by_hash, by_month
 from tillcast.sources.tables import read_table, read_tables, refuse_missing_columns
 from tillcast.sources.workspace import cached, materialize, output_folder, write_table
 
@@ -113,7 +113,7 @@ def upsert_store_master(spark: SparkSession, data_dir: str, *, output_dir: str |
     stores, store_files = read_tables(spark, data_dir, "store_master", "store_files")
     delivered = ingest(store_files, STORE_FIELDS, "store", folder)
 
-    master = KeyedTable(spark, f"{folder}/store_master", ["store_id"], by_hash("store_id"), version=LINE_KEY)
+    master = KeyedTable(spark, f"{folder}/store_master", by_hash("store_id"), ["store_id"], version=LINE_KEY)
     master.upsert(changes.label_changes(delivered, stores, ["store_id"]), initial_rows=changes.as_unchanged(stores))
     return master.read().select(*STORE_COLUMNS, "outcome", "changed_columns")
 
@@ -129,7 +129,7 @@ def incremental_feature_update(spark: SparkSession, data_dir: str, *, output_dir
     reached = materialize(changes.reached_features(merged_days).select(*columns, "is_affected"))
 
     reported = with_history_features(current_days(read_table(spark, data_dir, "store_days")))
-    table = KeyedTable(spark, f"{folder}/history_features", DAY_KEY, by_month("sale_date"))
+    table = KeyedTable(spark, f"{folder}/history_features", by_month("sale_date"), DAY_KEY)
     table.upsert(reached.select(columns), initial_rows=reported.select(columns))
     return reached.where("is_affected").select(columns)
 
@@ -139,7 +139,7 @@ def _merge_sales(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     delivered = ingest(sales_files, SALES_FIELDS, "sales", folder)
     contested = whole_current_days(reports.join(delivered, DAY_KEY, "left_semi")).select(SALES_COLUMNS)
 
-    history = KeyedTable(spark, f"{folder}/sales_history", DAY_KEY, by_month("sale_date"), version=LINE_KEY)
+    history = KeyedTable(spark, f"{folder}/sales_history", by_month("sale_date"), DAY_KEY, version=LINE_KEY)
     history.upsert(
         changes.label_changes(delivered, contested, DAY_KEY),
         initial_rows=changes.as_unchanged(whole_current_days(reports).select(SALES_COLUMNS)),

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as reports, forecasts and files arrive.
 
 Corrections come months late and none may be dropped, so no watermark could ever release state. The
-jobs therefore keep their state in partitioned tables, and a batch reads and rewrites only the
-partitions that it touches. Totals are recomputed from the stored rows rather than adjusted, so every
-batch can be applied twice: a job that stopped at any point resumes from its ``output_dir``.
+jobs therefore keep their state in partitioned tables. A batch adds its own rows there, recomputes just
+the dates or stores that it touches, and upserts those results. Since results are recomputed rather
+than adjusted, a batch can be applied twice: a job that stopped anywhere resumes from its ``output_dir``.
 """

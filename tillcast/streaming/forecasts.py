@@ -15,8 +15,8 @@ from tillcast.operators.learners import COMPACT_BOOSTED_TREES, Learner
 from tillcast.operators.models import SalesModel
 from tillcast.operators.panel import current_days, whole_current_days
 from tillcast.operators.recursion import recursive_forecast
-from tillcast.sources.keyed_table import KeyedTable, by_hash, by_month, by_year
 from tillcast.sources.schemas import DAY_KEY
+from tillcast.sources.stored_tables import KeyedTable, by_hash, by_month, by_year
 from tillcast.sources.tables import read_table, read_tables, stream_table
 from tillcast.sources.workspace import output_folder, releasing_intermediates
 from tillcast.streaming.runner import Pace, run_stream
@@ -27,8 +27,8 @@ def stream_next_day_baselines(
 ) -> DataFrame:
     """Keep both baselines current for the day after each store's own latest date."""
     folder = f"{output_folder(spark, output_dir)}/baseline_stream"
-    recent = KeyedTable(spark, f"{folder}/recent_days", ["store_id"], by_hash("store_id"))
-    forecasts = KeyedTable(spark, f"{folder}/forecasts", ["store_id"], by_hash("store_id"))
+    recent = KeyedTable(spark, f"{folder}/recent_days", by_hash("store_id"), ["store_id"])
+    forecasts = KeyedTable(spark, f"{folder}/forecasts", by_hash("store_id"), ["store_id"])
 
     def apply(reports: DataFrame, _batch_id: int) -> None:
         _remember_recent_days(recent, reports)
@@ -70,10 +70,10 @@ def refresh_forecasts(
     """
     model = SalesModel.load(spark, model_dir)
     folder = f"{output_folder(spark, output_dir)}/daily_refresh"
-    history = KeyedTable(spark, f"{folder}/history", DAY_KEY, by_month("sale_date"), version=["report_id"])
-    votes = KeyedTable(spark, f"{folder}/opening_votes", ["store_id", "sale_month"], by_year("sale_month"))
-    recent = KeyedTable(spark, f"{folder}/recent_days", ["store_id"], by_hash("store_id"))
-    forecasts = KeyedTable(spark, f"{folder}/forecasts", ["store_id"], by_hash("store_id"))
+    history = KeyedTable(spark, f"{folder}/history", by_month("sale_date"), DAY_KEY, version=["report_id"])
+    votes = KeyedTable(spark, f"{folder}/opening_votes", by_year("sale_month"), ["store_id", "sale_month"])
+    recent = KeyedTable(spark, f"{folder}/recent_days", by_hash("store_id"), ["store_id"])
+    forecasts = KeyedTable(spark, f"{folder}/forecasts", by_hash("store_id"), ["store_id"])
 
     def record(reports: DataFrame) -> None:
         history.upsert(whole_current_days(reports))

@@ -11,12 +11,13 @@ from tillcast.functions.metrics import measures
 from tillcast.operators import issued, monitoring
 from tillcast.operators.issued import FORECAST_KEY
 from tillcast.operators.panel import current_days
-from tillcast.sources.keyed_table import KeyedTable, by_month, by_year
 from tillcast.sources.schemas import DAY_KEY
+from tillcast.sources.stored_tables import BatchLog, KeyedTable, by_month, by_year
 from tillcast.sources.tables import read_table, stream_table
 from tillcast.sources.workspace import materialize, output_folder
 from tillcast.streaming.runner import Pace, run_stream
 
+_REPORT_COLUMNS = ["report_id", *DAY_KEY, "sales_amount", "is_open"]
 _ALERT_COLUMNS = ["report_id", *DAY_KEY, "planned_open", "actual_open"]
 
 
@@ -29,23 +30,24 @@ def stream_forecast_accuracy(
     come yet or were all withdrawn. Such rows are not returned.
     """
     folder = f"{output_folder(spark, output_dir)}/accuracy_stream"
-    days = KeyedTable(spark, f"{folder}/days", DAY_KEY, by_month("week_start"), version=["report_id"])
-    forecasts = KeyedTable(spark, f"{folder}/forecasts", FORECAST_KEY, by_month("week_start"))
-    weekly = KeyedTable(spark, f"{folder}/weekly", ["model_name", "week_start"], by_year("week_start"))
+    days = BatchLog(spark, f"{folder}/days", by_month("week_start"))
+    forecasts = BatchLog(spark, f"{folder}/forecasts", by_month("week_start"))
+    weekly = KeyedTable(spark, f"{folder}/weekly", by_year("week_start"), ["model_name", "week_start"])
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("week_start", week_start(F.coalesce("sale_date", "target_date")))
-        reported = current_days(batch.where("report_id IS NOT NULL"))
-        usable = issued.distinct_forecasts(batch.where("predicted IS NOT NULL"))
+        reported = batch.where("report_id IS NOT NULL").select(*_REPORT_COLUMNS, "week_start")
+        predicted = batch.where("predicted IS NOT NULL").select(*FORECAST_KEY, "predicted", "week_start")
         run_together(
             spark,
-            partial(days.upsert, reported.select(*DAY_KEY, "report_id", "sales_amount", "is_open", "week_start")),
-            partial(forecasts.upsert, usable.withColumn("week_start", week_start("target_date"))),
+            partial(days.append, current_days(reported), batch_id),
+            partial(forecasts.append, predicted, batch_id),
         )
         affected = forecasts.read_matching(batch, ["week_start"])
-        pairs = affected.join(issued.actuals(days.read_partitions_of(affected)), ["store_id", "target_date"], "left")
-        scores = [F.count("actual").alias("pair_count"), *measures("wape", "bias")]
-        weekly.upsert(pairs.groupBy(*weekly.keys).agg(*scores))
+        actuals = issued.actuals(current_days(days.read_matching(affected, ["week_start"])))
+        pairs = issued.distinct_forecasts(affected).join(actuals, ["store_id", "target_date"], "left")
+        by_week = pairs.groupBy("model_name", week_start("target_date").alias("week_start"))
+        weekly.upsert(by_week.agg(F.count("actual").alias("pair_count"), *measures("wape", "bias")))
 
     reports = stream_table(spark, data_dir, "store_days", pace.files_per_batch)
     log = stream_table(spark, data_dir, "forecast_log", pace.files_per_batch)
@@ -61,15 +63,15 @@ def stream_schedule_alerts(
     An alert is ``resolved`` for as long as the valid report of its day agrees with the plan.
     """
     folder = f"{output_folder(spark, output_dir)}/schedule_stream"
-    status = KeyedTable(spark, f"{folder}/status", DAY_KEY, by_month("sale_date"), version=["report_id"])
-    alerts = KeyedTable(spark, f"{folder}/alerts", ["report_id"], by_month("sale_date"))
+    status = BatchLog(spark, f"{folder}/status", by_month("sale_date"))
+    alerts = KeyedTable(spark, f"{folder}/alerts", by_month("sale_date"), ["report_id"])
 
-    def apply(reports: DataFrame, _batch_id: int) -> None:
+    def apply(reports: DataFrame, batch_id: int) -> None:
         plans = read_table(spark, data_dir, "planned_days")
         # A day's reports collapse to one row per status before they meet the plan, however many there are.
         openings = reports.groupBy(*DAY_KEY, "is_open").agg(F.max("report_id").alias("report_id"))
         checked = materialize(monitoring.against_plan(openings, plans))
-        status.upsert(current_days(checked.selectExpr(*DAY_KEY, "report_id", "actual_open AS latest_open")))
+        status.append(checked.selectExpr(*DAY_KEY, "report_id", "actual_open AS latest_open"), batch_id)
 
         contradictions = checked.where("planned_open != actual_open").drop("report_id")
         statuses = reports.selectExpr("report_id", *DAY_KEY, "is_open AS actual_open")
@@ -77,7 +79,7 @@ def stream_schedule_alerts(
         if alerts.exists():
             earlier = alerts.read_matching(checked, DAY_KEY).select(_ALERT_COLUMNS)
             raised = raised.unionByName(earlier.join(raised, "report_id", "left_anti"))
-        judged = raised.join(status.read_partitions_of(checked).drop("report_id"), DAY_KEY)
+        judged = raised.join(current_days(status.read_matching(checked, DAY_KEY)).drop("report_id"), DAY_KEY)
         alerts.upsert(judged.selectExpr(*_ALERT_COLUMNS, "latest_open <=> planned_open AS resolved"))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)

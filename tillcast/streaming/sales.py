@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillcast.concurrency import run_together
 from tillcast.operators import deliveries, quality, totals
 from tillcast.operators.panel import current_days
-from tillcast.sources.keyed_table import KeyedTable, by_month, by_year
 from tillcast.sources.schemas import DAY_KEY, SALES_FIELDS
+from tillcast.sources.stored_tables import BatchLog, KeyedTable, by_month, by_year
 from tillcast.sources.tables import stream_table
 from tillcast.sources.workspace import cached, output_folder, write_table
 from tillcast.streaming.runner import Pace, run_stream
@@ -20,13 +20,13 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep the chain's daily totals current while running totals, repeats and corrections arrive."""
     folder = f"{output_folder(spark, output_dir)}/daily_sales_stream"
-    days = KeyedTable(spark, f"{folder}/days", DAY_KEY, by_month("sale_date"), version=["report_id"])
-    daily = KeyedTable(spark, f"{folder}/totals", ["sale_date"], by_year("sale_date"))
+    days = BatchLog(spark, f"{folder}/days", by_month("sale_date"))
+    daily = KeyedTable(spark, f"{folder}/totals", by_year("sale_date"), ["sale_date"])
 
-    def apply(reports: DataFrame, _batch_id: int) -> None:
+    def apply(reports: DataFrame, batch_id: int) -> None:
         counted = reports.select(*DAY_KEY, "report_id", "sales_amount", "customers", "is_open", "promo")
-        days.upsert(current_days(counted))
-        daily.upsert(totals.daily_totals(days.read_matching(reports, ["sale_date"])))
+        days.append(current_days(counted), batch_id)
+        daily.upsert(totals.daily_totals(current_days(days.read_matching(reports, ["sale_date"]))))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
     return daily.read()
@@ -37,17 +37,17 @@ def stream_quality_counts(
 ) -> DataFrame:
     """Keep the quality checks of incoming reports current, per day of arrival.
 
-    Copies of a report share its arrival time, so they are only looked for among that month's reports.
+    Copies of a report share its arrival time, so they are only looked for among that day's reports.
     """
     folder = f"{output_folder(spark, output_dir)}/quality_stream"
-    seen = KeyedTable(spark, f"{folder}/reports", ["report_id"], by_month("arrival_date"))
-    counts = KeyedTable(spark, f"{folder}/counts", ["arrival_date"], by_year("arrival_date"))
+    seen = BatchLog(spark, f"{folder}/reports", by_month("arrival_date"))
+    counts = KeyedTable(spark, f"{folder}/counts", by_year("arrival_date"), ["arrival_date"])
 
-    def apply(reports: DataFrame, _batch_id: int) -> None:
+    def apply(reports: DataFrame, batch_id: int) -> None:
         arrival_date = F.col("received_at").cast("date").alias("arrival_date")
         arrived = reports.select("report_id", arrival_date, "sale_date", "sales_amount", "is_open")
-        seen.upsert(arrived.distinct())
-        counts.upsert(quality.arrival_counts(seen.read_matching(arrived, ["arrival_date"])))
+        seen.append(arrived, batch_id)
+        counts.upsert(quality.arrival_counts(seen.read_matching(arrived, ["arrival_date"]).distinct()))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
     return counts.read()
