@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.support import day, frame, report
 from tillcast.operators import features, issued
 from tillcast.operators.panel import current_days, whole_current_days
-from tillcast.plans import commercial
+from tillcast.plans import commercial, forecast_review
+from tillcast.sources.stored_tables import BatchLog, by_month
 from tillcast.sources.tables import read_tables
+from tillcast.sources.workspace import BROADCAST_ROW_LIMIT, lookup_table
 
 
 @pytest.fixture
@@ -50,3 +53,27 @@ def test_matching_forecasts_reads_only_their_dates(spark, sample_dir, plan_of):
     reports, forecasts = read_tables(spark, sample_dir, "store_days", "forecast_log")
     plan = plan_of(issued.match_actuals(forecasts, current_days(reports)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sale_date", plan)
+
+
+@pytest.mark.parametrize("job", [forecast_review.backtest_daily, forecast_review.residual_histogram])
+def test_pairs_are_never_shuffled_by_their_source_alone(spark, sample_dir, plan_of, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert not re.search(r"hashpartitioning\(model_name#\d+, \d+\)", plan_of(job(session, sample_dir)))
+
+
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for rows, broadcast in ((BROADCAST_ROW_LIMIT, True), (BROADCAST_ROW_LIMIT + 1, False)):
+        plan = plan_of(session.range(5).join(lookup_table(session.range(rows)), "id"))
+        assert ("BroadcastHashJoin" in plan) == broadcast
+
+
+def test_a_batch_reads_its_dates_from_the_log_without_a_shuffle(spark, tmp_path, plan_of):
+    log = BatchLog(spark, str(tmp_path), by_month("sale_date"))
+    reports = frame(spark, "store_days", [report(1, day(n), 1.0) for n in (0, 1, 40)])
+    log.append(reports, 0)
+    plan = plan_of(log.read_dates_of(reports.where(f"sale_date = '{day(1)}'"), "sale_date"))
+    assert "Exchange" not in plan
+    assert re.search(r"PartitionFilters: .*202401.*\nPushedFilters: .*sale_date,2024-01-02", plan)

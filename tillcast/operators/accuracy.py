@@ -15,7 +15,7 @@ from tillcast.functions.metrics import MEASURES, band_limits, measures, residual
 from tillcast.functions.numeric import finite
 from tillcast.operators.quantiles import SKETCH_ACCURACY, group_quantiles, table_quantiles
 from tillcast.operators.totals import scope
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import lookup_table, materialize
 
 # The residual quantiles that bound the empirical 90% band.
 BAND = {"q05": 0.05, "q95": 0.95}
@@ -71,7 +71,7 @@ def high_volume_error_stores(pairs: DataFrame, quantile: float = 0.75) -> DataFr
         group_quantiles(stores, ["model_name"], column, {threshold: quantile}).drop("value_count")
         for column, threshold in (("actual_sales", "sales_threshold"), ("wape", "wape_threshold"))
     )
-    compared = stores.join(materialize(sales.join(error, "model_name")), "model_name")
+    compared = stores.join(lookup_table(sales.join(error, "model_name")), "model_name")
     return compared.where("actual_sales >= sales_threshold AND wape >= wape_threshold")
 
 
@@ -96,7 +96,7 @@ def residual_histogram(pairs: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     )
     bin_no = f"int(least({bins - 1}, coalesce(floor(try_divide({bins} * (residual - low), width)), 0)))"
     return (
-        residuals.join(materialize(ranges), "model_name")
+        residuals.join(lookup_table(ranges), "model_name")
         .groupBy("model_name", F.expr(bin_no).alias("bin_no"), "low", "width")
         .agg(F.count("*").alias("pair_count"))
         .selectExpr(
@@ -112,7 +112,7 @@ def residual_histogram(pairs: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
 def band_offsets(pairs: DataFrame) -> DataFrame:
     """Per source: ``calibration_pairs`` and the exact offsets ``q05`` and ``q95`` of its band."""
     offsets = group_quantiles(_residuals(pairs), ["model_name"], "residual", BAND)
-    return materialize(offsets.withColumnRenamed("value_count", "calibration_pairs"))
+    return offsets.withColumnRenamed("value_count", "calibration_pairs")
 
 
 def approximate_band_offsets(pairs: DataFrame) -> DataFrame:
@@ -125,11 +125,9 @@ def approximate_band_offsets(pairs: DataFrame) -> DataFrame:
 
 
 def with_band(forecasts: DataFrame, calibration: DataFrame) -> DataFrame:
-    """Add each source's band, from its stored ``calibration`` pairs. Sources without any are left out.
-
-    Spark sees the true size of the offsets, one row per source, and broadcasts them while it allows.
-    """
-    return forecasts.join(band_offsets(calibration), "model_name").withColumns(band_limits(F.col("q05"), F.col("q95")))
+    """Add each source's band, from its stored ``calibration`` pairs. Sources without any are left out."""
+    offsets = lookup_table(band_offsets(calibration))
+    return forecasts.join(offsets, "model_name").withColumns(band_limits(F.col("q05"), F.col("q95")))
 
 
 def with_own_band(pairs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import date_literal, period_start
@@ -15,7 +15,7 @@ from tillcast.operators.panel import current_plans, within_dates_of
 from tillcast.operators.quality import conflict_counts
 from tillcast.operators.quantiles import table_medians
 from tillcast.sources.schemas import DAY_KEY
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import lookup_table, materialize
 
 REVIEW_DAYS = 42
 LEVEL_SHIFT_LIMIT = 0.15
@@ -34,6 +34,23 @@ def schedule_mismatches(days: DataFrame, plans: DataFrame) -> DataFrame:
     return mismatches.select(*DAY_KEY, "plan_id", "planned_open", "actual_open", "sales_amount")
 
 
+def schedule_alerts(reports: DataFrame, statuses: DataFrame) -> DataFrame:
+    """One alert per report that contradicts the plan, ``resolved`` if its day's valid report agrees with it.
+
+    ``statuses`` stands for all reports of the days in question: per day and ``actual_open``, the
+    highest ``report_id``, as :func:`against_plan` returns it.
+    """
+    valid_status = F.max_by("actual_open", "report_id").over(Window.partitionBy(DAY_KEY))
+    verdicts = (
+        statuses.withColumn("resolved", valid_status.eqNullSafe(F.col("planned_open")))
+        .where("planned_open != actual_open")
+        .select(*DAY_KEY, "planned_open", "actual_open", "resolved")
+        .distinct()
+    )
+    alerts = reports.join(lookup_table(verdicts), [*DAY_KEY, "actual_open"])
+    return alerts.select("report_id", *verdicts.columns).dropDuplicates(["report_id"])
+
+
 def level_shifts(
     days: DataFrame, last_day: date | None, review_days: int = REVIEW_DAYS, limit: float = LEVEL_SHIFT_LIMIT
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import InputError
 from tillcast.functions.dates import date_literal
 from tillcast.sources.schemas import DAY_KEY, SALES_COLUMNS, STORE_ATTRIBUTES
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import lookup_table
 
 
 def current_days(reports: DataFrame) -> DataFrame:
@@ -46,13 +46,13 @@ def current_plans(plans: DataFrame) -> DataFrame:
 
 def superseded_reports(reports: DataFrame) -> DataFrame:
     """Every report that a later one replaced, once, with the id of the valid report."""
-    revised_days = materialize(
+    revised_days = lookup_table(
         reports.groupBy(DAY_KEY)
         .agg(F.min("report_id").alias("first_id"), F.max("report_id").alias("superseded_by"))
         .where("first_id < superseded_by")
         .drop("first_id")
     )
-    return reports.join(revised_days, DAY_KEY).where("report_id < superseded_by").distinct()
+    return reports.join(revised_days, DAY_KEY).where("report_id < superseded_by").dropDuplicates(["report_id"])
 
 
 def latest_date(rows: DataFrame) -> date | None:

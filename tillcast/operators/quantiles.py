@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import lookup_table
 
 # The most values of one group that a task sorts, and the most cells into which a span is split.
 SORT_LIMIT = 100_000
@@ -104,7 +104,7 @@ def group_quantiles(
     if smallest > sort_limit:
         return _by_counting(values, keys, quantiles, sort_limit)
 
-    large_groups = materialize(sizes.where(F.col("count") > sort_limit))
+    large_groups = lookup_table(sizes.where(F.col("count") > sort_limit))
     small, large = (_match(values, large_groups, keys, how) for how in ("left_anti", "left_semi"))
     return _by_sorting(small, keys, quantiles).unionByName(_by_counting(large, keys, quantiles, sort_limit))
 
@@ -172,9 +172,9 @@ def _by_counting(
 ) -> DataFrame:
     """As :func:`table_quantiles`, but with the spans kept in a table: one row per group and rank."""
     values = values.withColumn("band", F.expr(_band()))
-    spans = materialize(_bands_of_ranks(values, keys, quantiles))
+    spans = lookup_table(_bands_of_ranks(values, keys, quantiles))
     while not spans.where(f"held > {sort_limit} AND low < high").isEmpty():
-        spans = materialize(_narrow(spans, values, keys, _even_cell("low", "high", CELL_LIMIT)))
+        spans = lookup_table(_narrow(spans, values, keys, _even_cell("low", "high", CELL_LIMIT)))
     ranked_values = _narrow(spans, values, keys, cell="value")
     return ranked_values.groupBy(*keys, "value_count").agg(
         *[_interpolate(quantile).alias(name) for name, quantile in quantiles.items()]

@@ -137,7 +137,7 @@ def incremental_feature_update(spark: SparkSession, data_dir: str, *, output_dir
 def _merge_sales(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     reports, sales_files = read_tables(spark, data_dir, "store_days", "sales_files")
     delivered = ingest(sales_files, SALES_FIELDS, "sales", folder)
-    contested = whole_current_days(reports.join(delivered, DAY_KEY, "left_semi")).select(SALES_COLUMNS)
+    contested = current_days(reports).join(delivered, DAY_KEY, "left_semi").select(SALES_COLUMNS)
 
     history = KeyedTable(spark, f"{folder}/sales_history", by_month("sale_date"), DAY_KEY, version=LINE_KEY)
     history.upsert(

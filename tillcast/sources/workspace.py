@@ -8,12 +8,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Lookup tables have a few short columns, so this many rows take some tens of megabytes.
+BROADCAST_ROW_LIMIT = 500_000
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -65,6 +69,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{folder}/rows")
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Stored rows for a join on keys that may be hot on the other side, broadcast if they are few enough.
+
+    A larger table is shuffled, and adaptive execution then splits the hot keys' partitions.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a checkpoint in the shared folder, which is cheaper than Parquet for nested rows."""
     shared_folder(rows.sparkSession)

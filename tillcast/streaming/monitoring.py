@@ -18,7 +18,6 @@ from tillcast.sources.workspace import materialize, output_folder
 from tillcast.streaming.runner import Pace, run_stream
 
 _REPORT_COLUMNS = ["report_id", *DAY_KEY, "sales_amount", "is_open"]
-_ALERT_COLUMNS = ["report_id", *DAY_KEY, "planned_open", "actual_open"]
 
 
 def stream_forecast_accuracy(
@@ -43,8 +42,8 @@ def stream_forecast_accuracy(
             partial(days.append, current_days(reported), batch_id),
             partial(forecasts.append, predicted, batch_id),
         )
-        affected = forecasts.read_matching(batch, ["week_start"])
-        actuals = issued.actuals(current_days(days.read_matching(affected, ["week_start"])))
+        affected = forecasts.read_dates_of(batch, "week_start")
+        actuals = issued.actuals(current_days(days.read_dates_of(affected, "week_start")))
         pairs = issued.distinct_forecasts(affected).join(actuals, ["store_id", "target_date"], "left")
         by_week = pairs.groupBy("model_name", week_start("target_date").alias("week_start"))
         weekly.upsert(by_week.agg(F.count("actual").alias("pair_count"), *measures("wape", "bias")))
@@ -71,16 +70,12 @@ def stream_schedule_alerts(
         # A day's reports collapse to one row per status before they meet the plan, however many there are.
         openings = reports.groupBy(*DAY_KEY, "is_open").agg(F.max("report_id").alias("report_id"))
         checked = materialize(monitoring.against_plan(openings, plans))
-        status.append(checked.selectExpr(*DAY_KEY, "report_id", "actual_open AS latest_open"), batch_id)
+        status.append(checked, batch_id)
 
-        contradictions = checked.where("planned_open != actual_open").drop("report_id")
-        statuses = reports.selectExpr("report_id", *DAY_KEY, "is_open AS actual_open")
-        raised = statuses.join(contradictions, [*DAY_KEY, "actual_open"]).select(_ALERT_COLUMNS).distinct()
+        candidates = reports.selectExpr("report_id", *DAY_KEY, "is_open AS actual_open")
         if alerts.exists():
-            earlier = alerts.read_matching(checked, DAY_KEY).select(_ALERT_COLUMNS)
-            raised = raised.unionByName(earlier.join(raised, "report_id", "left_anti"))
-        judged = raised.join(current_days(status.read_matching(checked, DAY_KEY)).drop("report_id"), DAY_KEY)
-        alerts.upsert(judged.selectExpr(*_ALERT_COLUMNS, "latest_open <=> planned_open AS resolved"))
+            candidates = candidates.unionByName(alerts.read_partitions_of(checked).select(candidates.columns))
+        alerts.upsert(monitoring.schedule_alerts(candidates, status.read_matching(checked, DAY_KEY)))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
     return alerts.read()

@@ -26,7 +26,7 @@ def stream_daily_sales(
     def apply(reports: DataFrame, batch_id: int) -> None:
         counted = reports.select(*DAY_KEY, "report_id", "sales_amount", "customers", "is_open", "promo")
         days.append(current_days(counted), batch_id)
-        daily.upsert(totals.daily_totals(current_days(days.read_matching(reports, ["sale_date"]))))
+        daily.upsert(totals.daily_totals(current_days(days.read_dates_of(reports, "sale_date"))))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
     return daily.read()
@@ -47,7 +47,7 @@ def stream_quality_counts(
         arrival_date = F.col("received_at").cast("date").alias("arrival_date")
         arrived = reports.select("report_id", arrival_date, "sale_date", "sales_amount", "is_open")
         seen.append(arrived, batch_id)
-        counts.upsert(quality.arrival_counts(seen.read_matching(arrived, ["arrival_date"]).distinct()))
+        counts.upsert(quality.arrival_counts(seen.read_dates_of(arrived, "arrival_date").distinct()))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
     return counts.read()
