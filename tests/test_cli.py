@@ -29,7 +29,7 @@ def test_options_override_only_what_they_name():
     assert cli.job_call("daily_trend data --start 2024-01-02".split())[1]["start"] == date(2024, 1, 2)
 
 
-@pytest.mark.parametrize("options", ["--model oracle", "--set leaves=3"])
+@pytest.mark.parametrize("options", ["--model crystal_ball", "--set leaves=3"])
 def test_an_unknown_model_or_setting_fails(options):
     with pytest.raises(SystemExit):
         cli.job_call(f"train_and_report data {options}".split())

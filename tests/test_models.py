@@ -154,8 +154,8 @@ def test_a_short_history_cannot_be_trained_on(spark, tmp_path):
 
 def test_models_are_chosen_by_name_with_overrides():
     assert learner_named("hist_boosting", trees=5) == HistBoosting(trees=5, max_depth=5, learning_rate=0.08)
-    with pytest.raises(ValueError, match="no model 'oracle'"):
-        learner_named("oracle")
+    with pytest.raises(ValueError, match="no model 'crystal_ball'"):
+        learner_named("crystal_ball")
     with pytest.raises(ValueError, match="ridge has no setting trees"):
         learner_named("ridge", trees=5)
 

@@ -48,7 +48,7 @@ class ModellingData:
 
     @property
     def validation(self) -> DataFrame:
-        """The rows that a model is judged on."""
+        """The rows that a model is evaluated on."""
         return holdout.validation_rows(self.rows)
 
     def fit(self, learner: Learner) -> SalesModel:

@@ -43,7 +43,7 @@ def train_rows(rows: DataFrame) -> DataFrame:
 
 
 def validation_rows(rows: DataFrame) -> DataFrame:
-    """The rows that a model is judged on."""
+    """The rows that a model is evaluated on."""
     return rows.where(f"split = '{VALIDATION}'")
 
 

@@ -98,7 +98,7 @@ WITH delays AS (
            (epoch_us(received_at) - epoch_us((sale_date + 1)::TIMESTAMP)) / 3.6e9 AS hours
     FROM store_days
 ),
-judged AS (
+flagged AS (
     SELECT *, min(hours) OVER same_day > 5 AS late, count(*) OVER same_day > 1 AS revised
     FROM delays WINDOW same_day AS (PARTITION BY store_id, sale_date)
 )
@@ -106,7 +106,7 @@ SELECT store_id, count(*) AS reports, count(DISTINCT sale_date) AS reported_days
        count(DISTINCT sale_date) FILTER (late) AS late_days,
        count(DISTINCT sale_date) FILTER (revised) AS revised_days,
        quantile_cont(hours, 0.5) AS median_delay_hours, quantile_cont(hours, 0.95) AS p95_delay_hours
-FROM judged GROUP BY store_id"""
+FROM flagged GROUP BY store_id"""
 
 WEEKLY_MISSING_INPUTS_SQL = f"""
 WITH {DAYS},

@@ -40,7 +40,7 @@ def stream_forecast_accuracy(
         run_together(
             spark,
             partial(days.append, current_days(reported), batch_id),
-            partial(forecasts.append, predicted, batch_id),
+            partial(forecasts.append, predicted, batch_id, rebalance=False),
         )
         affected = forecasts.read_dates_of(batch, "week_start")
         actuals = issued.actuals(current_days(days.read_dates_of(affected, "week_start")))

@@ -46,7 +46,7 @@ def stream_quality_counts(
     def apply(reports: DataFrame, batch_id: int) -> None:
         arrival_date = F.col("received_at").cast("date").alias("arrival_date")
         arrived = reports.select("report_id", arrival_date, "sale_date", "sales_amount", "is_open")
-        seen.append(arrived, batch_id)
+        seen.append(arrived, batch_id, rebalance=False)
         counts.upsert(quality.arrival_counts(seen.read_dates_of(arrived, "arrival_date").distinct()))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
