@@ -58,6 +58,15 @@ def test_the_written_template_can_be_handed_back(spark, odd_dir, odd_model_dir,
     assert_same_rows(forecast.drop("forecast_sales"), template.select("store_id", "forecast_date", "is_open", "promo"))
 
 
+def test_a_calendar_may_come_back_from_a_spreadsheet(spark, odd_dir, odd_model_dir, tmp_path):
+    header = "forecast_date,store_id,note,is_open,promo,day_of_week,state_holiday,school_holiday"
+    lines = [header, '2024-03-01,1,"shut, for repairs",0,0,5,0,0', "2024-03-02,1,,1,1,6,,"]
+    (tmp_path / "edited.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    forecast = scenarios.scenario_forecast(spark, odd_dir, calendar=f"{tmp_path}/edited.csv", model_dir=odd_model_dir)
+    outcomes = [(row.is_open, row.promo, row.forecast_sales > 0) for row in forecast.orderBy("forecast_date").collect()]
+    assert outcomes == [(0, 0, False), (1, 1, True)]
+
+
 def test_an_unusable_calendar_is_refused(first_days):
     in_the_past = first_days.withColumn("forecast_date", F.date_sub("forecast_date", 1))
     for unusable in (first_days.drop("promo"), first_days.union(first_days.limit(1)), in_the_past):

@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order, stops and restarts never change a stream's final result."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import timedelta
 
 import pytest
@@ -81,6 +82,25 @@ def test_a_replayed_file_is_loaded_once(spark, tmp_path):
         assert_same_rows(stored, run_sql(str(tmp_path), sql))
 
 
+def test_a_polling_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir, out = write_tables(tmp_path, store_days=[report(1, day(0), 10.0)]), f"{tmp_path}/out"
+    session, pace = spark.newSession(), Pace(poll_interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(sales.stream_daily_sales, session, data_dir, output_dir=out, pace=pace)
+        while not session.streams.active and not running.done():
+            wait([running], timeout=0.1)
+        for query in session.streams.active:
+            try:
+                query.processAllAvailable()
+                write_tables(tmp_path, store_days=[report(1, day(0), 25.0)])
+                # A poll that began before the file was written may still report that there is nothing new.
+                for _ in range(2):
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert [row.total_sales for row in running.result().collect()] == [25]
+
+
 def test_a_correction_withdraws_a_weeks_last_pair(spark, tmp_path):
     def pair_counts_after(new_report):
         data_dir = write_tables(tmp_path, store_days=[new_report])
