@@ -24,6 +24,12 @@ def require(spark: SparkSession, paths: dict[str, str]) -> None:
         raise MissingDataError(f"Not found: {', '.join(absent)}")
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a complete, percent-encoded URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
