@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.odd_corpus import documents, prose
-from tillcast.llm import prefix_doubling
+from tillcast.llm import arrays
 from tillcast.llm.substring_dedup import remove_repeated_passages
 from tillcast.llm.suffix_dedup import remove_repeated_bytes
 
@@ -70,7 +70,7 @@ def test_the_threshold_is_exact_and_a_repeat_may_exceed_a_block(spark):
     assert (rows[9].kept_bytes, rows[9].kept_text) == (b"\xc2!", "�!")
 
 
-def test_ranks_stay_exact_when_sort_keys_collide(monkeypatch):
-    monkeypatch.setattr(prefix_doubling, "_hash_pair", lambda left, right: left * 0)
-    leaders, is_shared = prefix_doubling._rerank(np.array([[10, 11, 12, 13], [1, 2, 1, 1], [5, 5, 6, 5]]))
-    assert (leaders.tolist(), is_shared.tolist()) == ([10, 11, 12, 10], [True, False, False, True])
+def test_groups_stay_exact_when_sort_keys_collide(monkeypatch):
+    monkeypatch.setattr(arrays, "scramble", np.zeros_like)
+    order, heads = arrays.sort_into_groups(np.array([1, 2, 1, 1]), np.array([5, 5, 6, 5]))
+    assert (order.tolist(), heads.tolist()) == ([0, 3, 1, 2], [True, False, True, True])

@@ -117,6 +117,27 @@ def in_long_run(heads: np.ndarray) -> np.ndarray:
     return ~(heads & np.roll(heads, -1))
 
 
+def sort_into_groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal rows of 64-bit integers together, earlier ones first, and its :func:`run_heads`.
+
+    Sorting one number per row, a hash followed by the row's index, is several times faster than sorting on
+    the columns. Only the few rows whose hashes collide are then sorted on those.
+    """
+    size, keys = len(columns[0]), np.int64(0)
+    for column in columns:
+        keys = scramble(keys + column)
+    index_mask = (1 << size.bit_length()) - 1
+    keys = np.sort((keys & ~index_mask) | np.arange(size))
+    order, hash_heads = keys & index_mask, run_heads(keys | index_mask)
+    heads = run_heads(*[column.take(order) for column in columns])
+    if (collides := heads != hash_heads).any():
+        group = np.cumsum(hash_heads)
+        mixed = np.flatnonzero(np.isin(group, group[collides]))
+        order[mixed] = order[mixed][np.lexsort([*[column[order[mixed]] for column in columns], group[mixed]])]
+        heads = run_heads(*[column.take(order) for column in columns])
+    return order, heads
+
+
 def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join each owner's spans where they touch. Starts and ends must both rise within an owner."""
     heads = run_heads(owners)
@@ -140,7 +161,9 @@ def without_spans(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, end
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit integers, with the constants of SplitMix64."""
-    bits = values.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ (bits >> 31)).view(np.int64)
+    bits = values.view(np.uint64) ^ (values.view(np.uint64) >> 30)
+    bits *= np.uint64(0xBF58476D1CE4E5B9)
+    bits ^= bits >> 27
+    bits *= np.uint64(0x94D049BB133111EB)
+    bits ^= bits >> 31
+    return bits.view(np.int64)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.llm.arrays import in_long_run, run_heads, scramble, slices
+from tillcast.llm.arrays import in_long_run, run_heads, scramble, slices, sort_into_groups
 
 ENTRIES_PER_TASK = 1_200_000
 
@@ -27,7 +27,8 @@ def pack(entries: np.ndarray) -> bytes:
     """Compress entries byte plane by byte plane. The first field is stored as differences."""
     fields = np.array(entries, "<i8", order="C")
     fields[0, 1:] = np.diff(entries[0])
-    return zstandard.compress(fields.view(np.uint8).reshape(len(fields), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+    planes = np.ascontiguousarray(fields.view(np.uint8).reshape(len(fields), -1, 8).transpose(0, 2, 1))
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(parcels: Iterable[bytes], width: int) -> np.ndarray:
@@ -135,8 +136,8 @@ def _classify(entries: np.ndarray, spare_first: bool) -> tuple[np.ndarray, np.nd
 
     Entries of a hash are ordered by their second field, then by owner, then by the remaining fields.
     """
-    order = np.argsort(entries[-1])
-    tied = order[in_long_run(run_heads(entries[-1][order]))]
+    order, heads = sort_into_groups(entries[-1])
+    tied = order[in_long_run(heads)]
     owner, *others, hashes = entries.take(tied, axis=1)
     tied = tied[np.lexsort([*others[:0:-1], owner, *others[:1], hashes])]
     is_first, is_repeat = np.ones(len(order), bool), np.zeros(len(order), bool)

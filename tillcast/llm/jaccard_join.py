@@ -28,9 +28,9 @@ from tillcast.llm.arrays import (
     lists,
     owners_of,
     run_heads,
-    scramble,
     sliced_udf,
     slices,
+    sort_into_groups,
     structs,
 )
 from tillcast.llm.components import connected_components
@@ -270,9 +270,8 @@ def _with_label(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _describe_sets(texts: pa.Array, width: int) -> pa.Array:
     """Each set's size, and a 128-bit signature: the sums of its distinct shingles' two hashes."""
     text, lanes = split_words(texts, lower=True).shingles(width, lanes=2)
-    keys = lanes[0] + scramble(np.arange(len(texts)))[text]
-    order = np.argsort(keys)
-    distinct = order[run_heads(keys[order])]
+    order, heads = sort_into_groups(text, lanes[0])
+    distinct = order[heads]
     sums = np.zeros((2, len(texts)), np.int64)
     for total, hashes in zip(sums, lanes):
         np.add.at(total, text[distinct], hashes[distinct])

@@ -5,6 +5,9 @@ suffix's rank is the position of the first suffix with the same prefix. Each rou
 position with the rank some bytes on, shuffles and sorts the pairs, and ranks anew, which doubles the
 compared length. A suffix that is alone in its rank has its place in the suffix array and drops out.
 Only ranks and bytes are compared, so the outcome is exact.
+
+Along a repeated passage, positions and ranks rise together. So suffixes are handled in *runs*: entries of a
+first position, a length, and the one or two ranks at that position.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import expand_ranges, in_long_run, merge_spans, offsets_of, run_heads, scramble
+from tillcast.llm.arrays import expand_ranges, in_long_run, merge_spans, offsets_of, run_heads, scramble, sort_into_groups
 from tillcast.llm.exchange import PARCELS, answer, deal, pack, partitions_for, unpack
 from tillcast.llm.scratch import Scratch
 
@@ -24,8 +27,8 @@ _BLOCK_BYTES = 1 << _OFFSET_BITS
 _BLOCKS_PER_TASK_BITS = 20
 MAX_LENGTH = _BLOCK_BYTES // 2
 
-# Ranks rise by one along a repeated passage. Sending 64 neighbours the same way lets parcels compress.
-_NEIGHBOUR_BITS = 6
+# A run of pairs is cut where its first rank passes a multiple of 256, and each part goes to one partition.
+_CELL_BITS = 8
 
 _BLOCKS = "block bigint, content binary, owners array<bigint>, starts array<bigint>, offsets array<bigint>"
 
@@ -82,89 +85,125 @@ def _block_row(block: int, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBat
     return pa.RecordBatch.from_pylist([row])
 
 
-def _ranked_blocks(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each block's remaining positions and their ranks. Before the first round, the leading bytes are the rank."""
-    if "ranks" in batch.schema.names:
-        for ranks in batch["ranks"]:
-            positions, distances = unpack([ranks.as_py()], 2)
-            yield positions, positions - distances
-        return
-    seed = _seed_bytes(length)
-    for block, content, offsets in zip(batch["block"].to_pylist(), batch["content"], batch["offsets"]):
-        offsets = offsets.values.to_numpy()
-        local = expand_ranges(offsets[:-1], np.diff(offsets) - seed)
-        eight_bytes = np.ndarray(offsets[-1], ">i8", content.as_py() + bytes(8), strides=(1,))
-        yield (block << _OFFSET_BITS) + local, eight_bytes.astype(np.int64)[local] >> (64 - 8 * seed)
-
-
 def _double(ranks: DataFrame, length: int, offset: int, partitions: int) -> DataFrame:
     """One round. A block ranks its own pairs first and sends each only once, so no pair can be hot."""
 
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for positions, current in _ranked_blocks(batch, length):
-                pairs = _pair_up(positions, current, offset)
-                leaders, is_shared = _rerank(pairs)
-                yield _to_blocks(pairs[0][is_shared], leaders[is_shared], settled=True)
+            for row in range(len(batch)):
+                block = batch[row : row + 1].to_pylist()[0]
+                is_ranked = "ranks" in block
+                pairs = _pair_up(block["ranks"], offset) if is_ranked else _pair_bytes(block, _seed_bytes(length), offset)
+                pairs, leaders, is_shared = _rerank(pairs)
+                yield _to_blocks(pairs, leaders, is_shared, settled=True)
                 distinct = pairs.compress(leaders == pairs[0], axis=1)
-                yield deal(distinct, _hash_pair(*(distinct[1:] >> _NEIGHBOUR_BITS)) % partitions)
+                yield deal(distinct, _cells(distinct) % partitions)
 
     def rank_pairs(pairs: np.ndarray) -> pa.RecordBatch:
-        leaders, is_shared = _rerank(pairs)
-        return _to_blocks(pairs[0][is_shared], leaders[is_shared], settled=False)
+        return _to_blocks(*_rerank(pairs), settled=False)
 
-    answers = answer(ranks.mapInArrow(send_pairs, PARCELS), partitions, 3, rank_pairs)
+    answers = answer(ranks.mapInArrow(send_pairs, PARCELS), partitions, 4, rank_pairs)
     return answers.groupBy("target").applyInArrow(_take_answers, "block bigint, ranks binary")
 
 
-def _pair_up(positions: np.ndarray, ranks: np.ndarray, offset: int) -> np.ndarray:
-    """Entries of position, rank and the rank at the offset, wherever both suffixes are still in play."""
-    local = positions & (_BLOCK_BYTES - 1)
-    index = np.full(_BLOCK_BYTES + offset, -1, np.int32)
-    index[local] = np.arange(len(local))
-    partners = index[local + offset]
-    has_partner = partners >= 0
-    return np.stack([positions[has_partner], ranks[has_partner], ranks.take(partners[has_partner])])
+def _pair_bytes(block: dict, seed: int, offset: int) -> np.ndarray:
+    """The pairs of the first round, in which a suffix's leading bytes serve as its rank."""
+    offsets = np.array(block["offsets"])
+    local = expand_ranges(offsets[:-1], np.diff(offsets) - seed - offset)
+    ranks = np.ndarray(offsets[-1], ">i8", block["content"] + bytes(8), strides=(1,)) >> (64 - 8 * seed)
+    return np.stack([(block["block"] << _OFFSET_BITS) + local, np.ones_like(local), ranks[local], ranks[local + offset]])
+
+
+def _pair_up(packed_ranks: bytes, offset: int) -> np.ndarray:
+    """The runs of a rank and the rank at the offset, wherever both suffixes are still in play."""
+    starts, lengths, ranks = unpack([packed_ranks], 3)
+    ends = starts + lengths
+
+    def rank_at(positions: np.ndarray) -> np.ndarray:
+        run = np.searchsorted(starts, positions, "right") - 1
+        return np.where((run >= 0) & (positions < ends[run]), ranks[run] + positions - starts[run], -1)
+
+    edges = _distinct(starts, ends, starts - offset, ends - offset)
+    pairs = np.stack([edges[:-1], np.diff(edges), rank_at(edges[:-1]), rank_at(edges[:-1] + offset)])
+    pairs = pairs.compress((pairs[2] >= 0) & (pairs[3] >= 0), axis=1)
+    first_cell, last_cell = pairs[2] >> _CELL_BITS, (pairs[2] + pairs[1] - 1) >> _CELL_BITS
+    cells = expand_ranges(first_cell, last_cell - first_cell + 1)
+    pairs = np.repeat(pairs, last_cell - first_cell + 1, axis=1)
+    skipped = (cells << _CELL_BITS) - pairs[2]
+    return _trimmed(pairs, np.maximum(skipped, 0), np.minimum(skipped + (1 << _CELL_BITS), pairs[1]))
+
+
+def _distinct(*values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.concatenate(values))
+    return ordered[run_heads(ordered)]
 
 
-def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return scramble(left) + right
+def _trimmed(pairs: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The part of each run between two offsets into it."""
+    return np.stack([pairs[0] + start, end - start, pairs[2] + start, pairs[3] + start])
 
 
-def _rerank(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, the smallest position with the same pair of ranks, and whether there are several."""
-    positions, left, right = pairs
-    # Sorting on one key is several times faster. If two pairs share that key, they are sorted on both ranks.
-    keys = _hash_pair(left, right)
-    order = np.argsort(keys)
-    heads = run_heads(left[order], right[order])
-    if not np.array_equal(heads, run_heads(keys[order])):
-        order = np.lexsort([right, left])
-        heads = run_heads(left[order], right[order])
+def _cells(pairs: np.ndarray) -> np.ndarray:
+    """A hash that is the same for any two runs with a pair in common."""
+    return scramble(scramble(pairs[2] >> _CELL_BITS) + pairs[3] - pairs[2])
+
+
+def _aligned(pairs: np.ndarray) -> np.ndarray:
+    """The runs, cut at each other's ends so that two of them have all their pairs in common or none."""
+    if pairs[1].max(initial=1) == 1:
+        return pairs
+    starts = (np.unique(_cells(pairs), return_inverse=True)[1] << _CELL_BITS) + pairs[2] % (1 << _CELL_BITS)
+    edges = _distinct(starts, starts + pairs[1])
+    first = np.searchsorted(edges, starts)
+    counts = np.searchsorted(edges, starts + pairs[1]) - first
+    parts, starts = expand_ranges(first, counts), np.repeat(starts, counts)
+    return _trimmed(np.repeat(pairs, counts, axis=1), edges[parts] - starts, edges[parts + 1] - starts)
+
+
+def _rerank(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The aligned runs, the smallest position with each one's pair of ranks, and whether there are several."""
+    pairs = _aligned(pairs)
+    order, heads = sort_into_groups(pairs[2], pairs[3])
     firsts = np.flatnonzero(heads)
-    leaders, is_shared = np.empty_like(positions), np.empty(len(order), bool)
-    leaders[order] = np.repeat(np.minimum.reduceat(positions[order], firsts), np.diff(firsts, append=len(order)))
+    leaders, is_shared = np.empty_like(order), np.empty(len(order), bool)
+    leaders[order] = np.repeat(np.minimum.reduceat(pairs[0][order], firsts), np.diff(firsts, append=len(order)))
     is_shared[order] = in_long_run(heads)
-    return leaders, is_shared
+    return pairs, leaders, is_shared
 
 
-def _to_blocks(positions: np.ndarray, ranks: np.ndarray, settled: bool) -> pa.RecordBatch:
-    return deal(np.stack([positions, positions - ranks]), positions >> _OFFSET_BITS, settled)
+def _joined(positions: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Runs of ranks, joined where one continues the one before it."""
+    heads = run_heads(positions - ranks)
+    heads[1:] |= positions[1:] != (positions + lengths)[:-1]
+    firsts = np.flatnonzero(heads)
+    return np.stack([positions[firsts], np.add.reduceat(lengths, firsts), ranks[firsts]])
+
+
+def _to_blocks(pairs: np.ndarray, leaders: np.ndarray, is_shared: np.ndarray, settled: bool) -> pa.RecordBatch:
+    """Parcels of new ranks. They hold the distance back to the leader, which varies less than the rank."""
+    positions, lengths, ranks = _joined(pairs[0][is_shared], pairs[1][is_shared], leaders[is_shared])
+    return deal(np.stack([positions, lengths, positions - ranks]), positions >> _OFFSET_BITS, settled)
 
 
 def _take_answers(parcels: pa.Table) -> pa.Table:
     """A block's new ranks. A position whose pair was sent by an earlier one follows that one's answer."""
     block = parcels["target"][0].as_py()
     base = block << _OFFSET_BITS
+
+    def opened(is_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        positions, lengths, distances = unpack(parcels["entries"].filter(is_wanted).to_pylist(), 3)
+        local = expand_ranges(positions - base, lengths)
+        return local, local - np.repeat(distances, lengths)
+
     is_settled = parcels["settled"].to_numpy()
-    followers, to_sender = unpack(parcels["entries"].filter(is_settled).to_pylist(), 2)
-    senders, to_leader = unpack(parcels["entries"].filter(~is_settled).to_pylist(), 2)
-    ranks = np.full(_BLOCK_BYTES, -1, np.int64)
-    ranks[followers - base] = followers - to_sender
-    ranks[senders - base] = senders - to_leader
-    ranks[followers - base] = ranks[followers - to_sender - base]
-    local = np.flatnonzero(ranks >= 0)
-    return pa.table({"block": [block], "ranks": [pack(np.stack([base + local, base + local - ranks[local]]))]})
+    (followers, their_senders), (senders, leaders) = opened(is_settled), opened(~is_settled)
+    ranks = np.full(_BLOCK_BYTES, _BLOCK_BYTES)
+    ranks[followers] = their_senders
+    ranks[senders] = leaders
+    ranks[followers] = ranks[their_senders]
+    local = np.flatnonzero(ranks < _BLOCK_BYTES)
+    runs = _joined(local, np.ones_like(local), ranks[local]) + [[base], [0], [base]]
+    return pa.table({"block": [block], "ranks": [pack(runs)]})
 
 
 def _locate(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -172,7 +211,9 @@ def _locate(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     for batch in batches:
         for row, ranks in enumerate(batch["ranks"]):
             owners, starts, offsets = (batch[name][row].values.to_numpy() for name in ("owners", "starts", "offsets"))
-            local = unpack([ranks.as_py()], 2)[0] & (_BLOCK_BYTES - 1)
-            piece, first, end = merge_spans(np.searchsorted(offsets, local, "right") - 1, local, local + length)
+            positions, lengths, _ = unpack([ranks.as_py()], 3)
+            local = positions & (_BLOCK_BYTES - 1)
+            pieces = np.searchsorted(offsets, local, "right") - 1
+            piece, first, end = merge_spans(pieces, local, local + lengths - 1 + length)
             shift = starts[piece] - offsets[piece]
             yield pa.record_batch({"owner": owners[piece], "start": first + shift, "end": end + shift})
