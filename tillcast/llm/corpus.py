@@ -48,9 +48,14 @@ class Corpus:
         return marked.withColumn("row_key", key).drop("count")
 
     def attach(self, findings: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """The keyed rows, or a projection of them, with the columns of at most one finding per ``row_key``."""
+        """The keyed rows, or a projection of them, with the columns of at most one finding per ``row_key``.
+
+        Findings grow with the corpus and are far larger in memory than on disk, so they are never broadcast.
+        Hashing them per partition spares the texts a sort.
+        """
         rows = self.keyed if rows is None else rows
-        return salted_join(rows, findings, ["row_key"], "left", hot=[] if self.has_unique_ids else None)
+        hot = [] if self.has_unique_ids else None
+        return salted_join(rows, findings.hint("shuffle_hash"), ["row_key"], "left", hot)
 
     def update(self, rows: DataFrame, name: str, value: Column, where: Column) -> DataFrame:
         """Give one of the columns that are set aside a new value, in the rows that meet the condition."""

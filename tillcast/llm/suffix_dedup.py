@@ -66,7 +66,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     # A short text matches no removal, so it is keyed by something that does not bring its copies together.
     key = F.when(n_bytes >= length, digest).otherwise(F.spark_partition_id().cast("string").cast("binary"))
     hot = hot_keys(removals, ["digest"])
-    rows = salted_join(corpus.rows.withColumn("digest", key), removals, ["digest"], "left", hot)
+    rows = salted_join(corpus.rows.withColumn("digest", key), removals.hint("shuffle_hash"), ["digest"], "left", hot)
     rows = rows.withColumn("kept", sliced_udf(_cut_bytes, "binary")("text", "spans"))
     return corpus.restore(
         rows,
