@@ -20,6 +20,7 @@ from tillcast.llm.arrays import (
     offsets_of,
     sliced_udf,
     slices,
+    structs,
 )
 from tillcast.llm.corpus import Corpus
 from tillcast.llm.scratch import Scratch, keep
@@ -34,14 +35,16 @@ MAX_FREQUENT_WORDS = (1 << 21) - 1
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _SLICE_BYTES = 4 << 20
+_SLICE_IDS = 1 << 18
 
 
-def encode(docs: DataFrame, tokenizer: str, frequent_words: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, frequent_words: int = 300_000, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``, as the tokenizers library gives them without added special tokens or truncation.
 
     Texts are split into words, and each distinct word of the corpus is encoded once. The ids are then
     joined back by position: for at most ``frequent_words`` words, which make up most of any text and
     would be hot keys, by broadcast, and for all others by a shuffle. The result does not depend on it.
+    ``round_trip`` also adds the ``decoded_text`` that :func:`decode` gives, while the ids are at hand.
 
     Each row is encoded alone, whatever its id. A null or empty text has no ids. See :class:`Corpus` for
     the rest. The tokenizer must be a byte-level BPE that leaves its input unchanged.
@@ -52,7 +55,8 @@ def encode(docs: DataFrame, tokenizer: str, frequent_words: int = 300_000) -> Da
     definition = _byte_level_definition(vocabulary)
     special = "".join(token["content"] for token in definition["added_tokens"])
     marks = "".join(mark for mark in string.punctuation if mark not in special).encode()
-    id_type = np.dtype("<u2" if max(_tokens_by_id(definition)) < 1 << 16 else "<u4")
+    pieces = _piece_table(definition)
+    id_type = np.dtype("<u2" if len(pieces) <= 1 << 16 else "<u4")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +91,9 @@ def encode(docs: DataFrame, tokenizer: str, frequent_words: int = 300_000) -> Da
         rows = numbers - 1
         rows[numbers == 0] = len(known) + np.arange(np.count_nonzero(numbers == 0))
         data, starts = flat_bytes(pa.concat_arrays([known, rare_ids.flatten().cast(known.type)]).take(rows))
-        return lists(data.view(id_type).astype(np.int32), starts[offsets] // id_type.itemsize)
+        ids = lists(data.view(id_type).astype(np.int32), starts[offsets] // id_type.itemsize)
+        decoded = _join_pieces(ids, pieces) if round_trip else pa.nulls(len(ids), pa.string())
+        return structs(token_ids=ids, decoded_text=decoded)
 
     with Scratch() as scratch:
         counts = corpus.rows.select("text").mapInArrow(count_words, "word binary, count bigint")
@@ -107,8 +113,10 @@ def encode(docs: DataFrame, tokenizer: str, frequent_words: int = 300_000) -> Da
 
     # A text meets its rare words' ids as a list of word numbers, which takes a third of its bytes.
     numbered = corpus.keyed.withColumn("numbers", sliced_udf(number_words, "binary", _SLICE_BYTES)("text"))
-    token_ids = sliced_udf(assemble, "array<int>", 1 << 19)("numbers", "rare_ids")
-    return corpus.restore(corpus.attach(rare, numbered), token_ids=token_ids)
+    encoded = sliced_udf(assemble, "token_ids array<int>, decoded_text string", _SLICE_IDS)("numbers", "rare_ids")
+    rows = corpus.attach(rare, numbered).withColumn("encoded", encoded)
+    added = ["token_ids", "decoded_text"] if round_trip else ["token_ids"]
+    return corpus.restore(rows, **{name: F.col("encoded")[name] for name in added})
 
 
 def decode(token_ids: Column | str, tokenizer: str) -> Column:
@@ -117,21 +125,22 @@ def decode(token_ids: Column | str, tokenizer: str) -> Column:
     Ids are joined to the table of pieces where they are; that table is no larger than the tokenizer's file.
     Null and unknown ids are skipped, a null list is empty, and bytes that are no UTF-8 become U+FFFD.
     """
-    pieces = piece_table(tokenizer)
+    pieces = _piece_table(_byte_level_definition(read_vocabulary(tokenizer)))
+    return sliced_udf(lambda id_lists: _join_pieces(id_lists, pieces), "string", _SLICE_IDS)(token_ids)
 
-    def join_pieces(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(id_lists)
-        ids = ids.fill_null(-1).to_numpy()
-        data, starts = flat_bytes(pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces)))))
-        texts = binaries(data, starts[offsets]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return sliced_udf(join_pieces, "string", 1 << 19)(token_ids)
+def _join_pieces(id_lists: pa.Array, pieces: pa.Array) -> pa.Array:
+    ids, offsets = flat_lists(id_lists)
+    ids = ids.fill_null(-1).to_numpy()
+    data, starts = flat_bytes(pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces)))))
+    texts = binaries(data, starts[offsets]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def piece_table(tokenizer: str) -> pa.Array:
+def _piece_table(definition: dict) -> pa.Array:
     """The bytes that each id stands for, in order of id."""
-    tokens = _tokens_by_id(_byte_level_definition(read_vocabulary(tokenizer)))
+    tokens = {number: token for token, number in definition["model"]["vocab"].items()}
+    tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
     # Vocabularies spell a visible Latin-1 byte as itself, and number the others from U+0100.
     hidden = [value for value in range(256) if not chr(value).isprintable() or chr(value) == " "]
     byte_of = {chr(256 + hidden.index(value) if value in hidden else value): value for value in range(256)}
@@ -156,11 +165,6 @@ def _byte_level_definition(vocabulary: bytes) -> dict:
     return definition
 
 
-def _tokens_by_id(definition: dict) -> dict[int, str]:
-    added = {token["id"]: token["content"] for token in definition["added_tokens"]}
-    return {number: token for token, number in definition["model"]["vocab"].items()} | added
-
-
 def _split(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """Words with their leading white space, and each text's offset among them.
 

@@ -132,11 +132,11 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_report(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
     """Per document, the number and digest of its token ids, and the digest of the text they decode to."""
-    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
 
