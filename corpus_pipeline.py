@@ -50,9 +50,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. The ``text`` is what the ids decode to, so a null text becomes empty."""
-    return bpe.encode(docs, BYTE_TOKENIZER).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "text": bpe.decode("token_ids", BYTE_TOKENIZER)}
+    """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text. A null text counts as empty."""
+    corpus = Corpus(docs)
+    return corpus.restore(
+        bpe.encode(corpus.rows, BYTE_TOKENIZER, round_trip=True),
+        token_ids=F.col("token_ids"),
+        n_tokens=F.size("token_ids").cast("long"),
+        round_trips=F.col("decoded_text") == F.coalesce("text", F.lit("")),
     )
 
 
