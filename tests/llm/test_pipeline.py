@@ -36,6 +36,7 @@ def test_tokens_are_those_of_the_masked_text(results):
     row = results[0].where("doc_id = 102").first()
     assert (row.text, row.n_chars) == (f"Write to [EMAIL] {prose(102, 30)}", len(row.text))
     assert row.token_ids == Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER)).encode(row.text).ids
+    assert results[0].where("NOT round_trips").isEmpty()
 
 
 def test_extra_columns_survive_whatever_their_names(results):
