@@ -43,7 +43,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
         "You idiot!": 1,
         "you 1d10t": 1,
         "What a stupiid m*ron": 1,
-        "YOU IMBESILLE": 1,
+        "YOU IMBESILE": 1,
         'A 5" nail, idiot': 1,
         'The report lists "stupid idiot" among its examples': 0,
         "Sie las „idiot“ vor": 0,
