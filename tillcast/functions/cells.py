@@ -15,6 +15,7 @@ _LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _CELL_CONTENT = rf',"?+((?<="){_QUOTED}|{_PLAIN})"?+'
 
 _NUMBER = r"\A-?[0-9]{1,18}(?:\.[0-9]++)?\z"
+_SCIENTIFIC_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}(?:\.0++)?\z"
 
 _YEAR_FROM_1900 = r"(?:19|[2-9][0-9])[0-9]{2}"
@@ -44,6 +45,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text).try_cast("double")
 
 
+def parse_scientific_number(text: Column) -> Column:
+    """A decimal number with an optional exponent. A bare cast would also take ``12d``, ``7f`` and ``0x1p3``."""
+    return F.when(text.rlike(_SCIENTIFIC_NUMBER), text).try_cast("double")
+
+
 def parse_whole_number(text: Column, data_type: DataType) -> Column:
     """A number without a fraction that fits the type. ``1.0`` is 1, as spreadsheets export it."""
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1)).try_cast(data_type)

@@ -64,7 +64,7 @@ def _typed(text: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def _strict_value(field: Field) -> Column:
     text = cells.clean(F.col(field.header))
     is_amount = field.data_type == DoubleType()
-    value = finite(text.try_cast("double")) if is_amount else cells.parse(text, field.data_type)
+    value = finite(cells.parse_scientific_number(text)) if is_amount else cells.parse(text, field.data_type)
     if field.fault is None:
         return value
     complaint = F.raise_error(F.format_string(f"Cannot read {field.header} from '%s'", text))
