@@ -20,7 +20,7 @@ def restricted(sql, table, condition):
 def test_a_second_refresh_replaces_every_table(spark, sample_dir, odd_dir, tmp_path):
     for data_dir in (sample_dir, odd_dir):
         dashboard.refresh_dashboard_tables(spark, data_dir, output_dir=str(tmp_path))
-    published = read_published(spark, str(tmp_path))
+    published = read_published(spark, f"{tmp_path}/dashboard")
     assert published.keys() == PUBLISHED_TABLES.keys()
     for name, (_, sql) in PUBLISHED_TABLES.items():
         assert_same_rows(published[name], run_sql(odd_dir, sql))
@@ -73,3 +73,9 @@ def test_tied_segments_go_to_the_lowest_number_or_code_point(spark, tmp_path):
 def test_a_range_without_days_still_has_a_portfolio_row(spark, odd_dir):
     figures = commercial.executive_kpis(spark, odd_dir, start=day(999))
     assert figures.collect() == [("portfolio", None, 0, 0, None, None, None)]
+
+
+def test_the_plot_sample_is_drawn_from_the_chosen_slice(spark, odd_dir):
+    sample = commercial.trading_day_sample(spark, odd_dir, size=5, start=START, end=END, store_id=1).collect()
+    assert len(sample) == 5
+    assert all(row.store_id == 1 and START <= row.sale_date <= END for row in sample)

@@ -62,7 +62,12 @@ def peak_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date sales against the same span a year earlier, for the portfolio and each store."""
     reports = read_table(spark, data_dir, "store_days")
-    return totals.by_store_and_portfolio(current_days(reports), totals.growth_figures(latest_date(reports)))
+    last_day = latest_date(reports)
+    current, prior = totals.growth_spans(last_day)
+    # Only the two spans are shuffled. A row of nulls keeps every store that has no day in them.
+    every_store = reports.select("store_id").distinct()
+    days = current_days(reports.where(current | prior)).unionByName(every_store, allowMissingColumns=True)
+    return totals.by_store_and_portfolio(days, totals.growth_figures(last_day))
 
 
 def store_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +116,11 @@ def approx_sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_day_sample(
-    spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
+    spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, **view: Unpack[Slice]
 ) -> DataFrame:
     """A repeatable sample of trading days for plots, with each store's type and assortment."""
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    sample = join_stores(sample_trading_days(reports, size, seed), stores)
+    sample = join_stores(sample_trading_days(select_slice(reports, **view), size, seed), stores)
     return sample.select(*DAY_KEY, "sales_amount", "store_type", "assortment")
 
 

@@ -31,7 +31,7 @@ _SUMMARY_DDL = (
 
 @releasing_intermediates()
 def executive_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write ``executive_summary.json``, and return it read back as one flat row.
+    """Write ``summary/executive_summary.json``, and return it read back as one flat row.
 
     It holds the commercial findings, the best forecast source and the dates of the validation period.
     """
@@ -48,7 +48,7 @@ def executive_summary(spark: SparkSession, data_dir: str, *, output_dir: str | N
         "validation": {"cutoff": period_start(last_day, HOLDOUT_DAYS), "end": last_day, "days": HOLDOUT_DAYS},
         "takeaways": findings.takeaways(commercial),
     }
-    path = f"{output_folder(spark, output_dir)}/{SUMMARY_FILE}"
+    path = f"{output_folder(spark, output_dir)}/summary/{SUMMARY_FILE}"
     files.write_json(spark, path, document)
     return spark.read.json(path, _SUMMARY_DDL, multiLine=True, mode="FAILFAST").selectExpr(
         "commercial.*", "model.*", "validation.cutoff AS validation_cutoff", "validation.end AS validation_end"
@@ -59,10 +59,10 @@ def executive_summary(spark: SparkSession, data_dir: str, *, output_dir: str | N
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Publish the CSV reports behind all five dashboard pages, and return how many rows each reads back.
 
-    A dashboard loads them with :func:`tillcast.sources.reports.read_published`.
+    A dashboard loads them from ``<output_dir>/dashboard`` with :func:`tillcast.sources.reports.read_published`.
     """
     pages = _pages(*read_tables(spark, data_dir, "store_days", "store_master", "forecast_log"))
-    return _publish(spark, pages, output_folder(spark, output_dir))
+    return _publish(spark, pages, f"{output_folder(spark, output_dir)}/dashboard")
 
 
 @releasing_intermediates()
