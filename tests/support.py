@@ -11,10 +11,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillcast.operators.learners import BoostedTrees, HistBoosting, RandomForest
 from tillcast.sources.schemas import TABLES
 
 START = date(2024, 1, 1)
 
+# Tree models that fit in seconds.
+SMALL_BOOSTING = BoostedTrees(trees=8, max_depth=7, learning_rate=0.5, min_leaf_rows=20, max_bins=128)
+SMALL_HIST_BOOSTING = HistBoosting(trees=10, learning_rate=0.6, max_bins=64)
+SMALL_FOREST = RandomForest(trees=8, max_depth=9)
+
 _report_ids = count(1)
 
 

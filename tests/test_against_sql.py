@@ -34,6 +34,7 @@ SQL_OF_JOB = {
     ingestion.upsert_sales_history: ingestion_sql.MERGED_SALES_HISTORY_SQL,
     ingestion.upsert_store_master: ingestion_sql.MERGED_STORE_MASTER_SQL,
     ingestion.incremental_feature_update: ingestion_sql.REACHED_FEATURES_SQL,
+    ingestion.store_master_history: ingestion_sql.STORE_VERSIONS_SQL,
     data_quality.build_store_day_panel: data_quality_sql.STORE_DAY_PANEL_SQL,
     data_quality.data_quality_report: data_quality_sql.DATA_QUALITY_REPORT_SQL,
     data_quality.duplicate_store_days: data_quality_sql.DUPLICATE_STORE_DAYS_SQL,

@@ -1,12 +1,12 @@
 """The command line."""
 
-from dataclasses import replace
+import inspect
 from datetime import date
 
 import pytest
 
 from tillcast import cli
-from tillcast.operators.learners import COMPACT_BOOSTED_TREES, RandomForest
+from tillcast.operators.learners import BoostedTrees, HistBoosting, Learner, RandomForest, Ridge
 from tillcast.plans import training
 from tillcast.plans.training import TrainingSettings
 from tillcast.streaming.runner import Pace
@@ -24,12 +24,36 @@ def test_a_training_run_takes_paths_periods_a_model_and_its_settings(tmp_path):
 
 def test_options_override_only_what_they_name():
     _, arguments = cli.job_call("daily_refresh data --set learning_rate=0.1 --files-per-batch 2".split())
-    assert arguments["learner"] == replace(COMPACT_BOOSTED_TREES, learning_rate=0.1)
+    assert arguments["learner"] == BoostedTrees(trees=450, max_depth=8, learning_rate=0.1)
     assert arguments["pace"] == Pace(files_per_batch=2)
     assert cli.job_call("daily_trend data --start 2024-01-02".split())[1]["start"] == date(2024, 1, 2)
 
 
-@pytest.mark.parametrize("options", ["--model crystal_ball", "--set leaves=3"])
+def test_every_job_defaults_to_its_models_full_settings():
+    defaults = [p.default for job in cli.jobs().values() for p in inspect.signature(job).parameters.values()]
+    learners = [default for default in defaults if isinstance(default, Learner)]
+    assert len(learners) > 10 and all(learner == type(learner)() for learner in learners)
+
+
+@pytest.mark.parametrize(
+    ("options", "learners"),
+    [
+        ("", [BoostedTrees(450, 8, 0.05), Ridge()]),
+        ("--fast", [BoostedTrees(180, 7, 0.05), Ridge()]),
+        ("--model ridge", [Ridge(), BoostedTrees(450, 8, 0.05)]),
+        ("--benchmarks random_forest --set-for random_forest.trees=9", [BoostedTrees(), RandomForest(9, 20)]),
+    ],
+)
+def test_a_training_run_fits_the_models_that_its_options_ask_for(options, learners):
+    assert cli.job_call(f"train_and_report data {options}".split())[1]["settings"].learners() == learners
+
+
+def test_each_quick_model_can_be_adjusted():
+    _, arguments = cli.job_call("quick_model_leaderboard data --set-for hist_boosting.max_depth=3".split())
+    assert arguments["learners"] == (Ridge(), RandomForest(30, 14), HistBoosting(180, 3), BoostedTrees(180, 7))
+
+
+@pytest.mark.parametrize("options", ["--model crystal_ball", "--set leaves=3", "--set-for random_forest.trees=3"])
 def test_an_unknown_model_or_setting_fails(options):
     with pytest.raises(SystemExit):
         cli.job_call(f"train_and_report data {options}".split())

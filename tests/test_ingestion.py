@@ -58,7 +58,7 @@ def test_a_folder_loads_once_however_often_it_is_run(spark, tmp_path):
     first = ingestion.ingest_sales_folder(spark, str(inbox), output_dir=out).orderBy("file_id").collect()
     assert [(row.sales_amount, row.state_holiday) for row in first] == [(10, "ä"), (20, "0")]
     assert ingestion.ingest_sales_folder(spark, str(inbox), output_dir=out).orderBy("file_id").collect() == first
-    assert [row[1:] for row in spark.read.parquet(f"{out}/quarantine/sales_files").collect()] == [
+    assert [row[1:3] for row in spark.read.parquet(f"{out}/quarantine/sales_files").collect()] == [
         ("short.csv", "Customers,DayOfWeek")
     ]
     assert [row.reason for row in spark.read.parquet(f"{out}/quarantine/sales_lines").collect()] == ["bad_date"]
@@ -107,7 +107,7 @@ def test_updated_features_equal_a_full_rebuild(spark, tmp_path):
     for new_files in (tables["sales_files"], [], [restores_reported_day]):
         write_tables(tmp_path, sales_files=new_files)
         ingestion.incremental_feature_update(spark, data_dir, output_dir=out)
-        stored = spark.read.parquet(f"{out}/history_features").drop("month")
+        stored = spark.read.parquet(f"{out}/history_features").drop("week", "is_affected")
         rebuilt = with_history_features(spark.read.parquet(f"{out}/sales_history"))
         assert_same_rows(stored, rebuilt.select(stored.columns))
 
@@ -123,7 +123,7 @@ def test_exports_are_bound_by_header_and_read_day_first(spark, tmp_path):
     sales = f"{header}\nx,03/04/2015,0.55e1,1,5,2,1,0,,1"
     row = data_quality.panel_from_exports(spark, *exports(tmp_path, sales)).first()
     assert row[:9] == (1, 5, date(2015, 4, 3), 5.5, 2, 1, 0, None, 1)
-    assert row[9:] == ("a", "c", None, 9, 2008, 1, None, 2010, "Jan,Apr,Jul,Oct", True)
+    assert row[9:] == ("a", "c", None, 9, 2008, 1, None, 2010, "Jan,Apr,Jul,Oct", True, "x")
 
 
 def test_one_error_names_the_missing_columns_of_both_exports(spark, tmp_path):
@@ -132,6 +132,22 @@ def test_one_error_names_the_missing_columns_of_both_exports(spark, tmp_path):
         data_quality.panel_from_exports(spark, *paths)
 
 
+@pytest.mark.parametrize("junk", ["12d", "7f", "0x1p3"])
+@pytest.mark.parametrize("column", ["Sales", "CompetitionDistance"])
+def test_an_amount_that_only_java_can_read_is_an_error(spark, tmp_path, column, junk):
+    amounts = {"Sales": "5", "CompetitionDistance": "5", column: junk}
+    sales = f"{SALES_HEADER}\n1,5,3/4/2015,{amounts['Sales']},2,1,0,0,1"
+    stores = f"{STORE_HEADER}\n1,a,c,{amounts['CompetitionDistance']},,,0,,,"
+    with pytest.raises(PySparkException, match=f"Cannot read {column} from '{junk}'"):
+        data_quality.panel_from_exports(spark, *exports(tmp_path, sales, stores))
+
+
+def test_extra_columns_of_both_exports_reach_the_panel(spark, tmp_path):
+    sales, stores = f"{SALES_HEADER},Note\n1,5,3/4/2015,5,2,1,0,0,1,x", f"{STORE_HEADER},Note,m.2\n1,a,c,,,,0,,,,y,z"
+    panel = data_quality.panel_from_exports(spark, *exports(tmp_path, sales, stores))
+    assert list(panel.first().asDict().items())[-3:] == [("Note", "x"), ("Note_store", "y"), ("m.2", "z")]
+
+
 def test_an_impossible_date_in_an_export_is_an_error(spark, tmp_path):
     with pytest.raises(PySparkException, match="Cannot read Date from '31/02/2015'"):
         data_quality.panel_from_exports(spark, *exports(tmp_path, f"{SALES_HEADER}\n1,5,31/02/2015,5,2,1,0,0,1"))

@@ -8,7 +8,18 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, records, report, run_sql, store, write_tables
+from tests.support import (
+    SMALL_BOOSTING,
+    SMALL_FOREST,
+    SMALL_HIST_BOOSTING,
+    assert_same_rows,
+    day,
+    records,
+    report,
+    run_sql,
+    store,
+    write_tables,
+)
 from tillcast.errors import InputError, MissingDataError
 from tillcast.operators import backtests, holdout
 from tillcast.operators.features import FEATURES
@@ -18,6 +29,12 @@ from tillcast.plans import backtesting
 from tillcast.plans.backtesting_sql import BASELINE_LEADERBOARD_SQL
 from tillcast.sources.tables import read_tables
 
+TREE_JOBS = {
+    backtesting.backtest_report: SMALL_BOOSTING,
+    backtesting.random_forest_backtest: SMALL_FOREST,
+    backtesting.hist_boosting_backtest: SMALL_HIST_BOOSTING,
+}
+
 
 def wape(scored):
     return (scored.actual - scored.predicted).abs().sum() / scored.actual.sum()
@@ -71,13 +88,14 @@ def test_walk_forward_refits_on_all_earlier_rows(spark, request, chains, chain):
 
 @pytest.fixture(scope="module")
 def tree_backtests(spark, chains, start_cases):
-    return start_cases(test_trees_beat_both_baselines, lambda job, chain: job(spark, chains[chain]).toPandas())
+    def run(job, chain):
+        return job(spark, chains[chain], learner=TREE_JOBS[job]).toPandas()
+
+    return start_cases(test_trees_beat_both_baselines, run)
 
 
 @pytest.mark.parametrize("chain", ["odd", "sample"])
-@pytest.mark.parametrize(
-    "job", [backtesting.backtest_report, backtesting.random_forest_backtest, backtesting.hist_boosting_backtest]
-)
+@pytest.mark.parametrize("job", TREE_JOBS)
 def test_trees_beat_both_baselines(tree_backtests, chains, job, chain):
     scored, baselines = tree_backtests(job=job, chain=chain), baselines_of(chains[chain])
     assert len(scored) == baselines.validation_rows[0]
@@ -93,7 +111,7 @@ def test_a_backtest_has_the_band_of_its_own_residuals(spark, odd_dir):
 
 
 def test_the_leaderboard_ranks_four_models_and_reports_their_seconds(spark, odd_dir, tmp_path):
-    board = backtesting.model_leaderboard(spark, odd_dir, output_dir=str(tmp_path)).toPandas()
+    board = backtesting.model_leaderboard(spark, odd_dir, learner=SMALL_BOOSTING, output_dir=str(tmp_path)).toPandas()
     baselines = baselines_of(odd_dir)
     assert list(board.wape_rank) == [1, 2, 3, 4] and board.wape.is_monotonic_increasing
     assert set(board.model_name[:2]) == {"ridge", "boosted_trees"}
@@ -103,8 +121,16 @@ def test_the_leaderboard_ranks_four_models_and_reports_their_seconds(spark, odd_
     assert [float(row.fit_seconds) > 0 for row in written] == [True, True, False, False]
 
 
+def test_the_quick_leaderboard_fits_every_model_on_all_train_rows(spark, odd_dir):
+    learners = (Ridge(), RandomForest(1, 2), HistBoosting(1, 2), BoostedTrees(1, 2))
+    board = backtesting.quick_model_leaderboard(spark, odd_dir, learners=learners).toPandas()
+    assert list(board.wape_rank) == [1, 2, 3, 4, 5, 6] and board.wape.is_monotonic_increasing
+    assert set(board.model_name) > {learner.name for learner in learners}
+    assert set(board.training_rows) == set(baselines_of(odd_dir).training_rows)
+
+
 def test_a_quick_trial_learns_from_the_tail_only(sample_data):
-    assert backtests.run_trials(sample_data, [Ridge()], tail_rows=500)[0].model.training_rows == 500
+    assert backtests.run_trials(sample_data, [Ridge()], sample_data.trial_set(500))[0].model.training_rows == 500
 
 
 def test_importances_are_shares_in_rank_order(spark, odd_dir):
@@ -143,6 +169,14 @@ def test_a_fit_depends_neither_on_the_input_layout_nor_on_validation_sales(spark
     assert_same_rows(backtests.score(refitted, odd_data.validation), backtests.score(odd_model, odd_data.validation))
 
 
+def test_the_partitions_of_a_fit_follow_its_settings_alone(odd_data):
+    learner = BoostedTrees(trees=2, max_depth=3, row_share=0.5, rows_per_partition=500)
+    train = odd_data.training_set
+    narrow, wide = (replace(train, rows=train.rows.repartition(cores)).fit(learner) for cores in (1, 7))
+    assert narrow.settings["rows_per_partition"] == 500
+    assert_same_rows(backtests.score(narrow, odd_data.validation), backtests.score(wide, odd_data.validation))
+
+
 def test_a_short_history_cannot_be_trained_on(spark, tmp_path):
     data_dir = write_tables(tmp_path, store_days=[report(1, day(n), 5.0) for n in range(70)], store_master=[store(1)])
     with pytest.raises(InputError, match="no rows to train on"):

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.support import day, frame, report
-from tillcast.operators import features, issued
-from tillcast.operators.panel import current_days, whole_current_days
+from tests.support import assert_same_rows, day, frame, report
+from tillcast.operators import features, issued, monitoring
+from tillcast.operators.panel import current_days, superseded_reports, whole_current_days
+from tillcast.operators.skew import HOT_KEY_ROWS, salted_join
 from tillcast.plans import commercial, forecast_review
+from tillcast.sources import workspace
 from tillcast.sources.stored_tables import BatchLog, by_month
 from tillcast.sources.tables import read_tables
 from tillcast.sources.workspace import BROADCAST_ROW_LIMIT, lookup_table
@@ -74,6 +76,36 @@ def test_a_batch_reads_its_dates_from_the_log_without_a_shuffle(spark, tmp_path,
     log = BatchLog(spark, str(tmp_path), by_month("sale_date"))
     reports = frame(spark, "store_days", [report(1, day(n), 1.0) for n in (0, 1, 40)])
     log.append(reports, 0)
-    plan = plan_of(log.read_dates_of(reports.where(f"sale_date = '{day(1)}'"), "sale_date"))
-    assert "Exchange" not in plan
-    assert re.search(r"PartitionFilters: .*202401.*\nPushedFilters: .*sale_date,2024-01-02", plan)
+    rows = log.read_dates_of(reports.where(f"sale_date = '{day(1)}'"), "sale_date")
+    plan = plan_of(rows)
+    assert "Exchange" not in plan and re.search(r"PushedFilters: .*sale_date,2024-01-02", plan)
+    assert ["month=202401" in name for name in rows.inputFiles()] == [True]
+
+
+def test_growth_shuffles_only_its_two_spans(spark, sample_dir, plan_of):
+    plan = plan_of(commercial.year_over_year_growth(spark, sample_dir))
+    assert re.search(r"PushedFilters: \[Or\(And\(GreaterThanOrEqual\(sale_date,2025-01-01\)", plan)
+
+
+def test_a_hot_store_day_is_salted_once_its_lookup_is_too_large_to_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_ROW_LIMIT", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    running_totals = [report(1, day(0), float(n)) for n in range(HOT_KEY_ROWS)]
+    reports = frame(session, "store_days", [*running_totals, report(2, day(0), 1.0), report(2, day(0), 2.0)])
+    statuses = current_days(reports).selectExpr("*", "is_open AS actual_open", "0 AS planned_open")
+    alerts = monitoring.schedule_alerts(reports.withColumnRenamed("is_open", "actual_open"), statuses)
+    for rows, count in ((superseded_reports(reports), HOT_KEY_ROWS), (alerts, HOT_KEY_ROWS + 2)):
+        assert re.search(r"hashpartitioning\(store_id#\d+L, sale_date#\d+, .*join_salt", plan_of(rows))
+        assert rows.count() == count
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(0, 9_000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = session.range(100).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, lookup, ["key"], "left")
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    assert len({row.task for row in joined.selectExpr("*", "spark_partition_id() AS task").collect() if row.key == 0}) > 3

@@ -1,18 +1,17 @@
 """Calendars, and forecasts that feed on themselves."""
 
-from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_chain import LAST_DAY
-from tests.support import assert_same_rows, day, frame, records, report
+from tests.support import SMALL_BOOSTING, assert_same_rows, day, frame, records, report, store, write_tables
 from tillcast.errors import InputError
 from tillcast.operators import backtests, calendars, features
+from tillcast.operators.learners import BoostedTrees
 from tillcast.operators.panel import current_days
-from tillcast.operators.recursion import RUNAWAY_FACTOR, recursive_forecast
 from tillcast.plans import scenarios
 from tillcast.sources.tables import read_tables
 
@@ -74,11 +73,29 @@ def test_an_unusable_calendar_is_refused(first_days):
             calendars.checked_calendar(unusable, LAST_DAY)
 
 
-def test_forecasts_cannot_run_away(spark, odd_dir, odd_data, odd_model, first_days):
-    (stores,) = read_tables(spark, odd_dir, "store_master")
-    model = replace(odd_model, highest_sales=1.0)
-    forecast = recursive_forecast(model, features.store_series(odd_data.rows), stores, first_days.limit(3))
-    assert forecast.agg(F.max("forecast_sales")).first()[0] == RUNAWAY_FACTOR
+def test_a_replay_uses_only_what_was_known_at_the_cutoff(spark, tmp_path):
+    # Promotions double sales. None fell in the 42 days before the cutoff, day 126, so the template has none.
+    promo_days = {60, 65, 70, 75, 126, 127}
+    reports = [report(1, day(n), 200.0 if n in promo_days else 100.0, promo=int(n in promo_days)) for n in range(168)]
+    reports.append(report(1, day(129), 900.0))
+    in_time, too_late = datetime.combine(day(125), time.max), datetime.combine(day(126), time.min)
+    plans = [
+        {"plan_id": 1, "store_id": 1, "plan_date": day(126), "promo": 1, "approved_at": in_time},
+        {"plan_id": 2, "store_id": 1, "plan_date": day(127), "promo": 1, "approved_at": too_late},
+        {"plan_id": 3, "store_id": 1, "plan_date": day(128), "is_open": 0, "approved_at": in_time},
+    ]
+    data_dir = write_tables(tmp_path, store_days=reports, store_master=[store(1)], planned_days=plans)
+    learner = BoostedTrees(trees=1, max_depth=1, row_share=1, feature_share=1)
+    replayed = scenarios.scenario_backtest(spark, data_dir, learner=learner, output_dir=f"{tmp_path}/out")
+
+    rows = records(replayed, "calendar_name", "horizon_day")
+    expected = {"template": [100, 100, 100], "approved": [200, 100, 0], "actual": [200, 200, 100]}
+    assert len(rows) == 3 * 42
+    for name, first_days in expected.items():
+        assert [rows[name, n].forecast_sales for n in range(1, 43)] == pytest.approx(first_days + [100] * 39)
+    written = spark.read.csv(f"{tmp_path}/out/scenario_accuracy", header=True, inferSchema=True)
+    overall = dict(written.where("horizon_day IS NULL").select("calendar_name", "wape").collect())
+    assert overall == pytest.approx({"template": 1000 / 5200, "approved": 1000 / 5200, "actual": 800 / 5200})
 
 
 def test_the_comparison_totals_two_separate_forecasts(spark, odd_dir, odd_model_dir, first_days):
@@ -96,11 +113,12 @@ def test_the_comparison_totals_two_separate_forecasts(spark, odd_dir, odd_model_
         assert (row.open_days, row.promo_days) == (len(promos), promos.count(1))
 
 
-def test_the_default_model_keeps_each_stores_level_and_expects_promotions_to_sell(spark, sample_dir, sample_data):
+def test_boosting_keeps_each_stores_level_and_expects_promotions_to_sell(spark, sample_dir, sample_data):
     recent = sample_data.validation.groupBy("store_id").agg(
         F.avg("sales_amount").alias("level"), F.count("*").alias("n")
     )
-    compared = scenarios.promo_scenario_comparison(spark, sample_dir).join(recent, "store_id", "left").toPandas()
+    compared = scenarios.promo_scenario_comparison(spark, sample_dir, learner=SMALL_BOOSTING)
+    compared = compared.join(recent, "store_id", "left").toPandas()
     established = compared[(compared.n >= 28) & (compared.open_days > 0)]
     assert np.isclose(established.planned_sales / established.open_days, established.level, rtol=0.25).mean() >= 0.75
     assert compared.planned_sales.sum() > compared.no_promo_sales.sum()

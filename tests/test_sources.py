@@ -17,7 +17,7 @@ from tillcast.sources.reports import publishing, read_published, write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.stored_tables import BatchLog, KeyedTable, by_month
 from tillcast.sources.tables import read_tables
-from tillcast.sources.workspace import materialize, releasing_intermediates, shared_folder, small_table
+from tillcast.sources.workspace import checkpoint, materialize, releasing_intermediates, shared_folder, small_table
 
 
 def test_one_error_names_all_absent_tables(spark, tmp_path):
@@ -59,6 +59,26 @@ def test_intermediates_go_to_the_shared_folder_and_leave_with_their_block(spark)
     assert kept.count() == 2
 
 
+def test_checkpoints_leave_with_their_block(spark):
+    def checkpoints():
+        return files.find(spark, spark.sparkContext.getCheckpointDir(), "rdd-*")
+
+    shared_folder(spark)
+    before = checkpoints()
+    with releasing_intermediates():
+        assert checkpoint(spark.range(3)).count() == 3
+        assert len(checkpoints()) == len(before) + 1
+    assert checkpoints() == before
+
+
+def test_a_local_session_without_a_shared_folder_works_in_its_warehouse(spark, tmp_path):
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    folder = shared_folder(SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert chosen == [folder] and list(tmp_path.iterdir()) == [Path(folder)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -102,6 +122,14 @@ def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
     assert amounts(log) == [0, 2, 40]
 
 
+def test_a_log_compacts_its_batches_even_if_they_are_repeated(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), by_month("sale_date"), slots=3)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        log.append(frame(spark, "store_days", [report(1, day(batch_id), float(batch_id))]), batch_id)
+        assert amounts(log) == list(range(batch_id + 1))
+    assert len(log.read().inputFiles()) == 3
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     history = KeyedTable(spark, f"{tmp_path}/history", by_month("sale_date"), DAY_KEY, version=["report_id"])
@@ -130,13 +158,13 @@ def test_an_upsert_leaves_other_partitions_alone(table):
     assert set(Path(table.path, "month=202402").iterdir()) == february
 
 
-def test_a_stop_while_partitions_are_swapped_loses_nothing(table, monkeypatch):
-    def lose_partition_and_stop(self):
-        for part in Path(self.path, "month=202401").glob("*.parquet"):
-            part.write_bytes(b"")
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_publish_staged", lose_partition_and_stop)
-        upsert(table, (0, 5.0, 11))
+def test_a_stop_while_partitions_are_swapped_loses_nothing(table):
+    # What a killed run leaves: the new partition still staged, and the old one already gone.
+    upsert(table, (0, 5.0, 11))
+    staging = Path(table.path, ".spark-staging-killed")
+    staging.mkdir()
+    Path(table.path, "month=202401").rename(staging / "month=202401")
+    (staging / "_SUCCESS").touch()
     assert amounts(table) == [5, 2, 3]
+    upsert(table, (0, 6.0, 12))
+    assert amounts(table) == [6, 2, 3]

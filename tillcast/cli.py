@@ -111,6 +111,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, required
     if hint is Learner:
         command.add_argument("--model", choices=LEARNERS, help="use this model with its full default settings")
         command.add_argument("--set", action="append", metavar="SETTING=VALUE", help="override a model setting")
+    elif hint == tuple[Learner, ...]:
+        command.add_argument(flag, nargs="*", choices=LEARNERS, help="compare these models")
+        command.add_argument(
+            "--set-for", action="append", metavar="MODEL.SETTING=VALUE", help="override a compared model's setting"
+        )
     elif dataclasses.is_dataclass(hint):
         for field in dataclasses.fields(hint):
             _add_option(command, field.name, field.type)
@@ -123,10 +128,25 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: Any, required
 def _value(name: str, default: Any, given: dict[str, Any]) -> Any:
     """A parameter's default, with whatever the command line says about it or its fields."""
     if isinstance(default, Learner):
-        overrides = {key: json.loads(text) for key, _, text in (item.partition("=") for item in given.get("set", []))}
-        if "model" in given:
-            return learner_named(given["model"], **overrides)
-        return learner_named(default.name, **dataclasses.asdict(default) | overrides)
+        return _adjusted(given.get("model", default.name), [default], _overrides(given.get("set", [])))
+    if isinstance(default, tuple):
+        settings = {model: {} for model in given.get(name, [learner.name for learner in default])}
+        for key, value in _overrides(given.get("set_for", [])).items():
+            model, _, setting = key.partition(".")
+            if model not in settings:
+                raise ValueError(f"{model} is not among the compared models: {', '.join(settings)}")
+            settings[model][setting] = value
+        return tuple(_adjusted(model, default, overrides) for model, overrides in settings.items())
     if dataclasses.is_dataclass(default):
         return type(default)(**{field: _value(field, value, given) for field, value in vars(default).items()})
     return given.get(name, default)
+
+
+def _overrides(assignments: Sequence[str]) -> dict[str, Any]:
+    return {key: json.loads(text) for key, _, text in (item.partition("=") for item in assignments)}
+
+
+def _adjusted(model: str, defaults: Sequence[Learner], overrides: dict[str, Any]) -> Learner:
+    """The named model with the job's default settings for it, or else its own, and then the overrides."""
+    settings = next((dataclasses.asdict(default) for default in defaults if default.name == model), {})
+    return learner_named(model, **settings | overrides)

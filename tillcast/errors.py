@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class MissingDataError(FileNotFoundError):
     """An input table, a saved model or a published report is not where it should be."""
+
+
+class DivergenceError(ArithmeticError):
+    """A model fed on its own forecasts until they were no longer finite."""

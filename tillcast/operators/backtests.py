@@ -4,7 +4,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +17,26 @@ from tillcast.functions.metrics import measures
 from tillcast.functions.numeric import total
 from tillcast.functions.trading import zero_when_closed
 from tillcast.operators import accuracy, baselines, holdout
-from tillcast.operators.features import FEATURES, coded_days, median_distance, store_weights, with_features
+from tillcast.operators.features import (
+    FEATURES,
+    coded_days,
+    median_distance,
+    store_weights,
+    with_distance_fill,
+    with_features,
+    with_holiday_code,
+)
 from tillcast.operators.holdout import HOLDOUT_DAYS
 from tillcast.operators.learners import Learner
-from tillcast.operators.models import SalesModel, fit_model
-from tillcast.operators.panel import join_stores, select_slice
+from tillcast.operators.models import SalesModel, TrainingSet
+from tillcast.operators.panel import join_stores, latest_date, select_slice, store_coverage
 from tillcast.operators.selection import last_rows
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.workspace import materialize, small_table
 
+# What a stored feature table holds: the target, the model inputs, and what reports on them need besides.
+MODELLING_COLUMNS = ("sale_date", "sales_amount", *FEATURES, "customers", "distance_imputed")
+
 _WALK_FORWARD_DDL = (
     "fold INT, policy STRING, window_start DATE, "
     "training_rows BIGINT, validation_rows BIGINT, wape DOUBLE, bias DOUBLE"
@@ -51,9 +62,21 @@ class ModellingData:
         """The rows that a model is evaluated on."""
         return holdout.validation_rows(self.rows)
 
+    @cached_property
+    def training_set(self) -> TrainingSet:
+        """All train rows, for models that may be saved or score any days."""
+        return TrainingSet.describe(self.train, self.distance_fill)
+
+    def trial_set(self, tail_rows: int | None = None) -> TrainingSet:
+        """All train rows, or for a quick look the last ones, for models that only score the validation rows."""
+        train = self.train
+        if tail_rows is not None:
+            train = materialize(spread_by_store(last_rows(train, train, tail_rows), tail_rows))
+        return TrainingSet.describe(train, self.distance_fill, only_for=self.validation)
+
     def fit(self, learner: Learner) -> SalesModel:
         """The learner fitted on all train rows."""
-        return fit_model(learner, self.train, self.distance_fill)
+        return self.training_set.fit(learner)
 
     def checked_sizes(self) -> dict[str, int]:
         """The sizes of both splits. Fails if either is empty."""
@@ -73,30 +96,39 @@ class Trial:
 
 
 def define(reports: DataFrame, stores: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> ModellingData:
-    """The modelling data as a plan that has not run yet, for work that reads it only once.
+    """The modelling data as a plan that has not run yet, for work that reads it only once."""
+    return define_on_days(coded_days(reports), store_weights(store_coverage(reports), stores), stores, holdout_days)
 
-    The shuffle for the windows fixes the rows' partitions and order by their keys alone. A seeded
-    learner therefore draws the same rows whatever the input order, and when a lost task is repeated.
-    """
-    weights = store_weights(reports, stores)
+
+def define_on_days(days: DataFrame, weights: DataFrame, stores: DataFrame, holdout_days: int) -> ModellingData:
+    """As :func:`define`, where the current days and the stores' weights are already at hand."""
     distance_fill, (last_day, day_count) = run_together(
-        reports.sparkSession,
+        days.sparkSession,
         partial(median_distance, weights),
         weights.agg(F.max("last_date"), total("reported_days")).first,
     )
     cutoff = period_start(last_day, holdout_days)
-    days = spread_by_store(coded_days(reports), day_count)
-    rows = holdout.with_split(with_features(days, stores, distance_fill), cutoff)
-    columns = ["sale_date", "sales_amount", "customers", "distance_imputed", "split", *FEATURES]
-    return ModellingData(rows.select(columns), distance_fill, cutoff, last_day)
+    rows = with_features(spread_by_store(with_holiday_code(days), day_count), stores, distance_fill)
+    return ModellingData(holdout.with_split(rows.select(*MODELLING_COLUMNS), cutoff), distance_fill, cutoff, last_day)
 
 
-def prepare(reports: DataFrame, stores: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> ModellingData:
+def stored(data: ModellingData) -> ModellingData:
     """The modelling data, computed and stored once for all the passes and fits of a run."""
-    data = define(reports, stores, holdout_days)
     return replace(data, rows=materialize(data.rows))
 
 
+def prepare(reports: DataFrame, stores: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> ModellingData:
+    """The :func:`stored` modelling data of the input tables."""
+    return stored(define(reports, stores, holdout_days))
+
+
+def from_features(features: DataFrame, distance_fill: float | None, holdout_days: int = HOLDOUT_DAYS) -> ModellingData:
+    """The modelling data of a feature table that an earlier job has stored."""
+    last_day = latest_date(features)
+    cutoff = period_start(last_day, holdout_days)
+    return ModellingData(holdout.with_split(features, cutoff), distance_fill, cutoff, last_day)
+
+
 def score(model: SalesModel, features: DataFrame, *kept: str) -> DataFrame:
     """The key, ``actual``, any ``kept`` columns and ``predicted`` of each feature row."""
     return model.predict(features).selectExpr(*DAY_KEY, "sales_amount AS actual", *kept, "predicted")
@@ -108,30 +140,29 @@ def score_days(model: SalesModel, features: DataFrame, start: date | None = None
     return scored.select(*DAY_KEY, "is_open", "actual", zero_when_closed(F.col("predicted")).alias("predicted"))
 
 
-def run_trial(data: ModellingData, learner: Learner, train: DataFrame | None = None) -> Trial:
-    """Fit a learner on all train rows, or on the given ones, and predict the validation rows."""
-    started = time.perf_counter()
-    model = fit_model(learner, data.train if train is None else train, data.distance_fill)
-    pairs = materialize(score(model, data.validation, "promo", "is_open", "customers"))
-    return Trial(model, pairs, time.perf_counter() - started)
+def backtest(data: ModellingData, model: SalesModel) -> DataFrame:
+    """A model's stored predictions of the validation rows. The model may have been fitted on other data."""
+    validation = with_distance_fill(data.validation, model.distance_fill)
+    return materialize(score(model, validation, "promo", "is_open", "customers"))
 
 
-def run_trials(data: ModellingData, learners: Sequence[Learner], tail_rows: int | None = None) -> list[Trial]:
-    """One trial per kind of learner, side by side. For a quick look, fit only the last ``tail_rows``.
+def run_trials(data: ModellingData, learners: Sequence[Learner], train: TrainingSet) -> list[Trial]:
+    """One trial per kind of learner, one after another so that each is timed alone.
 
-    Of two learners of the same kind, the last counts.
+    Of two learners of the same kind, the last counts. The seconds leave out the statistics that all share.
     """
-    train = data.train
-    if tail_rows is not None:
-        train = materialize(spread_by_store(last_rows(train, train, tail_rows), tail_rows))
-    by_name = {learner.name: learner for learner in learners}
-    return run_together(train.sparkSession, *[partial(run_trial, data, learner, train) for learner in by_name.values()])
-
-
-def banded_report(trial: Trial, stores: DataFrame) -> DataFrame:
-    """The trial's predictions with their store's segment and an empirical 90% band."""
-    return join_stores(accuracy.with_own_band(trial.pairs), stores).select(
-        *trial.pairs.drop("predicted").columns,
+    trials = []
+    for learner in {learner.name: learner for learner in learners}.values():
+        started = time.perf_counter()
+        model = train.fit(learner)
+        trials.append(Trial(model, backtest(data, model), time.perf_counter() - started))
+    return trials
+
+
+def banded_report(pairs: DataFrame, stores: DataFrame) -> DataFrame:
+    """A backtest's predictions with their store's segment and an empirical 90% band."""
+    return join_stores(accuracy.with_own_band(pairs), stores).select(
+        *pairs.drop("predicted").columns,
         "store_type",
         "assortment",
         "predicted",
@@ -174,7 +205,7 @@ def walk_forward(data: ModellingData, learner: Learner, folds: int, fold_days: i
 
     def fit_before(start: date | None) -> SalesModel | None:
         train = eligible.where(days_since(start) < 0)
-        return None if train.isEmpty() else fit_model(learner, train, data.distance_fill)
+        return None if train.isEmpty() else TrainingSet.describe(train, data.distance_fill, eligible).fit(learner)
 
     def evaluate(fold: int, policy: str, model: SalesModel | None) -> dict[str, Any]:
         window = eligible.where(days_since(starts[fold]).between(0, fold_days - 1))

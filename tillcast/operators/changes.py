@@ -1,68 +1,135 @@
-"""What delivered rows change in an existing table, and which features that reaches."""
+"""What delivered rows change in a base table, when they did, and which features that reaches."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import date_literal
 from tillcast.functions.history import HISTORY_ROWS, store_timeline
 from tillcast.operators.deliveries import LINE_KEY
-from tillcast.operators.features import with_history_features
+from tillcast.operators.features import HISTORY_FEATURES, latest_days, with_history_features
 from tillcast.operators.panel import newest_rows
+from tillcast.sources.schemas import DAY_KEY, STORE_ATTRIBUTES
+from tillcast.sources.workspace import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
+# Most stores have all the rows that a feature looks back on within this many days.
+_USUAL_LOOKBACK_DAYS = HISTORY_ROWS + 14
 
-def as_unchanged(existing: DataFrame) -> DataFrame:
-    """Existing rows in the shape of :func:`label_changes`. Having no file, they yield to any delivery."""
-    return existing.selectExpr(
-        "*",
-        "bigint(NULL) AS file_id",
-        "int(NULL) AS line_no",
-        f"'{UNCHANGED}' AS outcome",
-        "'' AS changed_columns",
+
+def merge(base: DataFrame, delivered: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The rows of a merged table that base rows and deliveries add or change, given its ``stored`` rows.
+
+    A key has the values of its last delivered line, by file and then line, or else those of its base row
+    with the highest ``report_id``. A delivered row keeps the base row that it ``replaced``, so ``outcome`` and
+    ``changed_columns`` stay right whichever of the two changes later. Nulls compare as equal.
+    """
+    columns = [name for name in base.columns if name != "report_id"]
+    values = [name for name in columns if name not in keys]
+    as_base, as_delivery = F.struct("report_id", *values), F.struct(*LINE_KEY, *values)
+    newest = newest_rows(delivered, keys, LINE_KEY).select(*keys, as_delivery.alias("delivery"))
+    rows = base.select(*keys, as_base.alias("base")).join(newest, list(keys), "full")
+    if stored is not None:
+        was_delivered = F.isnotnull("file_id")
+        before = stored.select(
+            *keys,
+            F.when(was_delivered, F.col("replaced")).otherwise(as_base).alias("old_base"),
+            F.when(was_delivered, as_delivery).alias("old_delivery"),
+        )
+        rows = (
+            rows.join(before, list(keys), "left")
+            .withColumn("base", F.expr("if(base IS NULL OR base.report_id < old_base.report_id, old_base, base)"))
+            .withColumn("delivery", F.greatest("delivery", "old_delivery"))
+            .where("NOT (base <=> old_base AND delivery <=> old_delivery)")
+        )
+
+    outcome = F.when(F.isnull("base"), INSERTED).when(F.col("changed_columns") != "", UPDATED).otherwise(UNCHANGED)
+    final = {name: F.expr(f"if(delivery IS NULL, base.{name}, delivery.{name})") for name in values}
+    return rows.withColumns(final | {"changed_columns": _differing("delivery", "base", values)}).select(
+        *columns,
+        outcome.alias("outcome"),
+        "changed_columns",
+        "base.report_id",
+        *[f"delivery.{name}" for name in LINE_KEY],
+        F.when(F.isnotnull("delivery"), F.col("base")).alias("replaced"),
     )
 
 
-def label_changes(delivered: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last delivered row of each key, with its ``outcome`` and the ``changed_columns``.
+def store_versions(stores: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The runs of dates on which a store had the same attributes, from rows with their file's ``received_at``.
 
-    Later files beat earlier ones, and later lines earlier ones. Nulls compare as equal.
+    A delivery counts from the day after its arrival, unless a higher file or line has come by then.
     """
-    values = [name for name in existing.columns if name not in keys]
-    earlier = existing.select(*keys, F.struct(*values).alias("earlier"))
-    differing = ", ".join(f"if({name} <=> earlier.{name}, NULL, '{name}')" for name in values)
-    outcome = (
-        F.when(F.isnull("earlier"), INSERTED).when(F.col("changed_columns") != "", UPDATED).otherwise(UNCHANGED)
-    )
+    state = F.struct(*LINE_KEY, F.struct(*STORE_ATTRIBUTES).alias("attributes"))
+    dated = delivered.withColumn("valid_from", F.date_add(F.col("received_at").cast("date"), 1))
+    events = dated.unionByName(stores, allowMissingColumns=True).groupBy("store_id", "valid_from")
+    in_order = Window.partitionBy("store_id").orderBy("valid_from")
     return (
-        newest_rows(delivered, keys, LINE_KEY)
-        .join(earlier, list(keys), "left")
-        .withColumn("changed_columns", F.expr(f"if(earlier IS NULL, '', concat_ws(',', {differing}))"))
-        .select(*existing.columns, *LINE_KEY, outcome.alias("outcome"), "changed_columns")
+        events.agg(F.max(state).alias("state"))
+        .withColumn("now", F.max("state").over(in_order)["attributes"])
+        .withColumn("before", F.lag("now").over(in_order))
+        .where("NOT now <=> before")
+        .select(
+            "store_id",
+            F.row_number().over(in_order).alias("version_no"),
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"),
+            "now.*",
+            _differing("now", "before", STORE_ATTRIBUTES).alias("changed_columns"),
+        )
     )
 
 
-def reached_features(merged_days: DataFrame) -> DataFrame:
-    """Fresh history features of the days that were delivered, or have a delivered day within reach.
+def join_versions(days: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the store's version that was valid on each day, or nulls if there was none yet."""
+    covers = "coalesce(sale_date >= valid_from, true) AND coalesce(sale_date <= valid_to, true)"
+    versions = versions.withColumnRenamed("store_id", "version_of")
+    return days.join(versions, F.expr(f"store_id = version_of AND {covers}"), "left").drop("version_of")
+
+
+def days_around(changed: DataFrame, days: DataFrame) -> DataFrame:
+    """The days of the stores that have changed, from just far enough before each one's first change.
 
-    ``is_affected`` marks those within reach of an inserted or updated day. The others matter too, for
-    a delivery that restores the reported values undoes an earlier one. Stores without any delivery
-    are left out before the windows are computed.
+    Older days are read only for stores whose history has a gap there, or is short.
+    """
+    starts = changed.groupBy("store_id").agg(F.min("sale_date").alias("first_change"))
+    starts = materialize(starts.withColumn("since", F.date_sub("first_change", _USUAL_LOOKBACK_DAYS)))
+    earliest = date_literal(starts.agg(F.min("since")).first()[0])
+    recent = days.where(F.col("sale_date") >= earliest).join(starts, "store_id").where("sale_date >= since")
+    lead_ins = recent.groupBy("store_id", "since").agg(F.expr("count_if(sale_date < first_change) AS lead_in"))
+    short = materialize(lead_ins.where(F.col("lead_in") < HISTORY_ROWS))
+    if short.isEmpty():
+        return recent.select(days.columns)
+    older = latest_days(days.join(short, "store_id").where("sale_date < since"))
+    return recent.select(days.columns).union(older.select(days.columns))
+
+
+def merged_features(days: DataFrame, is_changed: Column | None = None) -> DataFrame:
+    """The history features of merged days: of all, or of those that are changed or have a changed day in reach.
+
+    ``is_affected`` marks the days that have an inserted or updated one in reach.
     """
-    delivered = F.isnotnull("file_id")
 
     def within_reach(of: Column) -> Column:
         so_far = store_timeline().rowsBetween(Window.unboundedPreceding, 0)
-        return F.col("row_no") - F.max(F.when(of, F.col("row_no"))).over(so_far) <= HISTORY_ROWS
+        distance = F.col("row_no") - F.max(F.when(of, F.col("row_no"))).over(so_far)
+        return F.coalesce(distance <= HISTORY_ROWS, F.lit(False))
 
-    days = merged_days.join(merged_days.where(delivered).select("store_id").distinct(), "store_id", "left_semi")
+    reached = F.lit(True) if is_changed is None else within_reach(is_changed)
     return (
         with_history_features(days)
         .withColumn("row_no", F.row_number().over(store_timeline()))
-        .withColumns({"reached": within_reach(delivered), "is_affected": within_reach(F.col("outcome") != UNCHANGED)})
+        .withColumns({"reached": reached, "is_affected": within_reach(F.col("outcome") != UNCHANGED)})
         .where("reached")
-        .drop("row_no", "reached")
+        .select(*DAY_KEY, "sales_amount", *HISTORY_FEATURES, "is_affected")
     )
+
+
+def _differing(now: str, before: str, values: Sequence[str]) -> Column:
+    """The names of the fields in which two structs differ, or nothing if either is null."""
+    names = ", ".join(f"if({now}.{name} <=> {before}.{name}, NULL, '{name}')" for name in values)
+    return F.expr(f"if({now} IS NULL OR {before} IS NULL, '', concat_ws(',', {names}))")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import encodings, history
 from tillcast.functions.history import HISTORY_ROWS, LAG_FEATURES, ROLLING_FEATURES
 from tillcast.functions.numeric import relative_change
-from tillcast.operators.panel import current_days, join_stores, store_coverage
+from tillcast.operators.panel import current_days, join_stores
 from tillcast.operators.quantiles import table_medians
 from tillcast.sources.workspace import materialize
 
@@ -72,10 +72,9 @@ def with_holiday_code(rows: DataFrame) -> DataFrame:
     return rows.withColumn("state_holiday_code", encodings.holiday_code()).drop("state_holiday")
 
 
-def store_weights(reports: DataFrame, stores: DataFrame) -> DataFrame:
-    """A stored table of the reporting stores' ``reported_days``, ``last_date`` and competitor distance."""
-    coverage = join_stores(store_coverage(reports), stores)
-    return materialize(coverage.select("reported_days", "last_date", "competition_distance"))
+def store_weights(coverage: DataFrame, stores: DataFrame) -> DataFrame:
+    """A stored table of the reporting stores' coverage, with their competitor's distance."""
+    return materialize(join_stores(coverage, stores).select(*coverage.columns, "competition_distance"))
 
 
 def median_distance(weights: DataFrame) -> float | None:
@@ -97,6 +96,12 @@ def with_advance_features(
     )
 
 
+def with_distance_fill(features: DataFrame, distance_fill: float | None) -> DataFrame:
+    """Feature rows as they would be with another value for unknown distances, such as a saved model's."""
+    distance = F.when(F.col("distance_imputed"), distance_fill).otherwise(F.col("competition_distance"))
+    return features.withColumn("competition_distance", distance)
+
+
 def with_history_features(days: DataFrame) -> DataFrame:
     """Add lags and rolling statistics. Filter on dates or opening only afterwards, as rows count."""
     return days.withColumns(history.window_features())

@@ -1,7 +1,8 @@
 """The candidate models and their settings. Each becomes a Spark ML regressor of log sales."""
 
+import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.ml import Estimator
@@ -30,6 +31,20 @@ class Learner(ABC):
         """These settings, limited for a quick run."""
         return self
 
+    def partitions(self, rows: int) -> int | None:
+        """How many partitions a fit on so many rows must have, or None if the model does not depend on it."""
+        return None
+
+
+@dataclass(frozen=True)
+class TreeLearner(Learner):
+    """Spark seeds its sampling per partition, so their size is a setting and never follows the cluster's."""
+
+    rows_per_partition: int = field(default=80_000, kw_only=True)
+
+    def partitions(self, rows: int) -> int:
+        return math.ceil(rows / self.rows_per_partition)
+
 
 @dataclass(frozen=True)
 class Ridge(Learner):
@@ -48,7 +63,7 @@ class Ridge(Learner):
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
+class RandomForest(TreeLearner):
     """The mean of deep trees, each grown on a bootstrap sample."""
 
     name = "random_forest"
@@ -75,7 +90,7 @@ class RandomForest(Learner):
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
+class BoostedTrees(TreeLearner):
     """Gradient boosting with squared error: the default model. Spark's trees have no leaf penalties."""
 
     name = "boosted_trees"
@@ -122,12 +137,6 @@ class HistBoosting(BoostedTrees):
 
 LEARNERS = {kind.name: kind for kind in (Ridge, RandomForest, HistBoosting, BoostedTrees)}
 
-# Spark makes one pass over the rows for every level of every boosted tree, so the full settings take
-# thousands of passes. These take a few dozen, and are what the jobs use unless they are given others.
-COMPACT_BOOSTED_TREES = BoostedTrees(trees=8, max_depth=7, learning_rate=0.5, min_leaf_rows=20, max_bins=128)
-COMPACT_HIST_BOOSTING = HistBoosting(trees=10, learning_rate=0.6, max_bins=64)
-COMPACT_RANDOM_FOREST = RandomForest(trees=8, max_depth=9)
-
 
 def learner_named(name: str, **settings: Any) -> Learner:
     """The model of that name with its full default settings, some of them overridden."""

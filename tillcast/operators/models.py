@@ -1,9 +1,8 @@
 """Fitting one model of log sales for all stores, and saving it with all that scoring needs."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date
-from functools import partial
 from typing import Any, Self
 
 from pyspark.ml import PipelineModel, Transformer
@@ -14,10 +13,11 @@ from pyspark.sql import functions as F
 from tillcast.concurrency import run_together
 from tillcast.errors import InputError, MissingDataError
 from tillcast.functions.numeric import non_negative
-from tillcast.operators.features import FEATURES
+from tillcast.operators.features import FEATURES, NULLABLE_FEATURES
 from tillcast.operators.learners import Learner, Target
 from tillcast.operators.scaling import Scaling, median_fill
 from tillcast.sources import files
+from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.workspace import small_table
 
 MODEL_FILE = "model.json"
@@ -35,7 +35,7 @@ class SalesModel:
     distance_fill: float | None
     training_rows: int
     train_end: date
-    highest_sales: float
+    train_digest: int | None
 
     def inputs(self, features: Sequence[str] = FEATURES) -> Column:
         """The named feature columns as an array of model inputs."""
@@ -88,37 +88,67 @@ class SalesModel:
             "scaling": Scaling(**saved["scaling"]),
             "train_end": date.fromisoformat(saved["train_end"]),
         }
-        return cls(**saved | restored)
-
-
-def fit_model(learner: Learner, train: DataFrame, distance_fill: float | None) -> SalesModel:
-    """Fit ``ln(1 + sales_amount)`` on all the given rows of a stored feature table. Nulls take the median."""
-    label = F.log1p("sales_amount").alias("label")
-    summary, fill, any_row = run_together(
-        train.sparkSession,
-        train.agg(F.count("*"), F.stddev_pop(label), F.max("sales_amount"), F.max("sale_date")).first,
-        partial(median_fill, train),
-        train.first,
-    )
-    rows, deviation, highest_sales, train_end = summary
-    if rows == 0:
-        raise InputError("There are no rows to train on: no store has enough history before the cutoff")
-
-    # Spark standardizes with variances from raw moments. Moving the origin to one of the rows changes no
-    # z-score, but it keeps them accurate and makes a constant feature exactly zero.
-    origin = {name: float(fill[name] if any_row[name] is None else any_row[name]) for name in FEATURES}
-    scaling = Scaling(fill, center=origin if learner.standardizes else {})
-    examples = train.select(array_to_vector(_inputs(scaling, FEATURES)).alias("features"), label)
-    return SalesModel(
-        name=learner.name,
-        settings=asdict(learner),
-        regressor=learner.estimator(Target(rows, deviation)).fit(examples),
-        scaling=scaling,
-        distance_fill=distance_fill,
-        training_rows=rows,
-        train_end=train_end,
-        highest_sales=highest_sales,
-    )
+        return cls(**{field.name: saved.get(field.name) for field in fields(cls)} | restored)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Train rows with the statistics that every learner needs of them, so that these are found once."""
+
+    rows: DataFrame
+    target: Target
+    fill: dict[str, float]
+    any_row: dict[str, float]
+    distance_fill: float | None
+    last_date: date
+    digest: int | None
+
+    @classmethod
+    def describe(cls, train: DataFrame, distance_fill: float | None, only_for: DataFrame | None = None) -> Self:
+        """Describe rows of a stored feature table. Fails if there are none.
+
+        Models that will score nothing but the rows ``only_for`` need medians only of the features that are
+        null there or in training, and no ``digest`` by which to recognize their train rows later.
+        """
+        nullable = [F.expr(f"bool_or({name} IS NULL) AS {name}") for name in NULLABLE_FEATURES]
+        digest = F.bit_xor(F.xxhash64("sales_amount", *FEATURES)) if only_for is None else F.lit(None)
+        summary, any_row, scored_nulls = run_together(
+            train.sparkSession,
+            train.agg(F.count("*"), F.stddev_pop(_label()), F.max("sale_date"), digest, *nullable).first,
+            train.first,
+            lambda: dict.fromkeys(NULLABLE_FEATURES, True) if only_for is None else only_for.agg(*nullable).first(),
+        )
+        count, deviation, last_date, digest = summary[:4]
+        if count == 0:
+            raise InputError("There are no rows to train on: no store has enough history before the cutoff")
+        to_fill = tuple(name for name in NULLABLE_FEATURES if summary[name] or scored_nulls[name])
+        fill = median_fill(train, to_fill) if to_fill else {}
+        filled_row = {name: float(fill[name] if any_row[name] is None else any_row[name]) for name in FEATURES}
+        return cls(train, Target(count, deviation), fill, filled_row, distance_fill, last_date, digest)
+
+    def fit(self, learner: Learner) -> SalesModel:
+        """Fit ``ln(1 + sales_amount)`` on all rows. Nulls take the median."""
+        rows = self.rows
+        if partitions := learner.partitions(self.target.rows):
+            rows = rows.repartition(partitions, *DAY_KEY).sortWithinPartitions(DAY_KEY)
+        # Spark standardizes with variances from raw moments. Moving the origin to one of the rows changes no
+        # z-score, but it keeps them accurate and makes a constant feature exactly zero.
+        scaling = Scaling(self.fill, center=self.any_row if learner.standardizes else {})
+        examples = rows.select(array_to_vector(_inputs(scaling, FEATURES)).alias("features"), _label())
+        return SalesModel(
+            name=learner.name,
+            settings=asdict(learner),
+            regressor=learner.estimator(self.target).fit(examples),
+            scaling=scaling,
+            distance_fill=self.distance_fill,
+            training_rows=self.target.rows,
+            train_end=self.last_date,
+            train_digest=self.digest,
+        )
+
+    def would_repeat(self, model: SalesModel, learner: Learner) -> bool:
+        """Whether the model is what fitting this learner on these rows gives."""
+        return (model.name, model.settings, model.train_digest) == (learner.name, asdict(learner), self.digest)
 
 
 def predicted_sales() -> Column:
@@ -126,5 +156,9 @@ def predicted_sales() -> Column:
     return non_negative(F.expm1("prediction"))
 
 
+def _label() -> Column:
+    return F.log1p("sales_amount").alias("label")
+
+
 def _inputs(scaling: Scaling, features: Sequence[str]) -> Column:
     return F.array(*[scaling.apply(feature) for feature in features])

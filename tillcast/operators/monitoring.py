@@ -14,8 +14,9 @@ from tillcast.operators.issued import match_actuals
 from tillcast.operators.panel import current_plans, within_dates_of
 from tillcast.operators.quality import conflict_counts
 from tillcast.operators.quantiles import table_medians
+from tillcast.operators.skew import lookup_join
 from tillcast.sources.schemas import DAY_KEY
-from tillcast.sources.workspace import lookup_table, materialize
+from tillcast.sources.workspace import materialize
 
 REVIEW_DAYS = 42
 LEVEL_SHIFT_LIMIT = 0.15
@@ -47,7 +48,7 @@ def schedule_alerts(reports: DataFrame, statuses: DataFrame) -> DataFrame:
         .select(*DAY_KEY, "planned_open", "actual_open", "resolved")
         .distinct()
     )
-    alerts = reports.join(lookup_table(verdicts), [*DAY_KEY, "actual_open"])
+    alerts = lookup_join(reports, verdicts, [*DAY_KEY, "actual_open"], spread=F.col("report_id"))
     return alerts.select("report_id", *verdicts.columns).dropDuplicates(["report_id"])
 
 

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import InputError
 from tillcast.functions.dates import date_literal
+from tillcast.operators.skew import lookup_join
 from tillcast.sources.schemas import DAY_KEY, SALES_COLUMNS, STORE_ATTRIBUTES
-from tillcast.sources.workspace import lookup_table
+from tillcast.sources.tables import extra_columns, quoted
+from tillcast.sources.workspace import materialize
 
 
 def current_days(reports: DataFrame) -> DataFrame:
@@ -44,15 +46,21 @@ def current_plans(plans: DataFrame) -> DataFrame:
     return newest_rows(plans.withColumnRenamed("plan_date", "sale_date"), DAY_KEY, ["plan_id"])
 
 
-def superseded_reports(reports: DataFrame) -> DataFrame:
-    """Every report that a later one replaced, once, with the id of the valid report."""
-    revised_days = lookup_table(
-        reports.groupBy(DAY_KEY)
-        .agg(F.min("report_id").alias("first_id"), F.max("report_id").alias("superseded_by"))
-        .where("first_id < superseded_by")
-        .drop("first_id")
-    )
-    return reports.join(revised_days, DAY_KEY).where("report_id < superseded_by").dropDuplicates(["report_id"])
+def stored_days(reports: DataFrame) -> DataFrame:
+    """The current days, found and stored once, with each day's number of ``report_rows`` and ``first_id``."""
+    values = [name for name in SALES_COLUMNS if name not in DAY_KEY]
+    return materialize(reports.groupBy(DAY_KEY).agg(*_tally(), *[F.max_by(v, "report_id").alias(v) for v in values]))
+
+
+def superseded_reports(reports: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Every report that a later one replaced, once, with the id of the valid report.
+
+    Passing the :func:`stored_days` saves a pass over the reports.
+    """
+    days = reports.groupBy(DAY_KEY).agg(*_tally()) if days is None else days
+    revised = days.where("first_id < report_id").selectExpr(*DAY_KEY, "report_id AS superseded_by")
+    earlier = lookup_join(reports, revised, DAY_KEY, spread=F.col("report_id")).where("report_id < superseded_by")
+    return earlier.dropDuplicates(["report_id"])
 
 
 def latest_date(rows: DataFrame) -> date | None:
@@ -102,6 +110,16 @@ def store_coverage(reports: DataFrame) -> DataFrame:
     )
 
 
+def coverage_of_days(days: DataFrame) -> DataFrame:
+    """The :func:`store_coverage` of the reports behind :func:`stored_days`."""
+    return days.groupBy("store_id").agg(
+        F.min("sale_date").alias("first_date"),
+        F.max("sale_date").alias("last_date"),
+        F.count("*").alias("reported_days"),
+        F.sum("report_rows").alias("report_rows"),
+    )
+
+
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the store's attributes and ``has_metadata``. Rows of unknown stores are kept.
 
@@ -112,9 +130,16 @@ def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def checked_panel(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """The store-day panel. Fails if a repeated key would multiply rows in the join."""
+    """The store-day panel. Fails if a repeated key would multiply rows in the join.
+
+    Extra columns of the inputs come last. One whose name is taken gets ``_sales`` or ``_store`` appended.
+    """
     require_unique_keys(days, stores)
-    return join_stores(days, stores).select(*SALES_COLUMNS, *STORE_ATTRIBUTES, "has_metadata")
+    known = [*SALES_COLUMNS, *STORE_ATTRIBUTES, "has_metadata"]
+    days = _with_free_names(days, "store_days", known, "_sales")
+    stores = _with_free_names(stores, "store_master", [*known, *days.columns], "_store")
+    extras = [*extra_columns(days, "store_days"), *extra_columns(stores, "store_master")]
+    return join_stores(days, stores).select(*known, *map(quoted, extras))
 
 
 def require_unique_keys(days: DataFrame, stores: DataFrame) -> None:
@@ -128,3 +153,16 @@ def refuse_rows(violations: DataFrame, problem: str) -> None:
     count, example = violations.agg(F.count("*"), F.min(F.struct("*"))).first()
     if count:
         raise InputError(f"{problem}: {count} in all, for example {example.asDict()}")
+
+
+def _tally() -> list[Column]:
+    return [
+        F.max("report_id").alias("report_id"),
+        F.min("report_id").alias("first_id"),
+        F.count("*").alias("report_rows"),
+    ]
+
+
+def _with_free_names(rows: DataFrame, table: str, taken: Sequence[str], suffix: str) -> DataFrame:
+    clashing = [name for name in extra_columns(rows, table) if name.lower() in map(str.lower, taken)]
+    return rows.withColumnsRenamed({name: name + suffix for name in clashing})

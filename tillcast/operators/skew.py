@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.sources import workspace
+
 # A key is salted from this many rows on. A key outside the heaviest thousand has under 0.1% of the rows.
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
@@ -43,3 +45,11 @@ def salted_join(
     dealt = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column) -> DataFrame:
+    """An inner join that broadcasts the lookup if it has few enough rows, and is salted otherwise."""
+    stored = workspace.materialize(lookup)
+    if stored.count() <= workspace.BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(stored), list(keys))
+    return salted_join(rows, stored, keys, spread=spread)

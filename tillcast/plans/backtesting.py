@@ -1,28 +1,25 @@
 """Backtests of the baselines and the candidate models on the last weeks of the history.
 
-Every job that grows trees takes a ``learner``. Its default is a compact model; pass
-``BoostedTrees()``, ``HistBoosting()`` or ``RandomForest()`` for the full one, or any other settings.
+Every job that fits a model takes a ``learner``, whose default has the model's full settings. Given the
+``features_dir`` that ``build_feature_table`` wrote to, it reads the features instead of building them, and given
+a ``model_dir``, it uses the model saved there instead of fitting one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import period_start
-from tillcast.operators import backtests, baselines, holdout
+from tillcast.operators import backtests, baselines, diagnostics, holdout
 from tillcast.operators.backtests import ModellingData
 from tillcast.operators.baselines import BASELINE_INPUTS
 from tillcast.operators.features import coded_days, with_features
 from tillcast.operators.holdout import HOLDOUT_DAYS
-from tillcast.operators.learners import (
-    COMPACT_BOOSTED_TREES,
-    COMPACT_HIST_BOOSTING,
-    COMPACT_RANDOM_FOREST,
-    Learner,
-    Ridge,
-)
+from tillcast.operators.learners import BoostedTrees, HistBoosting, Learner, RandomForest, Ridge
 from tillcast.operators.models import SalesModel
-from tillcast.operators.panel import latest_date
+from tillcast.operators.panel import latest_date, select_store
+from tillcast.plans.feature_tables import modelling_data
 from tillcast.sources.reports import write_report
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
@@ -50,75 +47,167 @@ def fixed_origin_backtest(spark: SparkSession, data_dir: str, *, holdout_days: i
 
 
 def ridge_backtest(
-    spark: SparkSession, data_dir: str, *, learner: Learner = Ridge(), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = Ridge(),
+    features_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write and return ridge regression's predictions of every validation day."""
-    return _predict_validation(spark, data_dir, learner, output_dir)
+    return _predict_validation(spark, data_dir, learner, features_dir, output_dir)
 
 
 def random_forest_backtest(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_RANDOM_FOREST, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = RandomForest(),
+    features_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write and return a random forest's predictions of every validation day."""
-    return _predict_validation(spark, data_dir, learner, output_dir)
+    return _predict_validation(spark, data_dir, learner, features_dir, output_dir)
 
 
 def hist_boosting_backtest(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_HIST_BOOSTING, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = HistBoosting(),
+    features_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write and return the lighter boosting candidate's predictions of every validation day."""
-    return _predict_validation(spark, data_dir, learner, output_dir)
+    return _predict_validation(spark, data_dir, learner, features_dir, output_dir)
 
 
 @releasing_intermediates()
 def backtest_report(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_BOOSTED_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = BoostedTrees(),
+    features_dir: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write and return the model's predictions of every validation day, with an empirical 90% band."""
-    reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    trial = backtests.run_trial(backtests.prepare(reports, stores), learner)
-    return write_report(backtests.banded_report(trial, stores), f"{output_folder(spark, output_dir)}/backtest")
+    pairs = _backtest(spark, data_dir, learner, features_dir, model_dir)
+    report = backtests.banded_report(pairs, read_table(spark, data_dir, "store_master"))
+    return write_report(report, f"{output_folder(spark, output_dir)}/backtest")
 
 
 @releasing_intermediates()
+def model_backtest_daily(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = BoostedTrees(),
+    store_id: int | None = None,
+    features_dir: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write and return the model's backtest per date: actuals, predictions, band limits and error."""
+    totals = diagnostics.daily_totals(_backtest(spark, data_dir, learner, features_dir, model_dir), store_id)
+    return write_report(totals, f"{output_folder(spark, output_dir)}/model_backtest_daily")
+
+
+@releasing_intermediates()
+def model_residual_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = BoostedTrees(),
+    store_id: int | None = None,
+    features_dir: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write and return the residuals of the model's backtest, counted in 60 equal bins."""
+    pairs = select_store(_backtest(spark, data_dir, learner, features_dir, model_dir), store_id)
+    return write_report(diagnostics.histogram(pairs), f"{output_folder(spark, output_dir)}/model_residual_histogram")
+
+
+@releasing_intermediates()
+def model_store_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = BoostedTrees(),
+    features_dir: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write and return the model's accuracy per store, with the limits of the best and worst tenth."""
+    scores = diagnostics.store_accuracy(_backtest(spark, data_dir, learner, features_dir, model_dir))
+    return write_report(scores, f"{output_folder(spark, output_dir)}/model_store_accuracy")
+
+
 def model_leaderboard(
     spark: SparkSession,
     data_dir: str,
     *,
-    learner: Learner = COMPACT_BOOSTED_TREES,
+    learner: Learner = BoostedTrees(),
     tail_rows: int | None = None,
+    features_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Both baselines, ridge and the learner, ranked by error. The written report adds their seconds.
 
     The models learn from all train rows, unless ``tail_rows`` asks for a quick look at the last ones.
     """
-    data = _prepare(spark, data_dir)
-    data.checked_sizes()
-    trials = backtests.run_trials(data, [Ridge(), learner], tail_rows)
-    ranked = backtests.leaderboard(data.rows, trials)
-    return write_report(ranked, f"{output_folder(spark, output_dir)}/model_metrics").drop("fit_seconds")
+    path = f"{output_folder(spark, output_dir)}/model_metrics"
+    return _rank(spark, data_dir, [Ridge(), learner], tail_rows, features_dir, path)
+
+
+def quick_model_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learners: tuple[Learner, ...] = (Ridge(), RandomForest().fast(), HistBoosting().fast(), BoostedTrees().fast()),
+    features_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Both baselines and all four models at their fast settings, fitted on all train rows and ranked by error."""
+    path = f"{output_folder(spark, output_dir)}/quick_model_metrics"
+    return _rank(spark, data_dir, learners, None, features_dir, path)
 
 
 @releasing_intermediates()
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_BOOSTED_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = BoostedTrees(),
+    features_dir: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Write and return the 35 features ranked by their importance in the fitted model."""
-    ranked = _prepare(spark, data_dir).fit(learner).importances(spark)
-    return write_report(ranked, f"{output_folder(spark, output_dir)}/feature_importance")
+    """Write and return the 35 features ranked by their importance in the model."""
+    if model_dir is None:
+        model = modelling_data(spark, data_dir, features_dir).trial_set().fit(learner)
+    else:
+        model = SalesModel.load(spark, model_dir)
+    return write_report(model.importances(spark), f"{output_folder(spark, output_dir)}/feature_importance")
 
 
 @releasing_intermediates()
 def model_save_and_score(
-    spark: SparkSession, data_dir: str, *, learner: Learner = COMPACT_BOOSTED_TREES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = BoostedTrees(),
+    features_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit and save a model, load it afresh, and write and return its scores of all days from the cutoff on.
 
     ``matches_original`` confirms that saving and loading changed no prediction. Later runs need only
     the saved files and the input tables; see :func:`score_with_saved_model`.
     """
-    data, folder = _prepare(spark, data_dir), output_folder(spark, output_dir)
+    data, folder = modelling_data(spark, data_dir, features_dir), output_folder(spark, output_dir)
     model = data.fit(learner)
     model.save(spark, f"{folder}/model")
     loaded = SalesModel.load(spark, f"{folder}/model")
@@ -141,10 +230,16 @@ def score_with_saved_model(
 
 @releasing_intermediates()
 def walk_forward_retraining(
-    spark: SparkSession, data_dir: str, *, learner: Learner = Ridge(), folds: int = 3, fold_days: int = HOLDOUT_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = Ridge(),
+    folds: int = 3,
+    fold_days: int = HOLDOUT_DAYS,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """What retraining before each of the last periods gains over a model frozen before the first."""
-    return backtests.walk_forward(_prepare(spark, data_dir), learner, folds, fold_days)
+    return backtests.walk_forward(modelling_data(spark, data_dir, features_dir), learner, folds, fold_days)
 
 
 def _eligible_history(spark: SparkSession, data_dir: str, holdout_days: int) -> DataFrame:
@@ -152,12 +247,33 @@ def _eligible_history(spark: SparkSession, data_dir: str, holdout_days: int) ->
     return materialize(holdout.eligible_rows(rows).select(BASELINE_INPUTS))
 
 
-def _prepare(spark: SparkSession, data_dir: str) -> ModellingData:
-    return backtests.prepare(*read_tables(spark, data_dir, "store_days", "store_master"))
+def _backtest(
+    spark: SparkSession, data_dir: str, learner: Learner, features_dir: str | None, model_dir: str | None
+) -> DataFrame:
+    data = modelling_data(spark, data_dir, features_dir)
+    model = data.trial_set().fit(learner) if model_dir is None else SalesModel.load(spark, model_dir)
+    return backtests.backtest(data, model)
 
 
 @releasing_intermediates()
-def _predict_validation(spark: SparkSession, data_dir: str, learner: Learner, output_dir: str | None) -> DataFrame:
-    data = _prepare(spark, data_dir)
-    predictions = backtests.score(data.fit(learner), data.validation)
+def _predict_validation(
+    spark: SparkSession, data_dir: str, learner: Learner, features_dir: str | None, output_dir: str | None
+) -> DataFrame:
+    data = modelling_data(spark, data_dir, features_dir)
+    predictions = backtests.score(data.trial_set().fit(learner), data.validation)
     return write_table(predictions, f"{output_folder(spark, output_dir)}/{learner.name}_backtest")
+
+
+@releasing_intermediates()
+def _rank(
+    spark: SparkSession,
+    data_dir: str,
+    learners: Sequence[Learner],
+    tail_rows: int | None,
+    features_dir: str | None,
+    path: str,
+) -> DataFrame:
+    data = modelling_data(spark, data_dir, features_dir)
+    data.checked_sizes()
+    trials = backtests.run_trials(data, learners, data.trial_set(tail_rows))
+    return write_report(backtests.leaderboard(data.rows, trials), path).drop("fit_seconds")

@@ -9,7 +9,7 @@ from tillcast.operators import panel, quality
 from tillcast.operators.panel import current_days
 from tillcast.sources.csv_files import read_exports
 from tillcast.sources.reports import write_report
-from tillcast.sources.schemas import DAY_KEY
+from tillcast.sources.schemas import DAY_KEY, SALES_COLUMNS
 from tillcast.sources.tables import read_table, read_tables
 from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates, write_table
 
@@ -21,10 +21,11 @@ def build_store_day_panel(spark: SparkSession, data_dir: str, *, output_dir: str
     Superseded reports go to ``quarantine/superseded_reports``. A failed check leaves both untouched.
     """
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
+    days = panel.stored_days(reports)
     joined, superseded = run_together(
         spark,
-        partial(panel.checked_panel, panel.whole_current_days(reports), stores),
-        partial(panel.superseded_reports, reports),
+        partial(panel.checked_panel, days.select(SALES_COLUMNS), stores),
+        partial(panel.superseded_reports, reports, days),
     )
     folder = output_folder(spark, output_dir)
     stored, _ = run_together(

@@ -11,26 +11,37 @@ from tillcast.functions.history import LAG_FEATURES, ROLLING_FEATURES
 from tillcast.operators import backtests, features, holdout, scaling
 from tillcast.operators.features import FEATURES
 from tillcast.operators.holdout import HOLDOUT_DAYS
-from tillcast.operators.panel import current_days, join_stores
+from tillcast.operators.panel import current_days, join_stores, store_coverage
 from tillcast.operators.selection import TAIL_ROWS, last_rows
 from tillcast.sources import files
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
-from tillcast.sources.workspace import output_folder, releasing_intermediates, small_table, write_table
+from tillcast.sources.workspace import output_folder, releasing_intermediates, shared_folder, small_table, write_table
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write and return the table ``features``: the target and the 35 model inputs of every store-day.
 
-    ``features.json`` keeps their order and the distance fill value, for scoring new days alike.
+    ``features.json`` keeps their order and the distance fill value, for scoring new days alike. The stored
+    table also has the customers and marks filled distances, so that backtests can start from it.
     """
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    distance_fill = features.median_distance(features.store_weights(reports, stores))
-    table = features.feature_table(features.with_features(features.coded_days(reports), stores, distance_fill))
+    distance_fill = _distance_fill(reports, stores)
+    table = features.with_features(features.coded_days(reports), stores, distance_fill)
     folder = output_folder(spark, output_dir)
-    stored = write_table(table, f"{folder}/features")
+    stored = write_table(table.select(*backtests.MODELLING_COLUMNS), f"{folder}/features")
     files.write_json(spark, f"{folder}/features.json", {"features": FEATURES, "distance_fill": distance_fill})
-    return stored
+    return features.feature_table(stored)
+
+
+def modelling_data(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> backtests.ModellingData:
+    """The features that :func:`build_feature_table` wrote to ``features_dir``, or else fresh ones."""
+    if features_dir is None:
+        return backtests.prepare(*read_tables(spark, data_dir, "store_days", "store_master"))
+    table, described = f"{features_dir}/features", f"{features_dir}/features.json"
+    files.require(spark, {"feature table": table, "its description": described})
+    shared_folder(spark)
+    return backtests.from_features(spark.read.parquet(table), files.read_json(spark, described)["distance_fill"])
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +61,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def competition_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day's competitor distance, the median where unknown, and the months since it opened."""
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    fields = encodings.competition_fields(features.median_distance(features.store_weights(reports, stores)))
+    fields = encodings.competition_fields(_distance_fill(reports, stores))
     return join_stores(current_days(reports), stores).withColumns(fields).select(*DAY_KEY, *fields)
 
 
@@ -128,3 +139,7 @@ def feature_drift(spark: SparkSession, data_dir: str, *, recent_days: int = HOLD
     """Each feature's recent mean and null rate against those of the training period."""
     data = backtests.define(*read_tables(spark, data_dir, "store_days", "store_master"), recent_days)
     return scaling.feature_drift(data.rows)
+
+
+def _distance_fill(reports: DataFrame, stores: DataFrame) -> float | None:
+    return features.median_distance(features.store_weights(store_coverage(reports), stores))

@@ -1,21 +1,22 @@
 """Loading delivered CSV files, and merging them into the stored sales history and store table."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.concurrency import run_together
-from tillcast.operators import changes, deliveries
+from tillcast.functions import encodings
+from tillcast.operators import changes, deliveries, updates
 from tillcast.operators.deliveries import LINE_KEY
-from tillcast.operators.features import HISTORY_FEATURES, with_history_features
-from tillcast.operators.panel import current_days, refuse_rows, whole_current_days
+from tillcast.operators.features import median_distance, store_weights
+from tillcast.operators.panel import refuse_rows, store_coverage
+from tillcast.operators.updates import DeliveryLog
 from tillcast.sources.csv_files import read_delivery_folder
 from tillcast.sources.schemas import DAY_KEY, SALES_COLUMNS, SALES_FIELDS, STORE_COLUMNS, STORE_FIELDS, Field
-from tillcast.sources.stored_tables import KeyedTable, by_hash, by_month
 from tillcast.sources.tables import read_table, read_tables, refuse_missing_columns
-from tillcast.sources.workspace import cached, materialize, output_folder, write_table
+from tillcast.sources.workspace import cached, lookup_table, materialize, output_folder, write_table
+
+_FIELDS = {"sales": SALES_FIELDS, "store": STORE_FIELDS}
 
 
 def check_required_columns(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -53,23 +54,14 @@ def ingest_store_folder(spark: SparkSession, csv_dir: str, *, output_dir: str |
 
 
 def ingest(delivered: DataFrame, fields: Sequence[Field], kind: str, output_dir: str | None) -> DataFrame:
-    """Write the loadable lines to ``<kind>_rows`` and return them, and quarantine everything else.
+    """Take files into the folder's :class:`DeliveryLog`, with its quarantine, and return their loadable lines.
 
-    Refused files go to ``quarantine/<kind>_files`` with the columns they lack, and bad lines to
-    ``quarantine/<kind>_lines`` with the reason. All three tables mirror the deliveries as a whole, so
-    running again adds nothing twice.
+    A file that the folder already has is not parsed again, so running again adds nothing twice.
     """
-    spark = delivered.sparkSession
-    folder = output_folder(spark, output_dir)
-    refused = deliveries.check_headers(delivered, fields).where("NOT accepted").drop("accepted")
-    with cached(deliveries.parse_lines(delivered, fields)) as lines:
-        rows, _, _ = run_together(
-            spark,
-            partial(write_table, deliveries.loaded_rows(lines), f"{folder}/{kind}_rows"),
-            partial(write_table, deliveries.rejected_lines(lines), f"{folder}/quarantine/{kind}_lines"),
-            partial(write_table, refused, f"{folder}/quarantine/{kind}_files"),
-        )
-    return rows
+    log = DeliveryLog(delivered.sparkSession, output_folder(delivered.sparkSession, output_dir), kind, fields)
+    has_others = log.batches() > 0
+    log.take_in(delivered)
+    return log.rows().join(lookup_table(delivered.select("file_id")), "file_id", "semi") if has_others else log.rows()
 
 
 def rejected_sales_lines(
@@ -96,61 +88,71 @@ def duplicate_store_records(spark: SparkSession, data_dir: str, *, strict: bool
 
 
 def upsert_sales_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the delivered sales files into the table ``sales_history``, and return all its days.
+    """Merge new reports and delivered sales files into the table ``sales_history``, and return all its days.
 
-    A new table starts as the reported days, and ``outcome`` compares each day with those. Every row
-    remembers its file and line, so files may be applied in any order and any number of times.
+    A delivered day replaces the reported one, and ``outcome`` compares the two. Every row remembers its
+    report, file and line, so they may come in any order and any number of times.
     """
-    return _merge_sales(spark, data_dir, output_folder(spark, output_dir)).select(*SALES_COLUMNS, "outcome")
+    log = _take_in(spark, data_dir, "sales", output_dir)
+    return updates.merge_sales(read_table(spark, data_dir, "store_days"), log).read().select(*SALES_COLUMNS, "outcome")
 
 
 def upsert_store_master(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the delivered store files into the table ``store_master``, and return all its stores.
+    """Merge accepted attributes and delivered store files into the table ``store_master``, and return it.
 
-    A new table starts as the accepted attributes; ``outcome`` and ``changed_columns`` compare with those.
+    A delivered store replaces the accepted one; ``outcome`` and ``changed_columns`` compare the two.
     """
-    folder = output_folder(spark, output_dir)
-    stores, store_files = read_tables(spark, data_dir, "store_master", "store_files")
-    delivered = ingest(store_files, STORE_FIELDS, "store", folder)
-
-    master = KeyedTable(spark, f"{folder}/store_master", by_hash("store_id"), ["store_id"], version=LINE_KEY)
-    master.upsert(changes.label_changes(delivered, stores, ["store_id"]), initial_rows=changes.as_unchanged(stores))
+    log = _take_in(spark, data_dir, "store", output_dir)
+    master = updates.merge_stores(read_table(spark, data_dir, "store_master"), log)
     return master.read().select(*STORE_COLUMNS, "outcome", "changed_columns")
 
 
 def incremental_feature_update(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Update the table ``history_features`` for the days that delivered sales reach, and return those.
+    """Update the table ``history_features`` where sales have changed, and return the days that deliveries affect.
 
-    A new table starts as the features of the reported days. Afterwards it equals a full rebuild.
+    Afterwards the table equals a full rebuild from the merged history. The result never depends on earlier runs.
     """
-    folder = output_folder(spark, output_dir)
-    columns = [*DAY_KEY, "sales_amount", *HISTORY_FEATURES]
-    merged_days = _merge_sales(spark, data_dir, folder)
-    reached = materialize(changes.reached_features(merged_days).select(*columns, "is_affected"))
-
-    reported = with_history_features(current_days(read_table(spark, data_dir, "store_days")))
-    table = KeyedTable(spark, f"{folder}/history_features", by_month("sale_date"), DAY_KEY)
-    table.upsert(reached.select(columns), initial_rows=reported.select(columns))
-    return reached.where("is_affected").select(columns)
-
-
-def _merge_sales(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    reports, sales_files = read_tables(spark, data_dir, "store_days", "sales_files")
-    delivered = ingest(sales_files, SALES_FIELDS, "sales", folder)
-    contested = current_days(reports).join(delivered, DAY_KEY, "left_semi").select(SALES_COLUMNS)
-
-    history = KeyedTable(spark, f"{folder}/sales_history", by_month("sale_date"), DAY_KEY, version=LINE_KEY)
-    history.upsert(
-        changes.label_changes(delivered, contested, DAY_KEY),
-        initial_rows=changes.as_unchanged(whole_current_days(reports).select(SALES_COLUMNS)),
-    )
-    return history.read()
+    log = _take_in(spark, data_dir, "sales", output_dir)
+    history = updates.merge_sales(read_table(spark, data_dir, "store_days"), log)
+    table = updates.update_features(history, f"{log.folder}/history_features")
+    return table.read().where("is_affected").drop("is_affected")
+
+
+def store_master_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write and return the table ``store_versions``: each store's attributes with the dates they were valid on.
+
+    It rests on all store files that the folder has ever taken in, so they may come in any order.
+    """
+    log = _take_in(spark, data_dir, "store", output_dir)
+    delivered = log.rows().join(lookup_table(log.ledger()), "file_id")
+    versions = changes.store_versions(read_table(spark, data_dir, "store_master"), delivered)
+    return write_table(versions, f"{log.folder}/store_versions")
+
+
+def point_in_time_store_features(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The store features of every reported or delivered day, as they were known on that day.
+
+    So a later delivery of attributes never rewrites the past. Days before a store's first version have none.
+    """
+    reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
+    delivered = _take_in(spark, data_dir, "sales", output_dir).rows()
+    days = reports.select(DAY_KEY).union(delivered.select(DAY_KEY)).distinct()
+    known = changes.join_versions(days, store_master_history(spark, data_dir, output_dir=output_dir))
+    competition = encodings.competition_fields(median_distance(store_weights(store_coverage(reports), stores)))
+    fields = encodings.store_codes() | competition | {"promo2": F.col("promo2")} | encodings.recurring_promo_fields()
+    return known.withColumns(fields).select(*DAY_KEY, "version_no", *fields).drop("distance_imputed")
+
+
+def _take_in(spark: SparkSession, data_dir: str, kind: str, output_dir: str | None) -> DeliveryLog:
+    log = DeliveryLog(spark, output_folder(spark, output_dir), kind, _FIELDS[kind])
+    log.take_in(read_table(spark, data_dir, f"{kind}_files"))
+    return log
 
 
 def _quarantine(
     delivered: DataFrame, fields: Sequence[Field], kind: str, output_dir: str | None, strict: bool
 ) -> DataFrame:
-    path = f"{output_folder(delivered.sparkSession, output_dir)}/quarantine/{kind}_lines"
+    path = f"{output_folder(delivered.sparkSession, output_dir)}/quarantine/rejected_{kind}_lines"
     with cached(deliveries.parse_lines(delivered, fields).select(*LINE_KEY, "reason", "raw_line")) as verdicts:
         rejected = write_table(deliveries.rejected_lines(verdicts), path)
     if strict:

@@ -180,3 +180,29 @@ SELECT store_id, sale_date, sales_amount, sales_lag_1, sales_lag_7, sales_lag_14
        sales_lag_56, rolling_mean_7, rolling_mean_28, rolling_std_28
 FROM history
 QUALIFY bool_or(outcome <> 'unchanged') OVER (PARTITION BY store_id ORDER BY sale_date ROWS 56 PRECEDING)"""
+
+_ATTRIBUTES = ", ".join(_STORE_VALUES)
+_DIFFERING_FROM_LAST = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER in_order, '{name}', NULL)" for name in _STORE_VALUES
+)
+
+STORE_VERSIONS_SQL = f"""
+WITH {STORES}, {_STORE_ROWS},
+events AS (
+    SELECT store_id, DATE '0001-01-01' AS since, NULL AS file_id, NULL AS line_no, {_ATTRIBUTES} FROM stores
+    UNION ALL
+    SELECT store_id, received_at::DATE + 1, file_id, line_no, {_ATTRIBUTES}
+    FROM store_rows JOIN store_files USING (file_id)
+),
+states AS (
+    SELECT e.store_id, d.since, {_ATTRIBUTES}
+    FROM (SELECT DISTINCT store_id, since FROM events) d JOIN events e ON e.store_id = d.store_id AND e.since <= d.since
+    QUALIFY row_number() OVER (PARTITION BY e.store_id, d.since ORDER BY file_id DESC NULLS LAST, line_no DESC) = 1
+),
+compared AS (
+    SELECT *, row_number() OVER in_order = 1 AS is_first, concat_ws(',', {_DIFFERING_FROM_LAST}) AS differing
+    FROM states WINDOW in_order AS (PARTITION BY store_id ORDER BY since)
+)
+SELECT store_id, (row_number() OVER in_order)::INT AS version_no, nullif(since, DATE '0001-01-01') AS valid_from,
+       lead(since) OVER in_order - 1 AS valid_to, {_ATTRIBUTES}, if(is_first, '', differing) AS changed_columns
+FROM compared WHERE is_first OR differing <> '' WINDOW in_order AS (PARTITION BY store_id ORDER BY since)"""

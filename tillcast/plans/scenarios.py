@@ -1,19 +1,20 @@
 """Calendars for the coming weeks, and forecasts over them."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.concurrency import run_together
-from tillcast.operators import backtests, baselines, calendars, holdout, recursion
+from tillcast.functions.dates import period_start
+from tillcast.operators import backtests, baselines, calendars, holdout, recursion, replays
 from tillcast.operators.calendars import CALENDAR_KEY, HORIZON_DAYS, PROMO_REPEAT_DAYS
-from tillcast.operators.features import store_series
-from tillcast.operators.learners import COMPACT_BOOSTED_TREES, Learner
+from tillcast.operators.features import store_series, store_weights, with_history_features
+from tillcast.operators.learners import BoostedTrees, Learner
 from tillcast.operators.models import SalesModel
-from tillcast.operators.panel import current_days, latest_date
+from tillcast.operators.panel import coverage_of_days, current_days, latest_date, stored_days
 from tillcast.sources.reports import read_edited_report, write_report
-from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.tables import read_table, read_tables
 from tillcast.sources.workspace import materialize, output_folder, releasing_intermediates, write_table
 
@@ -36,16 +37,20 @@ def approved_future_calendar(
     spark: SparkSession, data_dir: str, *, horizon_days: int = HORIZON_DAYS, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the draft calendar with the approved plan in place of its assumptions."""
-    calendar = _approved_calendar(spark, data_dir, horizon_days)
+    reports, plans = read_tables(spark, data_dir, "store_days", "planned_days")
+    calendar = _approved_calendar(current_days(reports), plans, latest_date(reports), horizon_days)
     return write_table(calendar, f"{output_folder(spark, output_dir)}/approved_calendar")
 
 
 def recursive_baseline_forecast(spark: SparkSession, data_dir: str, *, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Both baselines' forecasts over the approved calendar, each day's feeding the following days."""
-    history = holdout.split_history(read_table(spark, data_dir, "store_days"))
-    stored = materialize(history.select(*DAY_KEY, "split", "sales_amount"))
-    calendar = _approved_calendar(spark, data_dir, horizon_days).select(*CALENDAR_KEY, "is_open")
-    return baselines.recursive_forecasts(store_series(stored), calendar, baselines.train_median(stored))
+    reports, plans = read_tables(spark, data_dir, "store_days", "planned_days")
+    days = stored_days(reports)
+    last_day = latest_date(days)
+    history = holdout.with_split(with_history_features(days), period_start(last_day, holdout.HOLDOUT_DAYS))
+    median = baselines.train_median(materialize(history.select("split", "sales_amount")))
+    calendar = _approved_calendar(days, plans, last_day, horizon_days).select(*CALENDAR_KEY, "is_open")
+    return baselines.recursive_forecasts(store_series(days), calendar, median)
 
 
 @releasing_intermediates()
@@ -54,7 +59,7 @@ def scenario_forecast(
     data_dir: str,
     *,
     calendar: DataFrame | str | None = None,
-    learner: Learner = COMPACT_BOOSTED_TREES,
+    learner: Learner = BoostedTrees(),
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -74,7 +79,7 @@ def promo_scenario_comparison(
     data_dir: str,
     *,
     calendar: DataFrame | str | None = None,
-    learner: Learner = COMPACT_BOOSTED_TREES,
+    learner: Learner = BoostedTrees(),
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -83,10 +88,33 @@ def promo_scenario_comparison(
     return write_report(effect, f"{output_folder(spark, output_dir)}/promo_comparison")
 
 
-def _approved_calendar(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    reports, plans = read_tables(spark, data_dir, "store_days", "planned_days")
-    last_day = latest_date(reports)
-    draft = calendars.draft_calendar(current_days(reports), last_day, horizon_days)
+@releasing_intermediates()
+def scenario_backtest(
+    spark: SparkSession, data_dir: str, *, learner: Learner = BoostedTrees(), output_dir: str | None = None
+) -> DataFrame:
+    """Forecast the holdout in advance under the drafted, approved and actual calendar, beside its sales.
+
+    The report ``scenario_accuracy`` sums up what wrong assumptions cost: each calendar's error and bias by
+    day of the horizon, and with a null day overall.
+    """
+    reports, stores, plans = read_tables(spark, data_dir, "store_days", "store_master", "planned_days")
+    days = stored_days(reports)
+    data, folder = _modelling_data(days, stores), output_folder(spark, output_dir)
+    replayed = replays.replay_holdout(data.fit(learner), data, days, stores, plans)
+    stored = write_table(replayed, f"{folder}/scenario_backtest")
+    write_report(replays.error_by_calendar(stored), f"{folder}/scenario_accuracy")
+    return stored
+
+
+def _modelling_data(days: DataFrame, stores: DataFrame) -> backtests.ModellingData:
+    weights = store_weights(coverage_of_days(days), stores)
+    return backtests.stored(backtests.define_on_days(days, weights, stores, holdout.HOLDOUT_DAYS))
+
+
+def _approved_calendar(
+    days: DataFrame, plans: DataFrame, last_day: date | None, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    draft = calendars.draft_calendar(days, last_day, horizon_days)
     return calendars.apply_plans(draft, plans.where(F.col("plan_date") > last_day))
 
 
@@ -95,17 +123,16 @@ def _forecast_inputs(
 ) -> tuple[SalesModel, DataFrame, DataFrame, DataFrame]:
     """The model, the stores' series and attributes, and the calendar, all prepared side by side."""
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
+    days = stored_days(reports)
     if calendar is None:
-        calendar = _approved_calendar(spark, data_dir)
+        calendar = _approved_calendar(days, read_table(spark, data_dir, "planned_days"), latest_date(days))
     else:
         supplied = read_edited_report(spark, calendar) if isinstance(calendar, str) else calendar
-        calendar = calendars.checked_calendar(supplied, latest_date(reports))
+        calendar = calendars.checked_calendar(supplied, latest_date(days))
+
+    def obtain_model() -> SalesModel:
+        return _modelling_data(days, stores).fit(learner) if model_dir is None else SalesModel.load(spark, model_dir)
 
-    if model_dir is None:
-        data = backtests.prepare(reports, stores)
-        days, obtain_model = data.rows, partial(data.fit, learner)
-    else:
-        days, obtain_model = current_days(reports), partial(SalesModel.load, spark, model_dir)
     model, series, calendar = run_together(
         spark, obtain_model, partial(materialize, store_series(days)), partial(materialize, calendar)
     )

@@ -2,6 +2,7 @@
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -30,6 +31,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a glob pattern."""
+    file_system, location = _locate(spark, re.sub(r"([*?\[\]{}\\])", r"\\\1", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
@@ -67,13 +74,19 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Call
     path = posixpath.join(parent, f"tillcast-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return path, discard_at_exit(spark, path)
+
+
+def discard_at_exit(spark: SparkSession, own_folder: str) -> Callable[[], None]:
+    """Let a folder that this application has just made go when it ends. The result discards it sooner."""
+    file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
 
     def discard() -> None:
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
 
-    return path, discard
+    return discard
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -48,6 +48,16 @@ def refuse_missing_columns(missing: Mapping[str, Iterable[str]]) -> None:
         raise InputError(f"Required columns are missing. {'; '.join(complaints)}")
 
 
+def extra_columns(rows: DataFrame, name: str) -> list[str]:
+    """The columns that rows have beyond those of the named input table."""
+    return [column for column in rows.columns if column not in TABLES[name].names]
+
+
+def quoted(column: str) -> str:
+    """A column name from outside, which may hold dots, spaces or backticks, as SQL."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def _conform(table: DataFrame, schema: StructType) -> DataFrame:
     amounts = [field.name for field in schema if isinstance(field.dataType, DoubleType)]
     typed = table.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema])

@@ -1,7 +1,6 @@
 """Intermediate results, and working folders on the storage that all executors share."""
 
-import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -22,8 +21,9 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may leave it unset.
+    """The folder that the cluster names for checkpoints.
 
+    Only a local session may leave it unset, and then gets a folder in its warehouse for as long as it runs.
     Spark's own checkpoints, on which long forecasts and boosting rely, are pointed at it too.
     """
     context = spark.sparkContext
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillcast-")
+        folder, _ = files.create_temporary_folder(spark, spark.conf.get("spark.sql.warehouse.dir"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -46,7 +46,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def releasing_intermediates() -> Iterator[None]:
-    """Discard what :func:`materialize` stores within a block or decorated function, once that ends.
+    """Discard the copies and checkpoints made within a block or decorated function, once that ends.
 
     Nothing that outlives the block may read those copies. Outside any block, they last as long as
     the application.
@@ -64,8 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder, discard = files.create_temporary_folder(spark, shared_folder(spark))
-    if cleanup := _cleanup.get():
-        cleanup.callback(discard)
+    _release_with_block(discard)
     return write_table(rows, f"{folder}/rows")
 
 
@@ -81,7 +80,10 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a checkpoint in the shared folder, which is cheaper than Parquet for nested rows."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _release_with_block(files.discard_at_exit(rows.sparkSession, written))
+    return stored
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -104,3 +106,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _release_with_block(discard: Callable[[], None]) -> None:
+    if cleanup := _cleanup.get():
+        cleanup.callback(discard)

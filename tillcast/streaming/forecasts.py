@@ -11,12 +11,12 @@ from tillcast.functions.history import as_series
 from tillcast.operators import backtests, baselines, calendars
 from tillcast.operators.calendars import OPENING_VOTES
 from tillcast.operators.features import latest_days
-from tillcast.operators.learners import COMPACT_BOOSTED_TREES, Learner
+from tillcast.operators.learners import BoostedTrees, Learner
 from tillcast.operators.models import SalesModel
 from tillcast.operators.panel import current_days, whole_current_days
 from tillcast.operators.recursion import recursive_forecast
 from tillcast.sources.schemas import DAY_KEY
-from tillcast.sources.stored_tables import KeyedTable, by_hash, by_month, by_year
+from tillcast.sources.stored_tables import KeyedTable, by_month, by_range, by_week
 from tillcast.sources.tables import read_table, read_tables, stream_table
 from tillcast.sources.workspace import output_folder, releasing_intermediates
 from tillcast.streaming.runner import Pace, run_stream
@@ -27,8 +27,8 @@ def stream_next_day_baselines(
 ) -> DataFrame:
     """Keep both baselines current for the day after each store's own latest date."""
     folder = f"{output_folder(spark, output_dir)}/baseline_stream"
-    recent = KeyedTable(spark, f"{folder}/recent_days", by_hash("store_id"), ["store_id"])
-    forecasts = KeyedTable(spark, f"{folder}/forecasts", by_hash("store_id"), ["store_id"])
+    recent = KeyedTable(spark, f"{folder}/recent_days", by_range("store_id"), ["store_id"])
+    forecasts = KeyedTable(spark, f"{folder}/forecasts", by_range("store_id"), ["store_id"])
 
     def apply(reports: DataFrame, _batch_id: int) -> None:
         _remember_recent_days(recent, reports)
@@ -43,7 +43,7 @@ def daily_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
-    learner: Learner = COMPACT_BOOSTED_TREES,
+    learner: Learner = BoostedTrees(),
     output_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
@@ -70,14 +70,16 @@ def refresh_forecasts(
     """
     model = SalesModel.load(spark, model_dir)
     folder = f"{output_folder(spark, output_dir)}/daily_refresh"
-    history = KeyedTable(spark, f"{folder}/history", by_month("sale_date"), DAY_KEY, version=["report_id"])
-    votes = KeyedTable(spark, f"{folder}/opening_votes", by_year("sale_month"), ["store_id", "sale_month"])
-    recent = KeyedTable(spark, f"{folder}/recent_days", by_hash("store_id"), ["store_id"])
-    forecasts = KeyedTable(spark, f"{folder}/forecasts", by_hash("store_id"), ["store_id"])
+    history = KeyedTable(spark, f"{folder}/history", by_week("sale_date"), DAY_KEY, version=["report_id"])
+    votes = KeyedTable(spark, f"{folder}/opening_votes", by_month("sale_month"), ["store_id", "sale_month"])
+    recent = KeyedTable(spark, f"{folder}/recent_days", by_range("store_id"), ["store_id"])
+    forecasts = KeyedTable(spark, f"{folder}/forecasts", by_range("store_id"), ["store_id"])
 
     def record(reports: DataFrame) -> None:
         history.upsert(whole_current_days(reports))
-        touched_months = history.read_partitions_of(reports).withColumn("sale_month", month_start("sale_date"))
+        months = reports.select(month_start("sale_date").alias("first")).distinct()
+        dates = months.selectExpr("explode(sequence(first, last_day(first))) AS sale_date")
+        touched_months = history.read_dates_of(dates, "sale_date").withColumn("sale_month", month_start("sale_date"))
         votes.upsert(calendars.opening_votes(touched_months, "sale_month"))
 
     def apply(reports: DataFrame, _batch_id: int) -> None:
