@@ -12,23 +12,20 @@ from tillcast.operators.skew import salted_join
 
 EDGES_PER_TASK = 1_000_000
 
-_EDGES = "node bigint, root bigint"
-
 
 def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The smallest node of its component, ``root``, for every other ``node`` of stored links ``a``-``b``.
 
     Two steps alternate until the graph is a set of stars, which takes a logarithmic number of rounds:
     each task replaces its share of the edges by stars, and each node hands its larger neighbours over
-    to its smallest one. Neither step adds to the number of edges.
+    to its smallest one. Neither step adds edges, and the first leaves a node one edge per task to a
+    smaller node, so no node is hot when edges are brought together by their larger end.
     """
     partitions = max(1, -(-links.count() // edges_per_task))
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = links.select("a", "b").toDF("node", "root").repartition(partitions)
     stars = None
     while True:
-        # Contracting each batch first leaves a node one edge per batch, however many neighbours it has.
-        thinned = edges.mapInArrow(lambda batches: (_stars([batch]) for batch in batches), _EDGES)
-        contracted = thinned.repartition(partitions, "node").mapInArrow(lambda batches: iter([_stars(batches)]), _EDGES)
+        contracted = edges.mapInArrow(_stars, "node bigint, root bigint")
         before, stars = stars, scratch.store(contracted)
         scratch.drop(before)
         neighbours = stars.union(stars.select("root", "node")).toDF("node", "neighbour")
@@ -36,10 +33,11 @@ def connected_components(links: DataFrame, scratch: Scratch, edges_per_task: int
         if around.filter((F.col("least") < F.col("node")) & (F.col("count") > 1)).isEmpty():
             return stars
         lowest = around.select(F.col("node").alias("root"), F.least("node", "least").alias("lowest"))
-        edges = salted_join(stars, lowest, ["root"], spread=F.col("node")).select("node", F.col("lowest").alias("root"))
+        handed_over = salted_join(stars, lowest, ["root"], spread=F.col("node"))
+        edges = handed_over.select("node", F.col("lowest").alias("root")).repartition(partitions, "node")
 
 
-def _stars(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch]) -> pa.RecordBatch:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges from each node to the smallest node that these edges connect it with."""
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     nodes, edges = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *ends], axis=1), return_inverse=True)
@@ -51,4 +49,4 @@ def _stars(batches: Iterator[pa.RecordBatch] | list[pa.RecordBatch]) -> pa.Recor
         edges = parent[edges]
         edges = edges[:, edges[0] != edges[1]]
     is_leaf = parent != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[parent[is_leaf]]})
+    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[parent[is_leaf]]})
