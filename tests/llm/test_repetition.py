@@ -15,7 +15,8 @@ def test_suffix_array_and_common_prefixes(symbols):
     symbols = [*symbols, 0]
     order, common = suffix_array(np.array(symbols))
     assert order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    assert common[1:].tolist() == [len(os.path.commonprefix([symbols[a:], symbols[b:]])) for a, b in zip(order, order[1:])]
+    prefixes = [os.path.commonprefix([symbols[a:], symbols[b:]]) for a, b in zip(order, order[1:])]
+    assert common[1:].tolist() == list(map(len, prefixes))
 
 
 def test_each_limit_rejects_what_the_base_rules_let_pass(spark):

@@ -18,7 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import expand_ranges, in_long_run, merge_spans, offsets_of, run_heads, scramble, sort_into_groups
+from tillcast.llm.arrays import (
+    expand_ranges,
+    in_long_run,
+    merge_spans,
+    offsets_of,
+    run_heads,
+    scramble,
+    sort_into_groups,
+)
 from tillcast.llm.exchange import PARCELS, answer, deal, pack, partitions_for, unpack
 from tillcast.llm.scratch import Scratch
 
@@ -42,10 +50,10 @@ def repeated_spans(regions: DataFrame, length: int, scratch: Scratch) -> DataFra
     blocks = scratch.store(regions.mapInArrow(lambda batches: _lay_out(batches, length), _BLOCKS))
     n_positions = blocks.agg(F.sum(F.element_at("offsets", -1))).first()[0] or 0
     partitions = partitions_for(regions.sparkSession, n_positions)
-    ranks, compared = blocks.select("block", "content", "offsets"), _seed_bytes(length)
+    ranks, compared = blocks.select("block", "content", "offsets"), min(8, length - 1)
     while compared < length:
         offset = min(compared, length - compared)
-        before, ranks = ranks, scratch.store(_double(ranks, length, offset, partitions))
+        before, ranks = ranks, scratch.store(_double(ranks, compared, offset, partitions))
         scratch.drop(before)
         compared += offset
         if ranks.isEmpty():
@@ -54,10 +62,6 @@ def repeated_spans(regions: DataFrame, length: int, scratch: Scratch) -> DataFra
     return located.mapInArrow(lambda batches: _locate(batches, length), "owner bigint, start bigint, end bigint")
 
 
-def _seed_bytes(length: int) -> int:
-    return min(8, length - 1)
-
-
 def _lay_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Fill blocks with pieces of regions, one spare byte after each. Every string lies whole in one piece."""
     block = TaskContext.get().partitionId() << _BLOCKS_PER_TASK_BITS
@@ -85,15 +89,14 @@ def _block_row(block: int, pieces: list[tuple[int, int, bytes]]) -> pa.RecordBat
     return pa.RecordBatch.from_pylist([row])
 
 
-def _double(ranks: DataFrame, length: int, offset: int, partitions: int) -> DataFrame:
+def _double(ranks: DataFrame, compared: int, offset: int, partitions: int) -> DataFrame:
     """One round. A block ranks its own pairs first and sends each only once, so no pair can be hot."""
 
     def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 block = batch[row : row + 1].to_pylist()[0]
-                is_ranked = "ranks" in block
-                pairs = _pair_up(block["ranks"], offset) if is_ranked else _pair_bytes(block, _seed_bytes(length), offset)
+                pairs = _pair_up(block["ranks"], offset) if "ranks" in block else _pair_bytes(block, compared, offset)
                 pairs, leaders, is_shared = _rerank(pairs)
                 yield _to_blocks(pairs, leaders, is_shared, settled=True)
                 distinct = pairs.compress(leaders == pairs[0], axis=1)
@@ -111,7 +114,8 @@ def _pair_bytes(block: dict, seed: int, offset: int) -> np.ndarray:
     offsets = np.array(block["offsets"])
     local = expand_ranges(offsets[:-1], np.diff(offsets) - seed - offset)
     ranks = np.ndarray(offsets[-1], ">i8", block["content"] + bytes(8), strides=(1,)) >> (64 - 8 * seed)
-    return np.stack([(block["block"] << _OFFSET_BITS) + local, np.ones_like(local), ranks[local], ranks[local + offset]])
+    positions = (block["block"] << _OFFSET_BITS) + local
+    return np.stack([positions, np.ones_like(local), ranks[local], ranks[local + offset]])
 
 
 def _pair_up(packed_ranks: bytes, offset: int) -> np.ndarray:

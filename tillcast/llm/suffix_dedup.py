@@ -32,7 +32,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Occurrences in the same document count, overlapping ones too, and none is spared. Matches never cross
     documents. Suffixes are ranked by prefix doubling. Two steps that cannot lose a match spare it work:
-    equal texts are ranked once, and so are only those regions whose winnowed fingerprints recur.
+    equal texts are ranked once, and regions whose winnowed fingerprints never recur are left out.
 
     Ids play no part, and repeated rows are copies of each other. Null, empty and short texts lose
     nothing. See :class:`Corpus` for the rest.
@@ -60,8 +60,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         regions = regions.select(F.col("row_key").alias("owner"), F.col("text").cast("binary"), "spans")
         found = texts.join(_maximal_spans(repeated_spans(regions, length, scratch)), "owner", "left")
         whole = F.array(F.struct(F.lit(0), "n_bytes")).cast(SPANS)
-        found = found.select("digest", "count", F.when(F.col("count") > 1, whole).otherwise(F.col("spans")).alias("spans"))
-        removals = keep(found.filter(F.col("spans").isNotNull()))
+        spans = F.when(F.col("count") > 1, whole).otherwise(F.col("spans")).alias("spans")
+        removals = keep(found.select("digest", "count", spans).filter(F.col("spans").isNotNull()))
 
     # A short text matches no removal, so it is keyed by something that does not bring its copies together.
     key = F.when(n_bytes >= length, digest).otherwise(F.spark_partition_id().cast("string").cast("binary"))
