@@ -75,7 +75,8 @@ def steady_store(days, exceptions):
 
 
 def test_baselines_take_zero_as_a_value_and_fall_back_on_a_gap(run):
-    rows = records(run(backtesting.baseline_backtest, store_days=steady_store(102, {53: 0, 54: -28, 70: None})), "sale_date")
+    reports = steady_store(102, {53: 0, 54: -28, 70: None})
+    rows = records(run(backtesting.baseline_backtest, store_days=reports), "sale_date")
     assert (len(rows), min(rows)) == (41, day(60))
     assert [rows[day(n)][2:] for n in (60, 61, 62)] == [(28, 0, 25), (28, 0, 25), (28, 28, 25)]
     assert rows[day(77)][3:] == approx((672 / 27, 672 / 27))

@@ -108,4 +108,5 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     lookup = session.range(100).selectExpr("id AS key", "-id AS value")
     joined = salted_join(rows, lookup, ["key"], "left")
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
-    assert len({row.task for row in joined.selectExpr("*", "spark_partition_id() AS task").collect() if row.key == 0}) > 3
+    placed = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in placed if row.key == 0}) > 3

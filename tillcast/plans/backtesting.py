@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import period_start
 from tillcast.operators import backtests, baselines, diagnostics, holdout
-from tillcast.operators.backtests import ModellingData
 from tillcast.operators.baselines import BASELINE_INPUTS
 from tillcast.operators.features import coded_days, with_features
 from tillcast.operators.holdout import HOLDOUT_DAYS
