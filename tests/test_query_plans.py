@@ -104,7 +104,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = session.range(0, 9_000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    rows = session.range(0, 15_000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     lookup = session.range(100).selectExpr("id AS key", "-id AS value")
     joined = salted_join(rows, lookup, ["key"], "left")
     assert_same_rows(joined, rows.join(lookup, "key", "left"))

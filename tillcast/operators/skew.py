@@ -1,6 +1,6 @@
 """Joins on keys of which a few may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ MAX_HOT_KEYS = 1_000
 _SALT = "join_salt"
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], count: str = "count") -> list[int]:
-    """Hashes of the heaviest keys, at most ``MAX_HOT_KEYS``, from a table of the rows per key."""
+def hot_keys(counts: DataFrame, keys: Sequence[str], count: str = "count") -> dict[int, int]:
+    """The rows of the heaviest keys by their hash, at most ``MAX_HOT_KEYS``, from a table of the rows per key."""
     heavy = counts.filter(F.col(count) >= HOT_KEY_ROWS).select(F.xxhash64(*keys).alias("key"), count)
-    return [row.key for row in heavy.orderBy(F.desc(count), "key").limit(MAX_HOT_KEYS).collect()]
+    return dict(heavy.orderBy(F.desc(count), "key").limit(MAX_HOT_KEYS).collect())
 
 
 def salted_join(
@@ -25,13 +25,13 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: Mapping[int, int] | None = None,
     spread: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each hot key over all partitions.
+    """An inner or left join that deals the rows of each hot key over as many partitions as they need.
 
     The lookup may have any size, but few rows per key, and its keys must have the types of those in
-    ``rows``. Its rows for hot keys are copied to every partition. ``hot`` is the result of
+    ``rows``. Its rows for hot keys are copied to each of those. ``hot`` is the result of
     :func:`hot_keys`; without it the keys of ``rows`` are counted first. ``spread`` is a value that
     differs among a key's rows; without it they stay as they are spread over the input's partitions.
     """
@@ -39,11 +39,9 @@ def salted_join(
         hot = hot_keys(rows.groupBy(*keys).count(), keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    salt = F.pmod(F.spark_partition_id() if spread is None else F.hash(spread), F.lit(salts))
-    dealt = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salts = _salts(F.xxhash64(*keys), hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn(_SALT, F.pmod(F.spark_partition_id() if spread is None else F.hash(spread), salts))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -53,3 +51,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread:
     if stored.count() <= workspace.BROADCAST_ROW_LIMIT:
         return rows.join(F.broadcast(stored), list(keys))
     return salted_join(rows, stored, keys, spread=spread)
+
+
+def _salts(key: Column, hot: Mapping[int, int], partitions: int) -> Column:
+    """A key's number of salts. It is a power of four, so that a few set lookups find it."""
+    keys_by_salts: dict[int, list[int]] = {}
+    for hot_key, count in hot.items():
+        steps = ((count // HOT_KEY_ROWS).bit_length() + 1) // 2
+        keys_by_salts.setdefault(min(4**steps, partitions), []).append(hot_key)
+    return F.coalesce(*[F.when(key.isin(members), salts) for salts, members in keys_by_salts.items()], F.lit(1))
