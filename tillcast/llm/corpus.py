@@ -54,7 +54,7 @@ class Corpus:
         Hashing them per partition spares the texts a sort.
         """
         rows = self.keyed if rows is None else rows
-        hot = [] if self.has_unique_ids else None
+        hot = {} if self.has_unique_ids else None
         return salted_join(rows, findings.hint("shuffle_hash"), ["row_key"], "left", hot)
 
     def update(self, rows: DataFrame, name: str, value: Column, where: Column) -> DataFrame:

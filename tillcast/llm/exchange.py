@@ -95,11 +95,11 @@ def find_repeats(
 ) -> DataFrame:
     """Count hashes over all texts, and summarize per owner the entries whose hash occurs more than once.
 
-    ``extract`` gets a slice of each column, the text first. It returns entries of ``width`` fields, of
-    which the first is the owner and the last the hash, and for each a second hash that picks its
-    partition. Hashes are compared only within a partition, so collisions stay below one in 10**13
-    entries at any size. Identical entries count once, and ``spare_first`` leaves out each hash's smallest.
-    ``summarize`` gets the sorted fields of whole owners, and returns the columns of ``schema``.
+    ``extract`` gets a slice of the text and of the columns that identify it. It returns entries of ``width``
+    fields, of which the first is the owner and the last the hash, and for each a second hash that picks its
+    partition. Hashes are compared only within a partition, so about one entry in 10**13 collides, at any
+    size. Identical entries count once, and ``spare_first`` leaves out each hash's smallest. ``summarize``
+    gets the sorted fields of whole owners, and returns the columns of ``schema``.
 
     A slice settles its own repeats and sends each hash once, so a frequent hash loads no partition.
     """
@@ -127,7 +127,9 @@ def find_repeats(
         repeats = repeats.take(np.lexsort(repeats[::-1]), axis=1)
         yield pa.record_batch(summarize(*repeats.compress(run_heads(*repeats), axis=1)), names=names)
 
-    counted = answer(texts.mapInArrow(scatter, PARCELS), partitions, width, count)
+    # What a slice settles depends on its texts. In a fixed order, a repeated task sends the same parcels.
+    in_order = texts.sortWithinPartitions(texts.columns[1:])
+    counted = answer(in_order.mapInArrow(scatter, PARCELS), partitions, width, count)
     return deliver(counted, partitions).mapInArrow(gather, schema)
 
 
