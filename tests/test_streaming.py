@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_chain
 from tests.odd_chain import LAST_DAY
-from tests.support import assert_same_rows, day, report, run_sql, write_tables
+from tests.support import SMALL_BOOSTING, assert_same_rows, day, report, run_sql, write_tables
 from tillcast.plans import ingestion_sql, scenarios
 from tillcast.streaming import final_results_sql, forecasts, monitoring, runner, sales
 from tillcast.streaming.runner import Pace
@@ -121,11 +121,11 @@ def test_the_refreshed_forecast_is_the_scenarios_first_day(spark, odd_dir, odd_m
 
 def test_the_daily_refresh_fits_once_and_moves_on_with_the_history(spark, tmp_path):
     data_dir, out = write_tables(tmp_path, **odd_chain.tables()), tmp_path / "out"
-    first = forecasts.daily_refresh(spark, data_dir, output_dir=str(out)).collect()
+    first = forecasts.daily_refresh(spark, data_dir, learner=SMALL_BOOSTING, output_dir=str(out)).collect()
     fitted_at = (out / "model/model.json").stat().st_mtime_ns
 
     write_tables(tmp_path, store_days=[report(500, LAST_DAY + timedelta(days=1), 10.0)])
-    second = forecasts.daily_refresh(spark, data_dir, output_dir=str(out)).collect()
+    second = forecasts.daily_refresh(spark, data_dir, learner=SMALL_BOOSTING, output_dir=str(out)).collect()
     assert {row.store_id for row in second} == {row.store_id for row in first} | {500}
     assert {row.forecast_date for row in second} == {LAST_DAY + timedelta(days=2)}
     assert all((row.forecast_sales > 0) == (row.is_open != 0) for row in second)
