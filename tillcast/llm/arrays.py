@@ -17,10 +17,12 @@ SLICE_BYTES = 2 << 20
 
 
 def balanced_ranges(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
-    """Consecutive index ranges, each of which weighs at most the limit plus its first element."""
+    """Consecutive index ranges of even weight, as near to the limit as whole elements allow."""
     if not len(sizes):
         return []
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    offsets = offsets_of(sizes)
+    parts = max(1, round(offsets[-1] / limit))
+    cuts = np.flatnonzero(np.diff(offsets[:-1] * parts // (offsets[-1] + 1))) + 1
     return list(pairwise([0, *cuts.tolist(), len(sizes)]))
 
 

@@ -11,6 +11,8 @@ from tillcast.sources.workspace import lookup_table
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Corpus:
     """Documents with an integer ``doc_id``, a ``text`` and any other columns.
@@ -20,11 +22,15 @@ class Corpus:
     are set aside in a struct meanwhile, so their names and nulls never matter. A null text counts as
     empty. Rows with the same id and text get the same result; different texts under one id, or under
     a null id, are separate documents. A task needs memory in proportion to its longest text.
+
+    Unless the session sets a size for Arrow batches, it is set to 4 MB. Batches are held several times
+    over outside the executor's heap, and with texts the default fills them to 64 MB.
     """
 
     def __init__(self, docs: DataFrame):
         refuse_missing_columns({"documents": {"doc_id", "text"} - set(docs.columns)})
         self.spark = docs.sparkSession
+        self.spark.conf.set(_BATCH_BYTES_SETTING, self.spark.conf.get(_BATCH_BYTES_SETTING, "4m"))
         self._names = docs.columns
         self._slots = [name if name in ("doc_id", "text") else f"c{i}" for i, name in enumerate(docs.columns)]
         others = [slot for slot in self._slots if slot not in ("doc_id", "text")]
