@@ -46,6 +46,9 @@ def load_json_tokenizer(vocabulary: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A model's cache of words outlives it, so a reused worker would grow by megabytes with every task.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
     return tokenizer
 
 
