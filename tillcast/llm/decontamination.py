@@ -95,8 +95,8 @@ def _window_tokens(benchmark: DataFrame, window: int, width: int) -> DataFrame:
     windows = F.explode(F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " ")))
     sized = items.withColumn("size", F.least(F.size("words"), F.lit(window)))
     distinct = sized.select("item_id", "size", windows.alias("window")).distinct()
-    shingled = distinct.withColumn("tokens", sliced_udf(hash_shingles, "array<bigint>")("window"))
-    return shingled.select("item_id", "window", "size", F.posexplode("tokens").alias("offset", "token"))
+    tokens = F.posexplode(sliced_udf(hash_shingles, "array<bigint>")("window"))
+    return distinct.select("item_id", "window", "size", tokens.alias("offset", "token"))
 
 
 def _sieve(tokens: DataFrame) -> Broadcast:
