@@ -1,5 +1,6 @@
 """Fuzzy matching, context scores and training. The insults in these texts are made up for the tests."""
 
+import os
 import random
 import zlib
 
@@ -68,8 +69,8 @@ def test_labels_teach_new_terms_and_their_harmless_neighbours(spark):
     assert [row.predicted for row in score_toxicity(unseen, model).collect()] == [1, 1, 0, 1]
 
 
-def test_held_out_documents_are_classified_well(spark, sample_dir):
-    folder = sample_dir.removesuffix("sf0.001") + "sf0.1"
+def test_held_out_documents_are_classified_well(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     scored = reports.toxicity_report(spark, folder).where("held_out")
     rows = scored.join(reports.read_table(spark, folder, "labels"), "doc_id").collect()
     caught = sum(row.predicted * row.toxic for row in rows)
