@@ -44,4 +44,10 @@ def test_a_broken_archive_fails_by_name_and_publishes_nothing(spark, tmp_path, d
     (tmp_path / "bad.warc.gz").write_bytes(damaged)
     with pytest.raises(PythonException, match="bad.warc.gz is broken"):
         warc.normalize_archives(spark, str(tmp_path / "bad.warc.gz"), str(tmp_path / "out"))
-    assert not [path for path in (tmp_path / "out").iterdir() if not path.name.startswith(".")]
+    assert not list((tmp_path / "out").iterdir())
+
+
+def test_a_header_with_bare_line_feeds_does_not_swallow_the_next_record(spark, tmp_path):
+    (tmp_path / "mixed.warc.gz").write_bytes(gzip.compress(RECORDS[0].replace(b"\r\n", b"\n") + RECORDS[3]))
+    with pytest.raises(PythonException, match="after 0 records: a header ends in a bare line feed"):
+        warc.normalize_archives(spark, str(tmp_path / "mixed.warc.gz"), str(tmp_path / "out"))

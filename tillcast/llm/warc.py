@@ -10,6 +10,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from itertools import groupby
 from typing import BinaryIO
@@ -73,7 +74,8 @@ def normalize_archives(spark: SparkSession, source: str, folder: str, level: int
 
     ``source`` is a file, folder or pattern. A gzip stream cannot be split, so each file is one task, which
     inflates it once and holds a megabyte at a time. Files appear under their final names only when whole,
-    the index last, and a repeated attempt writes the same bytes. A broken archive fails the job by name.
+    the index last, and a repeated attempt writes the same bytes. A broken archive fails the job by name,
+    and leaves no file behind.
 
     Returns ``source``, ``archive``, ``n_records`` and ``n_bytes`` for each file.
     """
@@ -186,13 +188,12 @@ def _normalize_file(source: str, folder: str, level: int) -> dict[str, str | int
     file_system.create_dir(parent)
     # The hash keeps apart files of the same name from different folders.
     name = f"{posixpath.basename(source_path).split('.')[0]}-{xxhash.xxh3_64_hexdigest(source.encode())}.warc.gz"
-    attempt = f"{parent}/.attempt-{uuid.uuid4().hex}"
     n_records = 0
     with (
         source_system.open_input_stream(source_path, compression=None, buffer_size=_CHUNK_BYTES) as raw,
         gzip.GzipFile(fileobj=raw, mode="rb") as stream,
-        file_system.open_output_stream(attempt, buffer_size=_CHUNK_BYTES) as archive,
-        file_system.open_output_stream(attempt + INDEX_SUFFIX, buffer_size=_CHUNK_BYTES) as index,
+        _publishing(file_system, parent, name + INDEX_SUFFIX) as index,
+        _publishing(file_system, parent, name) as archive,
     ):
         try:
             while head := _read_head(stream):
@@ -202,11 +203,23 @@ def _normalize_file(source: str, folder: str, level: int) -> dict[str, str | int
         except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as error:
             raise ValueError(f"{source} is broken after {n_records} records: {error}") from error
         n_bytes = archive.tell()
-    for suffix in ("", INDEX_SUFFIX):
-        file_system.move(attempt + suffix, f"{parent}/{name}{suffix}")
     return {"source": source, "archive": name, "n_records": n_records, "n_bytes": n_bytes}
 
 
+@contextmanager
+def _publishing(file_system: FileSystem, parent: str, name: str) -> Iterator[pa.NativeFile]:
+    """A hidden file that takes its name when the block succeeds, and is discarded when it fails."""
+    attempt = f"{parent}/.attempt-{uuid.uuid4().hex}"
+    try:
+        with file_system.open_output_stream(attempt, buffer_size=_CHUNK_BYTES) as output:
+            yield output
+        file_system.move(attempt, f"{parent}/{name}")
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(attempt)
+        raise
+
+
 def _read_head(stream: BinaryIO) -> bytes:
     """The next record's header with the blank line that ends it, or nothing at the end of the stream."""
     while (line := stream.readline(_CHUNK_BYTES)) in (b"\r\n", b"\n"):
@@ -215,6 +228,8 @@ def _read_head(stream: BinaryIO) -> bytes:
         raise ValueError("no record begins where one should")
     head = bytearray(line)
     while line and not head.endswith(_BLANK_LINE):
+        if head.endswith(b"\n\n"):
+            raise ValueError("a header ends in a bare line feed")
         head += (line := stream.readline(_CHUNK_BYTES))
         if not line:
             raise ValueError("a header is cut short")
