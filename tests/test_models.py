@@ -205,3 +205,8 @@ def test_each_boosted_tree_corrects_by_the_stated_rate(spark):
     learner = BoostedTrees(trees=2, max_depth=1, learning_rate=0.25, row_share=1, feature_share=1)
     scored = learner.estimator(Target(4, 1.0)).fit(examples).transform(examples)
     assert sorted(row.prediction for row in scored.collect()) == pytest.approx([0.75, 1.25, 10.75, 11.25])
+
+
+@pytest.mark.parametrize(("rows", "partitions"), [(1, 1), (24_999, 1), (50_000, 4), (100_000, 8), (8_000_001, 101)])
+def test_a_tree_fit_is_spread_as_far_as_its_rows_allow(rows, partitions):
+    assert BoostedTrees().partitions(rows) == RandomForest().partitions(rows) == partitions

@@ -8,6 +8,9 @@ from typing import Any, ClassVar, NamedTuple, Self
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
 
+# With fewer rows than this, starting a task costs more than its work.
+_FEWEST_ROWS_PER_PARTITION = 12_500
+
 
 class Target(NamedTuple):
     """A summary of the log sales that are about to be fitted."""
@@ -38,12 +41,18 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class TreeLearner(Learner):
-    """Spark seeds its sampling per partition, so their size is a setting and never follows the cluster's."""
+    """Spark seeds its sampling per partition, so their number follows the rows and never the cluster.
+
+    A partition holds about ``rows_per_partition`` at most. A fit is spread over ``min_partitions`` if it has
+    the rows to keep so many tasks busy.
+    """
 
     rows_per_partition: int = field(default=80_000, kw_only=True)
+    min_partitions: int = field(default=8, kw_only=True)
 
     def partitions(self, rows: int) -> int:
-        return math.ceil(rows / self.rows_per_partition)
+        worth_a_task = rows // _FEWEST_ROWS_PER_PARTITION
+        return max(math.ceil(rows / self.rows_per_partition), min(self.min_partitions, worth_a_task))
 
 
 @dataclass(frozen=True)
