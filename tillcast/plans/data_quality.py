@@ -21,7 +21,7 @@ def build_store_day_panel(spark: SparkSession, data_dir: str, *, output_dir: str
     Superseded reports go to ``quarantine/superseded_reports``. A failed check leaves both untouched.
     """
     reports, stores = read_tables(spark, data_dir, "store_days", "store_master")
-    days = panel.stored_days(reports)
+    days = panel.stored_days(reports, materialize(panel.store_coverage(reports)))
     joined, superseded = run_together(
         spark,
         partial(panel.checked_panel, days.select(SALES_COLUMNS), stores),
