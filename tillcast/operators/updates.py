@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.concurrency import run_together
+from tillcast.concurrency import run_together, spread_by_store
 from tillcast.operators import changes, deliveries
 from tillcast.operators.panel import whole_current_days
 from tillcast.sources import files
@@ -93,7 +93,8 @@ def update_features(history: KeyedTable, path: str) -> KeyedTable:
     changed = days.where(F.col("revision") > applied)
     latest = changed.agg(F.max("revision")).first()[0]
     if not table.exists():
-        table.upsert(changes.merged_features(days))
+        day_count = days.count()
+        table.upsert(changes.merged_features(spread_by_store(days, day_count)), expected_rows=day_count)
     elif latest is not None:
         table.upsert(changes.merged_features(changes.days_around(changed, days), F.col("revision") > applied))
     if latest is not None:
@@ -121,5 +122,6 @@ def _merge(table: KeyedTable, base: DataFrame, log: DeliveryLog) -> None:
         stored = table.read_partitions({*stale, *table.partitions_of(delivered)})
         revision += table.read().agg(F.max("revision")).first()[0] or 0
     base = whole_current_days(base) if "report_id" in base.columns else base.withColumn("report_id", F.lit(0))
-    table.upsert(changes.merge(base, delivered, stored, table.keys).withColumn("revision", F.lit(revision)))
+    merged = changes.merge(base, delivered, stored, table.keys).withColumn("revision", F.lit(revision))
+    table.upsert(merged, expected_rows=sum(count for count, _ in checksums.values()))
     table.record_progress(checksums=checksums, batches=batches)
