@@ -25,8 +25,8 @@ def stream_daily_sales(
 
     def apply(reports: DataFrame, batch_id: int) -> None:
         counted = reports.select(*DAY_KEY, "report_id", "sales_amount", "customers", "is_open", "promo")
-        days.append(current_days(counted), batch_id)
-        daily.upsert(totals.daily_totals(current_days(days.read_dates_of(reports, "sale_date"))))
+        added = days.append(current_days(counted), batch_id, rebalance=False)
+        daily.upsert(totals.daily_totals(_valid_days(days.read_dates_of(added, "sale_date"), added)))
 
     run_stream(stream_table(spark, data_dir, "store_days", pace.files_per_batch), apply, folder, pace)
     return daily.read()
@@ -77,3 +77,13 @@ def stream_ingest_sales_files(
 
     run_stream(stream_table(spark, data_dir, "sales_files", pace.files_per_batch), apply, folder, pace)
     return spark.read.parquet(f"{folder}/ledger").drop("batch")
+
+
+def _valid_days(logged: DataFrame, added: DataFrame) -> DataFrame:
+    """The current days among logged ones, which include a batch's own current days, ``added``.
+
+    Only dates that an earlier batch has reported on can hold a store twice, so only their rows are shuffled.
+    """
+    in_all, in_batch = (dict(rows.groupBy("sale_date").count().collect()) for rows in (logged, added))
+    contested = F.col("sale_date").isin([day for day, count in in_all.items() if count > in_batch[day]])
+    return logged.where(~contested).unionByName(current_days(logged.where(contested)))
