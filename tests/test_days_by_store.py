@@ -10,7 +10,7 @@ from tillcast.operators.skew import HOT_KEY_ROWS
 def test_ordinary_reports_are_shuffled_once(spark, capsys):
     reports = frame(spark, "store_days", [report(1, day(n // 2), float(n)) for n in range(20)])
     backtests.define(reports, frame(spark, "store_master", [store(1)]).hint("broadcast")).rows.explain()
-    assert len(re.findall("Exchange hashpartitioning", capsys.readouterr().out)) == 1
+    assert len(re.findall(r"\bExchange ", capsys.readouterr().out)) == 1
 
 
 def test_a_hot_store_is_reduced_first_and_the_features_stay_the_same(spark, capsys):
