@@ -1,15 +1,12 @@
 """Intermediate tables of jobs whose steps would not fit on disk all at once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillcast.sources.files import create_temporary_folder
-from tillcast.sources.workspace import materialize, shared_folder, write_table
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from tillcast.sources.workspace import freeing_shuffles, materialize, shared_folder, write_table
 
 
 class Scratch:
@@ -46,15 +43,3 @@ def keep(rows: DataFrame) -> DataFrame:
     """Store the findings that an operator's result is built on. They outlive its scratch tables."""
     with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)

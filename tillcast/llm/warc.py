@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import SLICE_BYTES, balanced_ranges
-from tillcast.llm.scratch import Scratch, freeing_shuffles, keep
+from tillcast.llm.scratch import Scratch, keep
 from tillcast.operators.skew import hot_keys, salted_join
 from tillcast.sources.files import uri
 from tillcast.sources.tables import refuse_missing_columns
+from tillcast.sources.workspace import freeing_shuffles
 
 INDEX_SUFFIX = ".index.jsonl"
 INDEX = "archive string, offset bigint, length bigint, record_bytes bigint, record_id string, type string, url string"
