@@ -1,5 +1,6 @@
 """Streams that keep the next day's forecasts current."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tillcast.concurrency import run_together
 from tillcast.functions.dates import month_start
 from tillcast.functions.history import as_series
-from tillcast.operators import backtests, baselines, calendars
+from tillcast.functions.numeric import total
+from tillcast.operators import backtests, baselines, bulk_days, calendars
 from tillcast.operators.calendars import OPENING_VOTES
 from tillcast.operators.features import latest_days
 from tillcast.operators.learners import BoostedTrees, Learner
@@ -18,7 +20,13 @@ from tillcast.operators.recursion import recursive_forecast
 from tillcast.sources.schemas import DAY_KEY
 from tillcast.sources.stored_tables import KeyedTable, by_month, by_range, by_week
 from tillcast.sources.tables import read_table, read_tables, stream_table
-from tillcast.sources.workspace import output_folder, releasing_intermediates
+from tillcast.sources.workspace import (
+    freeing_shuffles,
+    materialize,
+    output_folder,
+    releasing_intermediates,
+    short_row_batches,
+)
 from tillcast.streaming.runner import Pace, run_stream
 
 
@@ -75,15 +83,17 @@ def refresh_forecasts(
     recent = KeyedTable(spark, f"{folder}/recent_days", by_range("store_id"), ["store_id"])
     forecasts = KeyedTable(spark, f"{folder}/forecasts", by_range("store_id"), ["store_id"])
 
-    def record(reports: DataFrame) -> None:
-        history.upsert(whole_current_days(reports))
+    def record(reports: DataFrame, days: DataFrame, report_count: int) -> None:
+        history.upsert(days, expected_rows=report_count)
         months = reports.select(month_start("sale_date").alias("first")).distinct()
         dates = months.selectExpr("explode(sequence(first, last_day(first))) AS sale_date")
         touched_months = history.read_dates_of(dates, "sale_date").withColumn("sale_month", month_start("sale_date"))
         votes.upsert(calendars.opening_votes(touched_months, "sale_month"))
 
     def apply(reports: DataFrame, _batch_id: int) -> None:
-        run_together(spark, partial(record, reports), partial(_remember_recent_days, recent, reports))
+        with freeing_shuffles(reports.sparkSession), short_row_batches(reports.sparkSession):
+            days, latest, count = _batch_days(reports)
+            run_together(spark, partial(record, reports, days, count), partial(_remember_recent_days, recent, latest))
         stores, plans = read_tables(spark, data_dir, "store_master", "planned_days")
         series = _series(recent.read())
         last_day = series.agg(F.max("last_date")).first()[0]
@@ -96,6 +106,21 @@ def refresh_forecasts(
     return forecasts.read()
 
 
+def _batch_days(reports: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """A batch's current days, the reports that may be among their store's latest, and the number of all reports.
+
+    A large batch is tallied in bulk. Its days are dealt out by week, so they can be written without another shuffle.
+    """
+    week = F.expr("floor((unix_date(sale_date) + 3) / 7)")
+    count, busiest = reports.groupBy(week).count().agg(total("count"), F.max("count")).first()
+    if not bulk_days.is_worthwhile(count):
+        return whole_current_days(reports), reports, count
+    shares = math.ceil(busiest / bulk_days.RUN_ROWS)
+    days = bulk_days.tallied(reports, count, place=week * shares + F.pmod(F.hash("store_id"), F.lit(shares)))
+    amounts = bulk_days.tallied(reports.select(*DAY_KEY, "report_id", "sales_amount"), count)
+    return days.select(reports.columns), materialize(latest_days(amounts)), count
+
+
 def _remember_recent_days(recent: KeyedTable, reports: DataFrame) -> None:
     """Merge reports into the table of each store's latest ``days``.
 
